@@ -1,0 +1,9 @@
+"""Streaming entry points.
+
+The catalog sync is a nightly batch: every run rereads complete source
+extracts and the previous catalog state, and the catalog tables are the only
+state carried between runs.  There is no event-time processing, watermark or
+per-key streaming state to express, so this package holds no streaming
+operators.  A scheduler that wants micro-batch delivery can call
+``catalog_sync.plans.nightly.nightly_sync`` from ``foreachBatch``.
+"""
