@@ -59,17 +59,16 @@ def anti_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
 def not_in(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
     """``key NOT IN (SELECT other_key FROM other)`` with SQL NULL semantics.
 
-    A NULL among ``other``'s keys blocks every row, and a NULL key in ``df``
-    never qualifies.  Planned as a shuffled anti join plus one uncorrelated
-    ``EXISTS``, so neither side needs to fit in memory.
+    A NULL among ``other``'s keys blocks every row.  A NULL key in ``df``
+    qualifies only when ``other`` is empty.  Planned as a shuffled anti join
+    plus two uncorrelated ``EXISTS``, so neither side needs to fit in memory.
     """
     ok = other_key or key
     keys = other.select(F.col(ok).alias("_ni_key"))
     blocked = keys.where(F.col("_ni_key").isNull()).exists()
-    kept = df.where(F.col(key).isNotNull()).join(
-        keys.where(F.col("_ni_key").isNotNull()), F.col(key) == F.col("_ni_key"), "left_anti"
-    )
-    return kept.where(~blocked)
+    any_key = keys.exists()
+    kept = df.join(keys.where(F.col("_ni_key").isNotNull()), F.col(key) == F.col("_ni_key"), "left_anti")
+    return kept.where(~blocked & (F.col(key).isNotNull() | ~any_key))
 
 
 def resolve_edges(edges: DataFrame, nodes: DataFrame, src: str, dst: str,

@@ -40,7 +40,7 @@ def network_codes(networks: DataFrame, lookups: Lookups) -> DataFrame:
 def unseen_codes(source: DataFrame, key: str, target: DataFrame, target_key: str) -> DataFrame:
     """Distinct non-NULL source codes absent from the target, with ``NOT IN``
     semantics (a NULL target code blocks every code)."""
-    return not_in(source.select(key).distinct(), target, key, target_key)
+    return not_in(source.select(key).distinct().where(F.col(key).isNotNull()), target, key, target_key)
 
 
 def number_locations(lookups: Lookups) -> DataFrame:

@@ -32,7 +32,7 @@ inc AS (
   SELECT DISTINCT s.rate_plan_code, s.market_id, s.package_code, s.price
   FROM staged s JOIN pk k ON k.package_code = s.package_code
   WHERE s.relationship_code = 'I' AND k.package_type_code = 'OPT'),
-sums AS (SELECT rate_plan_code, market_id, sum(price) AS s FROM inc GROUP BY ALL)
+sums AS (SELECT rate_plan_code, market_id, coalesce(sum(price), 0) AS s FROM inc GROUP BY ALL)
 SELECT p.rate_plan_code, p.market_id, p.price,
        CASE WHEN (p.end_date IS NULL OR p.end_date > {TONIGHT}) AND s.rate_plan_code IS NOT NULL
             THEN CAST(p.price + s.s AS DECIMAL(18,2)) END AS total_recurring_charge
