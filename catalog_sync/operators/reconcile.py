@@ -231,11 +231,12 @@ def sync_links_revive(target: DataFrame, staged: DataFrame, keys: Sequence[str],
     revive = cand.select(*twin_keys, F.col(end_col).alias("_rev_end")).distinct()
     revive = revive.groupBy(*twin_keys).agg(F.max(F.struct(F.col("_rev_end").isNull(), F.col("_rev_end"))).alias("_r"))
     revive = revive.select(*twin_keys, F.col("_r._rev_end").alias("_rev_end")).withColumn("_rev", F.lit(True))
-    nxt2 = nxt.join(revive, twin_keys, "left")
-    closed_twin = F.col("_rev").isNotNull() & ~is_open(end_col, as_of)
-    nxt2 = nxt2.withColumn(end_col, F.when(closed_twin, F.col("_rev_end")).otherwise(F.col(end_col)))
-    revived_keys = nxt2.where(closed_twin).select(*twin_keys).distinct()
-    nxt2 = nxt2.drop("_rev_end", "_rev")
+    nxt2 = nxt.join(revive, twin_keys, "left").withColumn(
+        "_revived", F.col("_rev").isNotNull() & ~is_open(end_col, as_of)
+    )
+    nxt2 = nxt2.withColumn(end_col, F.when(F.col("_revived"), F.col("_rev_end")).otherwise(F.col(end_col)))
+    revived_keys = nxt2.where(F.col("_revived")).select(*twin_keys).distinct()
+    nxt2 = nxt2.drop("_rev_end", "_rev", "_revived")
     inserts = cand.join(revived_keys, twin_keys, "left_anti")
     return nxt2.select(*target.columns).unionByName(inserts.select(*target.columns))
 
