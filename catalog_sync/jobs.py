@@ -363,14 +363,25 @@ def sync_findings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
 
 # ---- whole nights ---------------------------------------------------------
 
+_NIGHTS: dict[tuple, tuple] = {}
+
+
 def two_nights(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF):
     """Run a first night on an empty catalog at ``last_night``, then tonight
-    on the written state.  Returns (store, first night's tables, tonight's)."""
-    s = _src(spark, folder)
-    store = _store(spark, "nightly")
-    first = nt.nightly_sync(spark, s, store, last_night)
-    second = nt.nightly_sync(spark, s, store, as_of)
-    return store, first, second
+    on the written state.  Returns (store, first night's tables, tonight's).
+
+    The written catalog is reused by later calls in the same session with
+    the same folder and instants, so the jobs that read one table of it do
+    not rerun both nights.
+    """
+    key = (id(spark), spark.sparkContext.applicationId, folder, str(last_night), str(as_of))
+    if key not in _NIGHTS:
+        s = _src(spark, folder)
+        store = _store(spark, "nightly")
+        first = nt.nightly_sync(spark, s, store, last_night)
+        second = nt.nightly_sync(spark, s, store, as_of)
+        _NIGHTS[key] = (store, first, second)
+    return _NIGHTS[key]
 
 
 def nightly_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
