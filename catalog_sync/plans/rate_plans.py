@@ -331,10 +331,14 @@ def plan_availability(availability: DataFrame, plans_next: DataFrame, actions: D
     return closed.unionByName(opened)
 
 
-def plan_spending_limit(plans: DataFrame, availability: DataFrame, lookups: Lookups) -> DataFrame:
-    """Real plans with an unexpired business (``b``) or individual (``i``)
-    availability take their market's credit-limit suspension amount."""
-    eligible = availability.where((F.col("expired") == "N") & F.col("rate_plan_type_code").isin("b", "i")).select(
+SPENDING_LIMIT_TYPES = ("BUS", "IND")  # business and individual rate-plan types of the code table
+
+
+def plan_spending_limit(plans: DataFrame, availability: DataFrame, lookups: Lookups,
+                        types=SPENDING_LIMIT_TYPES) -> DataFrame:
+    """Real plans with an unexpired availability of a business or individual
+    type (``types``) take their market's credit-limit suspension amount."""
+    eligible = availability.where((F.col("expired") == "N") & F.col("rate_plan_type_code").isin(*types)).select(
         "rate_plan_id"
     ).distinct()
     limits = (
