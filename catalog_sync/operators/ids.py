@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_sync.session import checkpoint_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -20,10 +22,18 @@ def assign_ids(new: DataFrame, order: Sequence[str], id_col: str, start: Column
     partitions (a running sum over one small row per partition) + its
     position in its own partition.  Nothing is gathered into one task, and
     the IDs depend only on the keys, never on file or partition layout.
+
+    Range bounds come from a sample whose rows depend on the upstream row
+    order, so the partitioned rows are checkpointed before they are
+    numbered: the counts and the numbering then read the same partitions,
+    and a lost executor recomputes from the checkpoint, not from a new
+    sample.  This needs the session's checkpoint folder.
     """
     spark = new.sparkSession
+    if checkpoint_dir(spark) is None:
+        raise RuntimeError("assign_ids needs spark.checkpoint.dir (a folder every executor can read)")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = new.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = new.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
         {
             "_part": F.shiftright(F.col("_mid"), _POS_BITS),

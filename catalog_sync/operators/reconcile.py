@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catalog_sync.operators.filters import any_differs, is_open
 from catalog_sync.operators.ids import assign_ids
-from catalog_sync.session import ts_lit
+from catalog_sync.session import cut_lineage, ts_lit
 
 
 def _lit(v) -> Column:
@@ -332,7 +332,9 @@ def scd_merge(target: DataFrame, incoming: DataFrame, keys: Sequence[str], curre
     flagged = target.withColumn("_cur", cur_flag)
     cur = flagged.where(F.col("_cur")).drop("_cur")
     hist = flagged.where(~F.col("_cur")).drop("_cur")
-    acts = merge_actions(cur, incoming, keys, version_on, update_on)
+    # The decision feeds the kept, closed and new rows and the ID offsets:
+    # materialise it once instead of replanning the join for each.
+    acts = cut_lineage(merge_actions(cur, incoming, keys, version_on, update_on))
     cols = target.columns
 
     def tcol(c: str) -> Column:

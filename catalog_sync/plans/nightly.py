@@ -27,7 +27,7 @@ from catalog_sync.plans import packages as pkg
 from catalog_sync.plans import rate_plans as rp
 from catalog_sync.plans import relationships as rel
 from catalog_sync.plans.lookups import Lookups
-from catalog_sync.session import ts_lit
+from catalog_sync.session import cut_lineage, ts_lit
 from catalog_sync.sources.sinks import CatalogStore
 
 ACTOR = rp.ACTOR
@@ -117,7 +117,7 @@ def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: Catal
     out: dict[str, DataFrame] = {}
 
     # 1. Rate plans, availability and spending limits.
-    plan_extract = rp.plan_extract(soc, sub_market, rf, rates, lk, as_of)
+    plan_extract = cut_lineage(rp.plan_extract(soc, sub_market, rf, rates, lk, as_of))
     plans_next, plan_actions = rp.plan_merge(cat["rate_plan"], plan_extract, soc, sub_market, lk, as_of, actor)
     plans_next = store.replace("rate_plan_merged", plans_next)
     plan_actions = store.replace("rate_plan_actions", plan_actions)
@@ -130,7 +130,7 @@ def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: Catal
     plans = store.replace("rate_plan", rp.plan_spending_limit(plans_next, avail, lk))
 
     # 2. Packages and edges of expired packages.
-    pkg_extract = pkg.package_extract(soc, rf, rates, lk, as_of, src.get("promotion_terms"))
+    pkg_extract = cut_lineage(pkg.package_extract(soc, rf, rates, lk, as_of, src.get("promotion_terms")))
     packages, pkg_actions, _ = pkg.package_merge(cat["package"], pkg_extract, soc, as_of, actor)
     packages = store.replace("package", packages)
     pkg_edges = pkg.package_edge_expiry(cat["package_relationships"], packages, as_of, actor)
@@ -140,7 +140,7 @@ def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: Catal
     # 3. Charges, attribute list and conflict edges.
     attrs, new_attrs = ch.charge_attributes(cat["charge_attributes"], src["feature"])
     attrs = store.replace("charge_attributes", attrs)
-    chg_extract = ch.charge_extract(src["feature"], attrs, lk)
+    chg_extract = cut_lineage(ch.charge_extract(src["feature"], attrs, lk))
     charges_before = cat["charge"]
     charges, chg_actions = ch.charge_merge(charges_before, chg_extract, src["feature"], as_of, actor)
     charges = store.replace("charge", charges)

@@ -23,7 +23,7 @@ from catalog_sync.operators.reconcile import (
     update_from,
 )
 from catalog_sync.plans.lookups import Lookups
-from catalog_sync.session import ts_lit
+from catalog_sync.session import cut_lineage, ts_lit
 
 PLAN_PRICING_FEATURES = ("STD", "DATARC")  # features that carry a plan's recurring price
 ACTOR = "NIGHTLY"
@@ -269,8 +269,9 @@ def plan_merge(plans: DataFrame, extract: DataFrame, soc: DataFrame, sub_market:
     exp_keys = expired.select("rate_plan_code", "market_id").withColumn("_exp", F.lit(True))
     marked = plans.join(exp_keys, ["rate_plan_code", "market_id"], "left")
     hit = F.col("_exp").isNotNull() & catalog_current(plans, as_of) & (F.col("rate_plan_id") > 0)
-    after_expire = close_where(marked, hit, as_of, "end_date",
-                               {"expired": "Y", "last_mod_by": actor, "last_mod_date": ts_lit(as_of)}).drop("_exp")
+    after_expire = cut_lineage(close_where(marked, hit, as_of, "end_date",
+                                           {"expired": "Y", "last_mod_by": actor,
+                                            "last_mod_date": ts_lit(as_of)}).drop("_exp"))
     ext = to_catalog_rows(extract)
     next_plans, actions = scd_merge(
         after_expire,

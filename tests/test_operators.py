@@ -253,3 +253,16 @@ def test_changed_rows_modes(spark):
     assert plain.count() == 0
     assert _rows(changed_rows(old, new, ["k"], {"s": "null_safe"}), "k") == [("a",), ("c",)]
     assert changed_rows(old, new, ["k"], {"n": "zero_null"}).count() == 0
+
+
+def test_assign_ids_unique_beyond_the_range_sample(spark):
+    """Far more rows than the range partitioner samples, arriving in a
+    shuffled order: every ID is used exactly once."""
+    n = 60000
+    df = spark.range(n).select(F.format_string("k%07d", (F.col("id") * 7919) % n).alias("code")).repartition(7)
+    out = assign_ids(df, ["code"], "id", 10, partitions=6)
+    stats = out.agg(F.count("id").alias("c"), F.countDistinct("id").alias("d"), F.min("id").alias("lo"),
+                    F.max("id").alias("hi")).first()
+    assert (stats["c"], stats["d"], stats["lo"], stats["hi"]) == (n, n, 11, 10 + n)
+    first = out.where(F.col("code") == "k0000000").select("id").first()[0]
+    assert first == 11
