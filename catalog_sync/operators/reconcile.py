@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_sync.operators.filters import any_differs, is_open
-from catalog_sync.operators.ids import assign_ids
+from catalog_sync.operators.ids import assign_ids, pick_greatest
 from catalog_sync.session import cut_lineage, ts_lit
 
 
@@ -180,6 +180,13 @@ def replace_owned(target: DataFrame, source: DataFrame, keys: Sequence[str], own
     return others.unionByName(rebuilt.select(*target.columns))
 
 
+def _one_per_key(rows: DataFrame, keys: Sequence[str], code: str) -> DataFrame:
+    """One staged row per link key: the first open row on a key blocks the
+    rest, so of several codes the greatest wins (``I`` over ``A``), then the
+    greatest remaining values."""
+    return pick_greatest(rows, keys, [code]).select(*rows.columns)
+
+
 def sync_links(target: DataFrame, staged: DataFrame, keys: Sequence[str], code: str, as_of,
                scope: Column | None = None, exclude: Sequence[str] = (),
                end_col: str = "end_date") -> DataFrame:
@@ -194,8 +201,8 @@ def sync_links(target: DataFrame, staged: DataFrame, keys: Sequence[str], code:
     cand = staged.where(F.col(code).isNotNull() & ~F.col(code).isin(*exclude)) if exclude else staged.where(
         F.col(code).isNotNull()
     )
-    new = cand.join(still_open, list(keys), "left_anti")
-    return closed.unionByName(new.select(*target.columns))
+    new = _one_per_key(cand.join(still_open, list(keys), "left_anti").select(*target.columns), keys, code)
+    return closed.unionByName(new)
 
 
 def sync_links_revive(target: DataFrame, staged: DataFrame, keys: Sequence[str], code: str, as_of,
@@ -226,7 +233,7 @@ def sync_links_revive(target: DataFrame, staged: DataFrame, keys: Sequence[str],
     ).drop("_staged_end", "_st_hit")
     # Staged rows with no open link on keys: revive a closed twin, else insert.
     still_open = nxt.where(is_open(end_col, as_of)).select(*keys).distinct()
-    cand = st.join(still_open, list(keys), "left_anti")
+    cand = _one_per_key(st.join(still_open, list(keys), "left_anti").select(*target.columns), keys, code)
     twin_keys = kc + [start_col]
     revive = cand.select(*twin_keys, F.col(end_col).alias("_rev_end")).distinct()
     revive = revive.groupBy(*twin_keys).agg(F.max(F.struct(F.col("_rev_end").isNull(), F.col("_rev_end"))).alias("_r"))
