@@ -26,7 +26,7 @@ from catalog_sync.plans import packages as pkg
 from catalog_sync.plans import rate_plans as rp
 from catalog_sync.plans import relationships as rel
 from catalog_sync.plans.lookups import Lookups
-from catalog_sync.session import ts_lit, work_dir
+from catalog_sync.session import cut_lineage, ts_lit, work_dir
 from catalog_sync.sources.sinks import CatalogStore
 from catalog_sync.sources.tables import read_tables
 
@@ -41,6 +41,17 @@ def _store(spark: SparkSession, name: str) -> CatalogStore:
     return CatalogStore(spark, work_dir(spark, name))
 
 
+def _plans(s, lk, at) -> DataFrame:
+    """The plan extract at ``at``, materialised once for the jobs that read it
+    several times."""
+    return cut_lineage(rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, at))
+
+
+def _packages(s, lk, at) -> DataFrame:
+    """The package extract at ``at``, materialised once."""
+    return cut_lineage(pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, at))
+
+
 # ---- offers ---------------------------------------------------------------
 
 def effective_offer_versions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -106,24 +117,24 @@ def plan_expire(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=D
     market and external ID."""
     s = _src(spark, folder)
     lk = Lookups(s["ref_code"])
-    catalog = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, last_night)
+    catalog = _plans(s, lk, last_night)
     return rp.plan_expire(catalog, s["soc"], s["soc_sub_market"], lk, as_of)
 
 
 def plan_merge_actions(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
     lk = Lookups(s["ref_code"])
-    c = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, last_night)
-    e = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
-    expired = rp.plan_expire(c, s["soc"], s["soc_sub_market"], lk, as_of)
+    c = _plans(s, lk, last_night)
+    e = _plans(s, lk, as_of)
+    expired = cut_lineage(rp.plan_expire(c, s["soc"], s["soc_sub_market"], lk, as_of))
     return rp.plan_merge_actions(c, e, expired, as_of)
 
 
 def plan_id_assignment(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
     lk = Lookups(s["ref_code"])
-    c = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, last_night)
-    e = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
+    c = _plans(s, lk, last_night)
+    e = _plans(s, lk, as_of)
     return rp.plan_id_assignment(c, e).select("rate_plan_code", "market_id", "rate_plan_id")
 
 
@@ -139,16 +150,16 @@ def package_extract(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 def package_merge_actions(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
     lk = Lookups(s["ref_code"])
-    c = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, last_night)
-    e = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
+    c = _packages(s, lk, last_night)
+    e = _packages(s, lk, as_of)
     return pkg.package_merge_actions(c, e, s["soc"], as_of)
 
 
 def package_id_assignment(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
     lk = Lookups(s["ref_code"])
-    c = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, last_night)
-    e = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
+    c = _packages(s, lk, last_night)
+    e = _packages(s, lk, as_of)
     return pkg.package_id_assignment(c, e).select("package_code", "package_id")
 
 
@@ -161,7 +172,7 @@ def feature_title_case(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_night_charges(spark: SparkSession, s) -> tuple[DataFrame, DataFrame, DataFrame]:
     attrs, new = ch.charge_attributes(schemas.empty(spark, schemas.CHARGE_ATTRIBUTES), s["feature"])
-    return attrs, new, ch.charge_extract(s["feature"], attrs, Lookups(s["ref_code"]))
+    return attrs, new, cut_lineage(ch.charge_extract(s["feature"], attrs, Lookups(s["ref_code"])))
 
 
 def charge_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,8 +193,8 @@ def charge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_night_dims(spark, s, as_of):
     lk = Lookups(s["ref_code"])
-    plans = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
-    packages = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
+    plans = _plans(s, lk, as_of)
+    packages = _packages(s, lk, as_of)
     charges = _first_night_charges(spark, s)[2]
     return lk, plans, packages, charges
 
