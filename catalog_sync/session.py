@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +26,23 @@ def ts_lit(value) -> Column:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    jsc = spark.sparkContext._jsc
-    found = jsc.sc().getCheckpointDir()
+    """The shared folder for checkpoints and written catalog tables.
+
+    The folder the context already uses wins; else the one the cluster names
+    in ``spark.checkpoint.dir`` is applied.  A session on a ``local`` master
+    with neither gets a scratch folder of its own; on a cluster, ``None``.
+    """
+    sc = spark.sparkContext
+    found = sc._jsc.sc().getCheckpointDir()
     if found.isDefined():
         return found.get()
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not named and sc.master.startswith("local"):
+        named = tempfile.mkdtemp(prefix="catalog-sync-ck-")
+    if not named:
+        return None
+    sc.setCheckpointDir(named)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
