@@ -320,6 +320,14 @@ def exchanges_without_ranges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_
     return inv.exchanges_without_ranges(inv.prefix_inventory(counts, locs, ranges, as_of))
 
 
+def market_number_availability(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per market, exchanges and available numbers in the general pool and
+    over every pool, from one scan of the inventory."""
+    counts, locs, ranges = _exchanges(spark, folder, as_of)
+    return inv.market_number_availability(inv.prefix_inventory(counts, locs, ranges, as_of),
+                                          inv.prefix_inventory_all(counts, locs, ranges, as_of))
+
+
 def prefix_inventory_refresh(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Second-night refresh of the general-pool exchange table: the table a
     first night wrote at ``last_night`` is upserted with tonight's exchanges
@@ -443,6 +451,13 @@ def plan_packages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def plan_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Plans whose recurring price changed on the second night, with the
+    closed and the new version."""
+    _, _, t = two_nights(spark, folder)
+    return rp.plan_price_changes(t["rate_plan"], t["plan_actions"], DEFAULT_AS_OF)
+
+
 def plan_spending_limit(spark: SparkSession, folder: str) -> DataFrame:
     """Plans with a spending limit after two nights."""
     plans = two_nights(spark, folder)[2]["rate_plan"]

@@ -159,3 +159,29 @@ def exchanges_without_ranges(exchanges: DataFrame) -> DataFrame:
 
 def exchange_key(npa: Column, nxx: Column) -> Column:
     return concat_key(rtrim_null(npa), rtrim_null(nxx))
+
+
+def market_number_availability(general: DataFrame, all_pools: DataFrame) -> DataFrame:
+    """Per market (NULL for exchanges of an unknown market): exchanges and
+    available numbers in the general pool and over every pool.
+
+    Both inputs are exchange tables (one row per exchange), so each side is
+    one small grouped aggregate before the full outer join on the market.
+    """
+    g = general.groupBy("market_id").agg(
+        F.count(F.lit(1)).cast("long").alias("general_exchanges"),
+        F.sum("num_available").cast("long").alias("available_general"),
+    )
+    a = all_pools.groupBy("market_id").agg(
+        F.count(F.lit(1)).cast("long").alias("all_exchanges"),
+        F.sum("num_available").cast("long").alias("available_all"),
+    )
+    j = g.alias("g").join(a.alias("a"), F.col("g.market_id").eqNullSafe(F.col("a.market_id")), "full")
+    zero = F.lit(0).cast("long")
+    return j.select(
+        F.coalesce(F.col("g.market_id"), F.col("a.market_id")).alias("market_id"),
+        F.coalesce("general_exchanges", zero).alias("general_exchanges"),
+        F.coalesce("available_general", zero).alias("available_general"),
+        F.coalesce("all_exchanges", zero).alias("all_exchanges"),
+        F.coalesce("available_all", zero).alias("available_all"),
+    )

@@ -111,3 +111,11 @@ SELECT u.system_id, u.user_name, u.field_name, u.identifier,
          AS deposit_allow_ind,
        CASE WHEN arc.dealer IS NOT NULL THEN arc.flag ELSE u.archive_ind END AS archive_ind
 FROM u LEFT JOIN dep ON dep.dealer = u.dealer LEFT JOIN arc ON arc.dealer = u.dealer"""
+
+MARKET_NUMBER_AVAILABILITY_SQL = f"""WITH {GENERAL_EXCHANGES_CTES},{ALL_EXCHANGES_CTES},
+g AS (SELECT market_id, count(*) AS ge, sum(num_available) AS ag FROM gen GROUP BY market_id),
+a AS (SELECT market_id, count(*) AS ae, sum(num_available) AS aa FROM every GROUP BY market_id)
+SELECT coalesce(g.market_id, a.market_id) AS market_id, coalesce(g.ge, 0) AS general_exchanges,
+       coalesce(g.ag, 0) AS available_general, coalesce(a.ae, 0) AS all_exchanges,
+       coalesce(a.aa, 0) AS available_all
+FROM g FULL JOIN a ON g.market_id IS NOT DISTINCT FROM a.market_id"""

@@ -359,3 +359,28 @@ def plan_id_assignment(last_night: DataFrame, tonight: DataFrame) -> DataFrame:
     start = last_night.select(F.count(F.lit(1)).cast("long")).scalar()
     new = tonight.select(*keys).distinct().join(last_night.select(*keys), keys, "left_anti")
     return assign_ids(new, keys, "rate_plan_id", start)
+
+
+def plan_price_changes(plans: DataFrame, actions: DataFrame, as_of) -> DataFrame:
+    """Plans re-versioned at ``as_of`` whose recurring price changed: the
+    version closed tonight and the one opened in its place, per plan code
+    and market.
+
+    ``plans`` is the plan table after the night, ``actions`` the night's
+    merge decisions.  Closed and new versions each meet the re-versioned
+    keys once, so the result is one row per key.
+    """
+    keys = ["rate_plan_code", "market_id"]
+    versioned = actions.where(F.col("action") == "version").select(*keys).distinct()
+    real = plans.where(F.col("rate_plan_id") > 0)
+    closed = real.where((F.col("expired") == "Y") & (F.col("end_date") == ts_lit(as_of))).join(
+        versioned, keys, "left_semi").select(*keys, F.col("rate_plan_id").alias("old_rate_plan_id"),
+                                              F.col("price").alias("old_price"))
+    opened = real.where((F.col("expired") == "N") & (F.col("last_mod_date") == ts_lit(as_of))
+                        & is_open("end_date", as_of)).join(versioned, keys, "left_semi").select(
+        *keys, F.col("rate_plan_id").alias("new_rate_plan_id"), F.col("price").alias("new_price"))
+    both = closed.join(opened, keys, "inner")
+    return both.where(~F.col("old_price").eqNullSafe(F.col("new_price"))).select(
+        *keys, "old_rate_plan_id", "new_rate_plan_id", "old_price", "new_price",
+        (F.col("new_price") - F.col("old_price")).cast("decimal(18,2)").alias("price_change"),
+    )

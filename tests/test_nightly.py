@@ -62,3 +62,12 @@ def test_second_night_changes_something(nights):
 
 def test_restart_gives_the_same_catalog(spark, small_dir):
     assert jobs.catalog_rerun(spark, small_dir).count() == 0
+
+
+def test_price_changes_pair_closed_and_new_versions(spark, small_dir, nights):
+    changes = jobs.plan_price_changes(spark, small_dir).collect()
+    for r in changes:
+        assert r["new_rate_plan_id"] > r["old_rate_plan_id"]
+        assert r["old_price"] != r["new_price"]
+    keys = [(r["rate_plan_code"], r["market_id"]) for r in changes]
+    assert len(keys) == len(set(keys))

@@ -44,6 +44,8 @@ CASES = {
     "exchange_availability_counts": (jobs.exchange_availability_counts,
                                      inventory_sql.EXCHANGE_AVAILABILITY_COUNTS_SQL),
     "sync_findings": (jobs.sync_findings, inventory_sql.SYNC_FINDINGS_SQL),
+    "market_number_availability": (jobs.market_number_availability,
+                                   inventory_sql.MARKET_NUMBER_AVAILABILITY_SQL),
     "dealer_deposit_flag": (jobs.dealer_deposit_flag, inventory_sql.DEALER_DEPOSIT_FLAG_SQL),
     "dealer_archive_flag": (jobs.dealer_archive_flag, inventory_sql.DEALER_ARCHIVE_FLAG_SQL),
     "import_user_attributes": (jobs.import_user_attributes, inventory_sql.IMPORT_USER_ATTRIBUTES_SQL),
