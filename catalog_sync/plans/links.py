@@ -234,9 +234,12 @@ def plan_charge_staging(plans: DataFrame, charges: DataFrame, rated_feature: Dat
         rtrim_null("soc").alias("rate_plan_code"), rtrim_null("feature_code").alias("charge_code"),
         "expiration_date",
     )
-    per_link = rf.join(charges.select(*chg_ids, "charge_code"), "charge_code").groupBy(
-        *chg_ids, "rate_plan_code", "charge_code"
-    ).agg(F.count(F.lit(1)).alias("_n"), F.max("expiration_date").alias("_end"))
+    # Reduce to one row per (plan code, charge code) before meeting the
+    # charges: the pricing feature sits on nearly every plan, so its key is
+    # hot, and the partial aggregate runs map-side.
+    per_link = rf.groupBy("rate_plan_code", "charge_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("expiration_date").alias("_end")
+    ).join(charges.select(*chg_ids, "charge_code"), "charge_code")
     staged = per_link.join(plans.select(*plan_ids, "rate_plan_code", "market_id"), "rate_plan_code")
     code = F.when(F.col("charge_code") == PLAN_PRICE_FEATURE, "$").when(F.col("charge_code") == CUSTOM_CALL_FEATURE, "-")
     if overrides is not None:

@@ -68,3 +68,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+SCALE_SETTINGS = {
+    # Re-plan joins and partition counts from measured stage outputs.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Split hot keys (the dominant market, the pricing feature, the largest
+    # number group) across tasks in sort-merge joins.
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits that fit an executor core's memory with room for sorts.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Only the fixed code lookups and small per-night sets fall under this.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Set the runtime SQL settings the jobs are planned for.  Shuffle
+    partitions stay as the session has them unless given (AQE coalesces
+    them to the advisory size at run time)."""
+    for k, v in SCALE_SETTINGS.items():
+        spark.conf.set(k, v)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
