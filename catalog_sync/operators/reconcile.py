@@ -312,6 +312,22 @@ def merge_actions(current: DataFrame, incoming: DataFrame, keys: Sequence[str],
     return j.withColumn("_action", action)
 
 
+def fold_expiry(actions: DataFrame, expired: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Report expiries among merge actions: a key expired tonight and not in
+    tonight's rows becomes ``expire``; one that came back as a new row
+    becomes ``expire_insert``."""
+    keys = list(keys)
+    ex = expired.select(*keys).distinct().withColumn("_expired", F.lit(True))
+    j = actions.join(ex, keys, "full")
+    was = F.col("_expired").isNotNull()
+    action = (
+        F.when(F.col("action").isNull(), F.lit("expire"))
+        .when(was & (F.col("action") == "insert"), F.lit("expire_insert"))
+        .otherwise(F.col("action"))
+    )
+    return j.withColumn("action", action).select(*actions.columns)
+
+
 def scd_merge(target: DataFrame, incoming: DataFrame, keys: Sequence[str], current: Column,
               version_on: Mapping[str, str], as_of, id_col: str, id_order: Sequence[str],
               update_on: Mapping[str, str] | None = None, update_cols: Sequence[str] = (),

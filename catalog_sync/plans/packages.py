@@ -10,10 +10,10 @@ from catalog_sync.functions.columns import rtrim_null
 from catalog_sync.operators.filters import is_effective, is_open
 from catalog_sync.operators.ids import assign_ids, pick_greatest
 from catalog_sync.operators.joins import lookup_default
-from catalog_sync.operators.reconcile import cascade_expiry, close_where, merge_actions, scd_merge
+from catalog_sync.operators.reconcile import cascade_expiry, close_where, fold_expiry, merge_actions, scd_merge
 from catalog_sync.plans.lookups import Lookups
 from catalog_sync.plans.rate_plans import ACTOR, priced_features, saleable_offers
-from catalog_sync.session import ts_lit
+from catalog_sync.session import cut_lineage, ts_lit
 
 
 def package_extract(soc: DataFrame, rated_feature: DataFrame, pp_rc_rate: DataFrame, lookups: Lookups, as_of,
@@ -145,7 +145,7 @@ def package_merge(packages: DataFrame, extract: DataFrame, soc: DataFrame, as_of
     Returns ``(next package table, actions, packages closed tonight)``.
     """
     unexpired = F.col("expired") == "N"
-    expired = package_expire(packages, soc, as_of, live=unexpired & is_open("end_date", as_of))
+    expired = cut_lineage(package_expire(packages, soc, as_of, live=unexpired & is_open("end_date", as_of)))
     marked = packages.join(expired.withColumn("_exp", F.lit(True)), "package_code", "left")
     hit = F.col("_exp").isNotNull() & unexpired & is_open("end_date", as_of)
     audit = {"expired": "Y", "last_mod_by": actor, "last_mod_date": ts_lit(as_of)}
@@ -165,7 +165,7 @@ def package_merge(packages: DataFrame, extract: DataFrame, soc: DataFrame, as_of
     closed = nxt.where((F.col("expired") == "Y") & (F.col("last_mod_date") == ts_lit(as_of))).select(
         "package_id", "package_code", "end_date"
     )
-    return nxt, actions, closed
+    return nxt, fold_expiry(actions, expired, ["package_code"]), closed
 
 
 def package_edge_expiry(edges: DataFrame, packages: DataFrame, as_of, actor: str = ACTOR) -> DataFrame:

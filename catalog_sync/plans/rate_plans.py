@@ -18,6 +18,7 @@ from catalog_sync.operators.joins import lookup_default
 from catalog_sync.operators.reconcile import (
     cascade_expiry,
     close_where,
+    fold_expiry,
     merge_actions,
     scd_merge,
     update_from,
@@ -265,7 +266,8 @@ def plan_merge(plans: DataFrame, extract: DataFrame, soc: DataFrame, sub_market:
     status and service limits), updated in place (name, dates) or kept.
     Returns ``(next plan table, actions)``.
     """
-    expired = plan_expire(plans, soc, sub_market, lookups, as_of, live=catalog_current(plans, as_of) & (F.col("rate_plan_id") > 0))
+    expired = cut_lineage(plan_expire(plans, soc, sub_market, lookups, as_of,
+                                      live=catalog_current(plans, as_of) & (F.col("rate_plan_id") > 0)))
     exp_keys = expired.select("rate_plan_code", "market_id").withColumn("_exp", F.lit(True))
     marked = plans.join(exp_keys, ["rate_plan_code", "market_id"], "left")
     hit = F.col("_exp").isNotNull() & catalog_current(plans, as_of) & (F.col("rate_plan_id") > 0)
@@ -297,7 +299,7 @@ def plan_merge(plans: DataFrame, extract: DataFrame, soc: DataFrame, sub_market:
                     "spending_limit": None, "total_recurring_charge": None},
         close_values={"expired": "Y", "last_mod_by": actor, "last_mod_date": ts_lit(as_of)},
     )
-    return next_plans, actions
+    return next_plans, fold_expiry(actions, expired, ["rate_plan_code", "market_id"])
 
 
 def plan_availability(availability: DataFrame, plans_next: DataFrame, actions: DataFrame,
