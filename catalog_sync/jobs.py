@@ -393,16 +393,24 @@ def two_nights(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DE
     the same folder and instants, so the jobs that read one table of it do
     not rerun both nights.
     """
-    key = (id(spark), spark.sparkContext.applicationId, folder, str(last_night), str(as_of))
+    key = _night_key(spark, folder, last_night, as_of)
     if key not in _NIGHTS:
         s = _src(spark, folder)
         store = _store(spark, "nightly")
         first = nt.nightly_sync(spark, s, store, last_night)
+        _AFTER_FIRST[key] = store.snapshot()
         second = nt.nightly_sync(spark, s, store, as_of)
         _NIGHTS[key] = (store, first, second)
     return _NIGHTS[key]
 
 
+_AFTER_FIRST: dict[tuple, dict[str, str]] = {}
+
+
+def _night_key(spark: SparkSession, folder: str, last_night, as_of) -> tuple:
+    return (id(spark), spark.sparkContext.applicationId, folder, str(last_night), str(as_of))
+
+
 def nightly_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Two nights of the whole run; the result lists each catalog table with
     its rows and open rows after the second night."""
@@ -467,18 +475,17 @@ def plan_spending_limit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_rerun(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rerun tonight on the state the first run of tonight read; rows that
-    differ between the two results (expected: none), per table."""
-    s = _src(spark, folder)
-    store = _store(spark, "rerun")
-    nt.nightly_sync(spark, s, store, LAST_NIGHT)
-    before = store.snapshot()
-    a = nt.nightly_sync(spark, s, store, as_of)
-    store.restore(before)
-    b = nt.nightly_sync(spark, s, store, as_of)
+    """Restart tonight's run from the state the first night wrote and compare
+    it with the completed run: rows that differ between the two, per table
+    (expected: none).  The restart writes new versions of its own, so the
+    completed run's tables stay as they are."""
+    store, _, done = two_nights(spark, folder, LAST_NIGHT, as_of)
+    restart = CatalogStore(spark, store.root)
+    restart.restore(_AFTER_FIRST[_night_key(spark, folder, LAST_NIGHT, as_of)])
+    again = nt.nightly_sync(spark, _src(spark, folder), restart, as_of)
     parts = []
     for name in nt.CATALOG_OUTPUTS:
-        x, y = a[name], b[name].select(*a[name].columns)
+        x, y = done[name], again[name].select(*done[name].columns)
         parts.append(x.exceptAll(y).select(F.lit(name).alias("table"), F.lit("first_run_only").alias("side"),
                                            F.to_json(F.struct(*x.columns)).alias("row")))
         parts.append(y.exceptAll(x).select(F.lit(name).alias("table"), F.lit("rerun_only").alias("side"),
@@ -487,4 +494,3 @@ def catalog_rerun(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
