@@ -24,6 +24,21 @@ def rtrim_null(c) -> Column:
     return F.nullif(F.rtrim(_col(c)), F.lit(""))
 
 
+def trimmed_in(c, *values: str) -> Column:
+    """The value, trailing blanks removed, is one of ``values``.
+
+    Also states the raw-prefix condition each match implies, which the
+    Parquet scan can push down (``StringStartsWith``) where the trimmed
+    comparison cannot; the result is the same.
+    """
+    raw = _col(c)
+    prefix = None
+    for v in values:
+        p = raw.startswith(v)
+        prefix = p if prefix is None else prefix | p
+    return prefix & rtrim_null(raw).isin(*values)
+
+
 def trim_null(c) -> Column:
     """Leading and trailing blanks removed; an all-blank value becomes NULL."""
     return F.nullif(F.trim(_col(c)), F.lit(""))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_sync.functions.columns import concat_key, rtrim_null
+from catalog_sync.functions.columns import concat_key, rtrim_null, trimmed_in
 from catalog_sync.operators.filters import is_effective, is_open
 from catalog_sync.operators.ids import assign_ids, pick_greatest
 from catalog_sync.operators.joins import lookup_default
@@ -41,18 +41,18 @@ def saleable_offers(soc: DataFrame, kind: str, as_of, package_types: DataFrame |
     """
     st = rtrim_null("service_type")
     cond = (
-        (rtrim_null("soc_status") == "A")
-        & (rtrim_null("for_sale_ind") == "Y")
+        trimmed_in("soc_status", "A")
+        & trimmed_in("for_sale_ind", "Y")
         & is_effective("effective_date", "expiration_date", as_of)
         & is_open("sale_exp_date", as_of)
     )
     if kind == "plan":
         app = rtrim_null("soc_appearance")
-        cond = cond & st.isin("P", "M") & (app.isNull() | app.isin("A", "C"))
+        cond = cond & trimmed_in("service_type", "P", "M") & (app.isNull() | app.isin("A", "C"))
     elif kind == "package":
         cond = cond & ~st.isin("P", "M")
     elif kind == "regular":
-        cond = cond & (st == "R")
+        cond = cond & trimmed_in("service_type", "R")
     else:
         raise ValueError(kind)
     out = soc.where(cond).withColumns(
@@ -108,18 +108,19 @@ def priced_features(rated_feature: DataFrame, pp_rc_rate: DataFrame, as_of,
                     features: tuple[str, ...] | None = None, rc_type: str | None = None) -> DataFrame:
     """Effective (code, effective_date, feature_code, rate) rows: a feature
     of a version joined to its effective recurring rate."""
-    rf = rated_feature.where(is_effective("effective_date", "expiration_date", as_of)).select(
+    rf_cond = is_effective("effective_date", "expiration_date", as_of)
+    pr_cond = is_effective("effective_date", "expiration_date", as_of)
+    if rc_type is not None:
+        pr_cond = pr_cond & trimmed_in("rc_type", rc_type)
+    if features is not None:
+        rf_cond = rf_cond & trimmed_in("feature_code", *features)
+        pr_cond = pr_cond & trimmed_in("feature_code", *features)
+    rf = rated_feature.where(rf_cond).select(
         rtrim_null("soc").alias("code"), "effective_date", rtrim_null("feature_code").alias("feature_code")
     )
-    pr = pp_rc_rate.where(is_effective("effective_date", "expiration_date", as_of))
-    if rc_type is not None:
-        pr = pr.where(rtrim_null("rc_type") == rc_type)
-    pr = pr.select(
+    pr = pp_rc_rate.where(pr_cond).select(
         rtrim_null("soc").alias("code"), "effective_date", rtrim_null("feature_code").alias("feature_code"), "rate"
     )
-    if features is not None:
-        rf = rf.where(F.col("feature_code").isin(*features))
-        pr = pr.where(F.col("feature_code").isin(*features))
     return rf.join(pr, ["code", "effective_date", "feature_code"], "inner")
 
 
