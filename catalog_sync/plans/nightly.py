@@ -93,7 +93,7 @@ def sync_findings(spark: SparkSession, src: Mapping[str, DataFrame], as_of) -> D
     numbered = assign_ids(extract.select("charge_code", "charge_type_code"), ["charge_code"], "charge_id", 0)
     acts = numbered.select("charge_code", F.lit("insert").alias("action"))
     chg = numbered.withColumn("start_date", ts_lit(as_of))
-    counts = inv.exchange_counts(src["ctn_inv"])
+    counts = cut_lineage(inv.exchange_counts(src["ctn_inv"]))
     locs = inv.number_locations(lk)
     ranges = inv.open_ranges(src["npa_nxx_lr"], as_of)
     general = inv.prefix_inventory(counts, locs, ranges, as_of)
@@ -209,7 +209,9 @@ def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: Catal
 
     # 11. Phone numbers.
     locs = store.replace("phone_number_location", inv.number_locations(lk))
-    counts = inv.exchange_counts(src["ctn_inv"])
+    # One scan of the inventory (the largest extract) feeds both exchange
+    # tables and their findings: one small row per exchange, kept.
+    counts = cut_lineage(inv.exchange_counts(src["ctn_inv"]))
     ranges = inv.open_ranges(src["npa_nxx_lr"], as_of)
     general = inv.prefix_inventory(counts, locs, ranges, as_of)
     every = inv.prefix_inventory_all(counts, locs, ranges, as_of)
