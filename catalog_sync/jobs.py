@@ -191,24 +191,19 @@ def charge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- links and edges ------------------------------------------------------
 
-def _first_night_dims(spark, s, as_of):
-    lk = Lookups(s["ref_code"])
-    plans = _plans(s, lk, as_of)
-    packages = _packages(s, lk, as_of)
-    charges = _first_night_charges(spark, s)[2]
-    return lk, plans, packages, charges
-
-
 def optional_package_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
-    lk, plans, packages, _ = _first_night_dims(spark, s, as_of)
+    lk = Lookups(s["ref_code"])
+    plans = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
+    packages = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
     return lnk.optional_package_staging(plans, packages, s["soc_relation"], lk, as_of)
 
 
 def plan_total_price_first_night(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First-night monthly total per plan row (empty catalog)."""
     s = _src(spark, folder)
-    lk, plans, packages, _ = _first_night_dims(spark, s, as_of)
+    lk = Lookups(s["ref_code"])
+    plans, packages = _plans(s, lk, as_of), _packages(s, lk, as_of)
     staged = lnk.optional_package_staging(plans, packages, s["soc_relation"], lk, as_of)
     links = staged.groupBy("rate_plan_code", "market_id", "package_code").agg(
         F.when(F.max(F.col("relationship_code") == "I"), "I").otherwise(F.max("relationship_code")).alias(
@@ -223,51 +218,57 @@ def plan_total_price_first_night(spark: SparkSession, folder: str, as_of=DEFAULT
 
 def plan_charge_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
-    _, plans, _, charges = _first_night_dims(spark, s, as_of)
+    plans = rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"],
+                            Lookups(s["ref_code"]), as_of)
+    charges = _first_night_charges(spark, s)[2]
     return lnk.plan_charge_staging(plans, charges.select("charge_code"), s["rated_feature"], as_of)
 
 
 def package_charge_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
-    _, _, packages, charges = _first_night_dims(spark, s, as_of)
+    packages = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], Lookups(s["ref_code"]), as_of)
+    charges = _first_night_charges(spark, s)[2]
     return lnk.package_charge_staging(packages, charges.select("charge_code"), s["soc"], s["rated_feature"], as_of)
 
 
 def package_rule_edges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
-    lk, _, packages, _ = _first_night_dims(spark, s, as_of)
+    lk = Lookups(s["ref_code"])
+    packages = pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], lk, as_of)
     return rel.package_rule_edges(packages, s["soc_eligibility"], lk, as_of)
 
 
 def package_reduced_edges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
-    _, _, packages, _ = _first_night_dims(spark, s, as_of)
+    packages = _packages(s, Lookups(s["ref_code"]), as_of)
     return rel.package_reduced_edges(packages, s["soc_relation"], as_of)
 
 
 def package_bogo_edges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
-    _, _, packages, _ = _first_night_dims(spark, s, as_of)
+    packages = _packages(s, Lookups(s["ref_code"]), as_of)
     return rel.package_bogo_edges(packages, s["soc_relation"], as_of)
 
 
-def _conflict_edges(spark, s, as_of):
-    _, _, packages, charges = _first_night_dims(spark, s, as_of)
+def _conflict_edges(spark, s, packages, as_of):
+    charges = _first_night_charges(spark, s)[2]
     edges = ch.charge_conflict_pairs(charges)
     links = lnk.package_charge_staging(packages, charges.select("charge_code"), s["soc"], s["rated_feature"], as_of)
     return rel.package_conflict_edges(edges, links, packages, as_of)
 
 
 def package_conflict_edges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _conflict_edges(spark, _src(spark, folder), as_of)
+    s = _src(spark, folder)
+    return _conflict_edges(spark, s, _packages(s, Lookups(s["ref_code"]), as_of), as_of)
 
 
 def package_edge_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
-    lk, _, packages, _ = _first_night_dims(spark, s, as_of)
+    lk = Lookups(s["ref_code"])
+    packages = _packages(s, lk, as_of)
     return rel.package_edge_staging(
         rel.package_rule_edges(packages, s["soc_eligibility"], lk, as_of),
-        _conflict_edges(spark, s, as_of),
+        _conflict_edges(spark, s, packages, as_of),
         rel.package_reduced_edges(packages, s["soc_relation"], as_of),
         rel.package_bogo_edges(packages, s["soc_relation"], as_of),
     )
