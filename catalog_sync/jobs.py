@@ -399,15 +399,11 @@ def two_nights(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DE
         s = _src(spark, folder)
         store = _store(spark, "nightly")
         first = nt.nightly_sync(spark, s, store, last_night)
-        _AFTER_FIRST[key] = store.snapshot()
         second = nt.nightly_sync(spark, s, store, as_of)
         _NIGHTS[key] = (store, first, second)
     return _NIGHTS[key]
 
 
-_AFTER_FIRST: dict[tuple, dict[str, str]] = {}
-
-
 def _night_key(spark: SparkSession, folder: str, last_night, as_of) -> tuple:
     return (id(spark), spark.sparkContext.applicationId, folder, str(last_night), str(as_of))
 
@@ -476,13 +472,13 @@ def plan_spending_limit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_rerun(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Restart tonight's run from the state the first night wrote and compare
-    it with the completed run: rows that differ between the two, per table
-    (expected: none).  The restart writes new versions of its own, so the
+    """Restart tonight's run on the written state and compare it with the
+    completed run: rows that differ between the two, per table (expected:
+    none).  The store is reopened from its manifest as it stood before
+    tonight's run; the restart writes new versions of its own, so the
     completed run's tables stay as they are."""
     store, _, done = two_nights(spark, folder, LAST_NIGHT, as_of)
-    restart = CatalogStore(spark, store.root)
-    restart.restore(_AFTER_FIRST[_night_key(spark, folder, LAST_NIGHT, as_of)])
+    restart = CatalogStore.open(spark, store.root, before_run=as_of)
     again = nt.nightly_sync(spark, _src(spark, folder), restart, as_of)
     parts = []
     for name in nt.CATALOG_OUTPUTS:

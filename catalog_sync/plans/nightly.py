@@ -110,6 +110,7 @@ def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: Catal
     """Run one night against ``store`` (the previous catalog state) and write
     the next state back to it.  Returns the written tables plus the night's
     ``findings`` and merge ``actions``."""
+    store.begin_run(as_of)
     lk = Lookups(src["ref_code"])
     soc, sub_market = src["soc"], src["soc_sub_market"]
     rf, rates = src["rated_feature"], src["pp_rc_rate"]

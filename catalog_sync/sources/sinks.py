@@ -6,9 +6,14 @@ the files it is reading and a failed run leaves the earlier state intact.
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from catalog_sync.session import as_timestamp
 
 
 def full_refresh(df: DataFrame, path: str) -> None:
@@ -21,47 +26,88 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+MANIFEST = "seq long, run string, table string, paths array<string>"
+
+
 class CatalogStore:
     """Versioned catalog tables under one root folder.
 
-    ``replace`` writes a table's next state to a new version folder and makes
-    it current; ``append`` adds rows to the current version.  ``read`` returns
-    the current version, or ``empty`` when the table was never written.
+    A version of a table is a list of folders of Parquet files.  ``replace``
+    writes the table's next state to a new folder; ``append`` writes the new
+    rows to a new folder and adds it to the list, so no version is ever
+    changed after it is written.  Every new version is recorded in a
+    manifest beside the tables (order, run instant, table, folders), so a
+    stopped run can be restarted from what the last completed run wrote:
+    :meth:`open` with ``before_run`` ignores everything a run at or after
+    that instant recorded.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, str] = {}
-
-    def path(self, name: str) -> str | None:
+        self.run: str | None = None
+        self._current: dict[str, list[str]] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, before_run=None) -> CatalogStore:
+        """The store at ``root`` as its manifest records it; with
+        ``before_run``, as it stood before any run at or after that instant."""
+        store = cls(spark, root)
+        try:
+            m = spark.read.schema(MANIFEST).json(f"{store.root}/_manifest")
+            if before_run is not None:
+                m = m.where(F.col("run").isNull() | (F.col("run") < _run_label(before_run)))
+            latest = m.groupBy("table").agg(F.max_by("paths", "seq").alias("paths")).collect()
+        except AnalysisException:
+            return store
+        store._current = {r["table"]: list(r["paths"]) for r in latest}
+        return store
+
+    def begin_run(self, as_of) -> None:
+        """Label the versions written from now on with the run instant."""
+        self.run = _run_label(as_of)
+
+    def path(self, name: str) -> list[str] | None:
         return self._current.get(name)
 
     def read(self, name: str, empty: DataFrame | None = None) -> DataFrame:
-        p = self._current.get(name)
-        if p is None:
+        paths = self._current.get(name)
+        if paths is None:
             if empty is None:
                 raise KeyError(name)
             return empty
-        return self.spark.read.parquet(p)
+        return self.spark.read.parquet(*paths)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def _record(self, name: str, paths: list[str]) -> DataFrame:
+        row = [(time.time_ns(), self.run, name, paths)]
+        self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        self._current[name] = paths
+        return self.read(name)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        p = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        p = self._new_folder(name)
         full_refresh(df, p)
-        self._current[name] = p
-        return self.spark.read.parquet(p)
+        return self._record(name, [p])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        p = self._current.get(name)
-        if p is None:
+        old = self._current.get(name)
+        if old is None:
             return self.replace(name, rows)
-        append_rows(rows, p)
-        return self.spark.read.parquet(p)
+        p = self._new_folder(name)
+        full_refresh(rows, p)
+        return self._record(name, old + [p])
 
-    def snapshot(self) -> dict[str, str]:
-        """The current version of every table, to restart a run from."""
-        return dict(self._current)
+    def snapshot(self) -> dict[str, list[str]]:
+        """The current version of every table."""
+        return {k: list(v) for k, v in self._current.items()}
 
-    def restore(self, versions: dict[str, str]) -> None:
+    def restore(self, versions: dict[str, list[str]]) -> None:
         """Make ``versions`` (from :meth:`snapshot`) current again."""
-        self._current = dict(versions)
+        self._current = {k: list(v) for k, v in versions.items()}
+
+
+def _run_label(as_of) -> str:
+    return as_timestamp(as_of).strftime("%Y-%m-%d %H:%M:%S")
