@@ -239,6 +239,7 @@ def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: Catal
         findings=store.replace("findings", findings),
         plan_actions=plan_actions, package_actions=pkg_actions, charge_actions=chg_actions,
     )
+    store.commit()
     return out
 
 

@@ -36,10 +36,11 @@ class CatalogStore:
     writes the table's next state to a new folder; ``append`` writes the new
     rows to a new folder and adds it to the list, so no version is ever
     changed after it is written.  Every new version is recorded in a
-    manifest beside the tables (order, run instant, table, folders), so a
-    stopped run can be restarted from what the last completed run wrote:
-    :meth:`open` with ``before_run`` ignores everything a run at or after
-    that instant recorded.
+    manifest beside the tables (order, run instant, table, folders).  Within
+    a run (:meth:`begin_run` ... :meth:`commit`) the records are written in
+    one piece at the commit, so a run that stops before it leaves the
+    manifest as the last completed run left it; :meth:`open` with
+    ``before_run`` also ignores completed runs at or after that instant.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,6 +48,7 @@ class CatalogStore:
         self.root = root.rstrip("/")
         self.run: str | None = None
         self._current: dict[str, list[str]] = {}
+        self._pending: list[tuple] = []
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, before_run=None) -> CatalogStore:
@@ -64,9 +66,21 @@ class CatalogStore:
         return store
 
     def begin_run(self, as_of) -> None:
-        """Label the versions written from now on with the run instant."""
+        """Label the versions written from now on with the run instant and
+        hold their manifest records until :meth:`commit`."""
         self.run = _run_label(as_of)
 
+    def commit(self) -> None:
+        """Write the run's manifest records in one piece and end the run."""
+        self._write_manifest(self._pending)
+        self._pending = []
+        self.run = None
+
+    def _write_manifest(self, rows: list[tuple]) -> None:
+        if rows:
+            self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(
+                f"{self.root}/_manifest")
+
     def path(self, name: str) -> list[str] | None:
         return self._current.get(name)
 
@@ -82,8 +96,11 @@ class CatalogStore:
         return f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
     def _record(self, name: str, paths: list[str]) -> DataFrame:
-        row = [(time.time_ns(), self.run, name, paths)]
-        self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        row = (time.time_ns(), self.run, name, paths)
+        if self.run is None:
+            self._write_manifest([row])
+        else:
+            self._pending.append(row)
         self._current[name] = paths
         return self.read(name)
 

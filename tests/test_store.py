@@ -18,9 +18,12 @@ def test_replace_append_and_reopen(spark):
     store.replace("t", spark.createDataFrame([(1,)], "v int"))
     store.begin_run("2026-01-01 00:00:00")
     first = store.replace("t", spark.createDataFrame([(1,), (2,)], "v int"))
+    store.commit()
     store.begin_run("2026-06-01 00:00:00")
     store.append("t", spark.createDataFrame([(3,)], "v int"))
     store.replace("u", spark.createDataFrame([(9,)], "v int"))
+    assert _vals(CatalogStore.open(spark, root).read("t")) == [1, 2]
+    store.commit()
 
     assert _vals(first) == [1, 2]
     assert _vals(store.read("t")) == [1, 2, 3]
