@@ -46,6 +46,29 @@ def lookup_default(df: DataFrame, lookup: DataFrame, on: str, key: str, value: s
     return joined.withColumn(out, F.coalesce(F.col("_lk_val"), d)).drop("_lk_key", "_lk_val")
 
 
+def join_wildcard(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` equals a dimension row's, plus rows whose ``key``
+    is NULL paired with every dimension row (NULL means "all").
+
+    ``dim`` is a bounded lookup (such as the market list of the code table).
+    Its rows reach the NULL-key rows as one array that is exploded, so the
+    keyed half is an equi-join and no cross join is planned.  Every
+    dimension row counts for a NULL key, its own key NULL or not.
+    """
+    keyed = df.where(F.col(key).isNotNull()).join(dim, key, "inner")
+    every = dim.select(F.collect_list(F.struct(*dim.columns))).scalar()
+    wild = df.where(F.col(key).isNull()).drop(key).withColumn("_dim_row", F.explode(every))
+    wild = wild.select(*[c for c in df.columns if c != key], "_dim_row.*")
+    return keyed.unionByName(wild.select(*keyed.columns))
+
+
+def join_derived_key(df: DataFrame, dim: DataFrame, expr: Column, key: str, how: str = "inner") -> DataFrame:
+    """Join on a key computed from ``df`` (trimmed, concatenated, sliced or
+    cast) against ``dim[key]``; ``key`` is dropped from the result."""
+    out = df.join(dim, expr == dim[key], how)
+    return out.drop(dim[key])
+
+
 def semi_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
     """Rows of ``df`` with a match in ``other`` (``EXISTS``)."""
     return df.join(other, on, "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catalog_sync.functions.columns import concat_key, rtrim_null, slice_text
 from catalog_sync.operators.aggregates import date_envelope
 from catalog_sync.operators.filters import is_open
-from catalog_sync.operators.joins import not_in
+from catalog_sync.operators.joins import join_derived_key, not_in
 from catalog_sync.operators.reconcile import upsert_with_tombstones
 from catalog_sync.plans.lookups import Lookups
 from catalog_sync.plans.rate_plans import ACTOR
@@ -52,7 +52,7 @@ def number_locations(lookups: Lookups) -> DataFrame:
         F.col("description").alias("_desc"),
     )
     mk = lookups.markets().groupBy(F.col("alt_market_code").alias("_mk")).agg(F.min("market_id").alias("market_id"))
-    out = groups.join(mk, F.substring(F.col("_desc"), 1, 3) == F.col("_mk"), "left")
+    out = join_derived_key(groups, mk, F.substring(F.col("_desc"), 1, 3), "_mk", "left")
     return out.select(
         "location_code", "alt_location_code", "market_id", slice_text("_desc", 5, 200).alias("description")
     )

@@ -129,6 +129,20 @@ def plan_package_overrides(staged: DataFrame, overrides: DataFrame) -> DataFrame
     return apply_overrides(staged, manual, ["rate_plan_code", "package_code"], "relationship_code")
 
 
+def match_templates(real: DataFrame, templates: DataFrame) -> DataFrame:
+    """Pair real plan rows with the template plans of their market and
+    account type whose level equals theirs; a real plan of level ``A`` takes
+    the templates of every level.
+
+    ``real``: market_id, rate_plan_type_code, activation_level_code, ...;
+    ``templates``: market_id, rate_plan_type_code, ``_t_level``, ...
+    """
+    level = F.col("activation_level_code")
+    return real.join(templates, ["market_id", "rate_plan_type_code"]).where(
+        (level == "A") | (level == F.col("_t_level"))
+    )
+
+
 def plan_eligibility(overrides: DataFrame, plans: DataFrame, availability: DataFrame, staged: DataFrame,
                      soc_eligibility: DataFrame, lookups: Lookups, as_of) -> DataFrame:
     """Rebuild the batch-owned eligibility overrides.
@@ -154,9 +168,7 @@ def plan_eligibility(overrides: DataFrame, plans: DataFrame, availability: DataF
         F.col("rate_plan_code").alias("_t_code"), "package_code"
     ).distinct()
     reach = (
-        real.join(avail, "rate_plan_id")
-        .join(tmpl, ["market_id", "rate_plan_type_code"])
-        .where((F.col("activation_level_code") == "A") | (F.col("activation_level_code") == F.col("_t_level")))
+        match_templates(real.join(avail, "rate_plan_id"), tmpl)
         .join(tstaged, "_t_code")
         .select("rate_plan_code", "package_code")
         .distinct()

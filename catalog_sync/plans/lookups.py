@@ -38,10 +38,6 @@ class Lookups:
             F.col("amount").alias("credit_limit"),
         )
 
-    def all_market_ids(self):
-        """Every market ID as one array-valued scalar subquery."""
-        return self.markets().select(F.sort_array(F.collect_set("market_id"))).scalar()
-
     def contracts(self) -> DataFrame:
         """(contract_length, contract_id): one contract per length."""
         return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from catalog_sync.functions.columns import concat_key, rtrim_null, trimmed_in
 from catalog_sync.operators.filters import is_effective, is_open
 from catalog_sync.operators.ids import assign_ids, pick_greatest
-from catalog_sync.operators.joins import lookup_default
+from catalog_sync.operators.joins import join_wildcard, lookup_default
 from catalog_sync.operators.reconcile import (
     cascade_expiry,
     close_where,
@@ -91,17 +91,10 @@ def version_markets(versions: DataFrame, sub_market: DataFrame, lookups: Lookups
         rtrim_null("sub_market").alias("_sub"),
     )
     j = keys.join(sm, ["code", "effective_date"], "left").where(is_open("_sm_end", as_of))
-    named = j.where(F.col("_sub").isNotNull()).join(
-        lookups.markets().select(F.col("alt_market_code").alias("_sub"), "market_id"), "_sub", "inner"
-    )
-    everywhere = j.where(F.col("_sub").isNull()).select(
-        "code", "effective_date", F.explode(lookups.all_market_ids()).alias("market_id")
-    )
-    return (
-        named.select("code", "effective_date", "market_id")
-        .unionByName(everywhere)
-        .distinct()
-    )
+    markets = lookups.markets().select(F.col("alt_market_code").alias("_sub"), "market_id")
+    return join_wildcard(j.select("code", "effective_date", "_sub"), markets, "_sub").select(
+        "code", "effective_date", "market_id"
+    ).distinct()
 
 
 def priced_features(rated_feature: DataFrame, pp_rc_rate: DataFrame, as_of,

@@ -21,7 +21,7 @@ from catalog_sync.functions.columns import (
 from catalog_sync.operators.aggregates import date_envelope, max_code_by, sum_by
 from catalog_sync.operators.filters import changed_rows, effective_rows, open_rows
 from catalog_sync.operators.ids import assign_ids, pick_greatest
-from catalog_sync.operators.joins import group_pairs, not_in
+from catalog_sync.operators.joins import group_pairs, join_derived_key, join_wildcard, not_in
 from catalog_sync.operators.reconcile import (
     apply_overrides,
     cascade_expiry,
@@ -266,3 +266,28 @@ def test_assign_ids_unique_beyond_the_range_sample(spark):
     assert (stats["c"], stats["d"], stats["lo"], stats["hi"]) == (n, n, 11, 10 + n)
     first = out.where(F.col("code") == "k0000000").select("id").first()[0]
     assert first == 11
+
+
+def test_join_wildcard_pairs_null_with_every_row(spark):
+    df = spark.createDataFrame([("o1", "M01"), ("o2", None), ("o3", "ZZ9")], "offer string, sub string")
+    markets = spark.createDataFrame([("M01", 1), ("M02", 2), (None, 3)], "sub string, market_id int")
+    out = join_wildcard(df, markets, "sub")
+    assert _rows(out, "offer", "market_id") == [("o1", 1), ("o2", 1), ("o2", 2), ("o2", 3)]
+
+
+def test_join_derived_key(spark):
+    groups = spark.createDataFrame([("g1", "M01 label"), ("g2", "ZZ9 x"), ("g3", None)], "g string, d string")
+    mk = spark.createDataFrame([("M01", 1)], "alt string, market_id int")
+    out = join_derived_key(groups, mk, F.substring("d", 1, 3), "alt", "left")
+    assert _rows(out, "g", "market_id") == [("g1", 1), ("g2", None), ("g3", None)]
+    assert "alt" not in out.columns
+
+
+def test_match_templates_by_level(spark):
+    from catalog_sync.plans.links import match_templates
+
+    real = spark.createDataFrame([(1, "BUS", "S", "p1"), (1, "BUS", "A", "p2"), (2, "BUS", "S", "p3")],
+                                 "market_id int, rate_plan_type_code string, activation_level_code string, p string")
+    tmpl = spark.createDataFrame([(1, "BUS", "S", "t1"), (1, "BUS", "A", "t2"), (1, "IND", "S", "t3")],
+                                 "market_id int, rate_plan_type_code string, _t_level string, t string")
+    assert _rows(match_templates(real, tmpl), "p", "t") == [("p1", "t1"), ("p2", "t1"), ("p2", "t2")]
