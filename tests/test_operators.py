@@ -291,3 +291,31 @@ def test_match_templates_by_level(spark):
     tmpl = spark.createDataFrame([(1, "BUS", "S", "t1"), (1, "BUS", "A", "t2"), (1, "IND", "S", "t3")],
                                  "market_id int, rate_plan_type_code string, _t_level string, t string")
     assert _rows(match_templates(real, tmpl), "p", "t") == [("p1", "t1"), ("p2", "t1"), ("p2", "t2")]
+
+
+def test_package_relationships_sync(spark):
+    """Made-up edge history and staging for five package pairs."""
+    from catalog_sync import schemas
+    from catalog_sync.plans.relationships import package_relationships
+
+    edge_ddl = schemas.PACKAGE_RELATIONSHIPS
+    old = dt.datetime(2026, 1, 1)
+
+    def edge(a, b, default, code):
+        return (a, b, f"P{a}", f"P{b}", default, code, old, None, "N", "NIGHTLY", old)
+
+    edges = spark.createDataFrame([
+        edge(1, 2, "X", "A"),   # edited batch edge, left staging: closes
+        edge(1, 3, "X", "X"),   # unedited batch edge, left staging: stays open
+        edge(1, 4, None, "N"),  # hand-made edge, left staging: stays open
+        edge(1, 5, "?", "?"),   # staged with another code: closes, new version opens
+    ], edge_ddl)
+    packages = spark.createDataFrame([(i, f"P{i}", "N") for i in range(1, 7)],
+                                     "package_id long, package_code string, expired string")
+    staged = spark.createDataFrame([("P1", "P5", "X"), ("P1", "P6", "R")],
+                                   "package_code string, related_package_code string, relationship_code string")
+    out = package_relationships(edges, staged, packages, AS_OF)
+    got = _rows(out, "package_id", "related_package_id", "relationship_code", "default_relationship_code",
+                "end_date")
+    assert got == [(1, 2, "A", "X", T), (1, 3, "X", "X", None), (1, 4, "N", None, None), (1, 5, "?", "?", T),
+                   (1, 5, "X", "X", None), (1, 6, "R", "R", None)]
