@@ -199,11 +199,11 @@ def plan_packages(links: DataFrame, staged: DataFrame, plans: DataFrame, as_of)
     mandatory flag are set on insert only.  Then links of plans expired
     tonight close.
     """
-    live_ids = plans.where(is_open("end_date", as_of) & (F.col("expired") == "N")).select("rate_plan_id")
+    live_ids = plans.where(is_open("end_date", as_of) & (F.col("expired") == "N")).select("rate_plan_id").distinct()
     scoped = links.join(live_ids.withColumn("_live", F.lit(True)), "rate_plan_id", "left")
-    st = staged.select(*links.columns)
-    nxt = sync_links_revive(scoped.drop("_live").withColumn("_live", F.col("rate_plan_id").isNotNull()).drop("_live"),
-                            st, ["rate_plan_id", "package_id"], "relationship_code", as_of, exclude=("E",))
+    st = staged.select(*links.columns).withColumn("_live", F.lit(True))
+    nxt = sync_links_revive(scoped, st, ["rate_plan_id", "package_id"], "relationship_code", as_of,
+                            scope=F.col("_live").isNotNull(), exclude=("E",)).drop("_live")
     dead = plans.where((F.col("expired") == "Y") & (F.col("end_date") <= ts_lit(as_of))).select("rate_plan_id")
     return cascade_expiry(nxt, dead, {"rate_plan_id": "rate_plan_id"}, as_of)
 

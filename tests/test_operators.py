@@ -319,3 +319,29 @@ def test_package_relationships_sync(spark):
                 "end_date")
     assert got == [(1, 2, "A", "X", T), (1, 3, "X", "X", None), (1, 4, "N", None, None), (1, 5, "?", "?", T),
                    (1, 5, "X", "X", None), (1, 6, "R", "R", None)]
+
+
+def test_plan_packages_sync_and_cascade(spark):
+    """Made-up plans, links and staging: plan 1 live, plan 2 expired tonight."""
+    from catalog_sync import schemas
+    from catalog_sync.plans.links import plan_packages
+
+    link_ddl = schemas.RATE_PLAN_PACKAGES
+    links = spark.createDataFrame([
+        (1, 10, BEFORE, None, "A", Decimal("1.00"), "N"),   # still staged: stays open
+        (1, 11, BEFORE, None, "A", Decimal("1.00"), "N"),   # left staging: closes
+        (2, 10, BEFORE, None, "I", Decimal("1.00"), "Y"),   # plan expired tonight: closes
+        (3, 10, BEFORE, None, "A", Decimal("1.00"), "N"),   # plan ended unflagged: left alone
+    ], link_ddl)
+    staged = spark.createDataFrame([
+        (1, 10, T, None, "A", Decimal("5.00"), "N"),
+        (1, 12, T, None, "I", Decimal("5.00"), "Y"),       # new: inserted
+        (1, 13, T, None, "E", Decimal("5.00"), "N"),       # excluded: never a link
+    ], link_ddl)
+    plans = spark.createDataFrame([(1, None, "N"), (2, T, "Y"), (3, BEFORE, "N")],
+                                  "rate_plan_id long, end_date timestamp_ntz, expired string")
+    out = plan_packages(links, staged, plans, AS_OF)
+    got = _rows(out, "rate_plan_id", "package_id", "relationship_code", "start_date", "end_date", "price")
+    assert got == [(1, 10, "A", BEFORE, None, Decimal("1.00")), (1, 11, "A", BEFORE, T, Decimal("1.00")),
+                   (1, 12, "I", T, None, Decimal("5.00")), (2, 10, "I", BEFORE, T, Decimal("1.00")),
+                   (3, 10, "A", BEFORE, None, Decimal("1.00"))]
