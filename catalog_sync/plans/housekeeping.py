@@ -11,15 +11,28 @@ from catalog_sync.session import ts_lit
 RETENTION_DAYS = 14
 
 
+LOG_DAY = "log_day"  # partition column of the process log: the calendar day of its timestamp
+
+
+def with_log_day(log: DataFrame, column: str = "server_start_date") -> DataFrame:
+    """The log with its partition column, the calendar day of ``column``."""
+    return log.withColumn(LOG_DAY, F.to_date(F.col(column)))
+
+
 def purge_log(log: DataFrame, as_of, days: int = RETENTION_DAYS, column: str = "server_start_date") -> DataFrame:
     """The log without rows dated before the calendar day ``days`` days
     before the day of ``as_of``.  Rows on that day or later, later than
     ``as_of`` or with no date stay.
 
-    The predicate compares the raw column with a constant, so a log
-    partitioned by day prunes whole partitions.
+    On a log stored by day (with :data:`LOG_DAY`) the test is on the
+    partition column, so the scan skips the purged days' files; otherwise
+    it compares the raw timestamp with the cutoff instant.  Both keep the
+    same rows.
     """
-    cutoff = F.to_timestamp_ntz(F.date_sub(F.to_date(ts_lit(as_of)), days).cast("string"))
+    cutoff_day = F.date_sub(F.to_date(ts_lit(as_of)), days)
+    if LOG_DAY in log.columns:
+        return log.where(F.col(LOG_DAY).isNull() | (F.col(LOG_DAY) >= cutoff_day))
+    cutoff = F.to_timestamp_ntz(cutoff_day.cast("string"))
     return log.where(F.col(column).isNull() | (F.col(column) >= cutoff))
 
 

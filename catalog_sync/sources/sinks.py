@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from catalog_sync.session import as_timestamp
 
 
-def full_refresh(df: DataFrame, path: str) -> None:
-    """Replace every row of the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace every row of the table at ``path`` with ``df``; with
+    ``partition_by``, one folder per value and one file per folder."""
+    if partition_by:
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -104,9 +108,9 @@ class CatalogStore:
         self._current[name] = paths
         return self.read(name)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         p = self._new_folder(name)
-        full_refresh(df, p)
+        full_refresh(df, p, partition_by)
         return self._record(name, [p])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

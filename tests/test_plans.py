@@ -41,3 +41,26 @@ def test_validity_filters_reach_the_scan(spark, small_dir):
     assert "GreaterThan(expiration_date," in pushed
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert "soc_description" not in schema
+
+
+def test_purge_prunes_day_partitions(spark):
+    """A made-up log stored by day: the purge is a partition filter."""
+    import datetime as dt
+    import tempfile
+
+    from catalog_sync.plans.housekeeping import LOG_DAY, purge_log, with_log_day
+    from catalog_sync.sources.sinks import full_refresh
+
+    rows = [(1, dt.datetime(2024, 1, 10, 23, 59, 59)), (2, dt.datetime(2024, 1, 11)), (3, None),
+            (4, dt.datetime(2024, 2, 1)), (5, dt.datetime(2023, 12, 1))]
+    log = with_log_day(spark.createDataFrame(rows, "event_id long, server_start_date timestamp_ntz"))
+    path = tempfile.mkdtemp(prefix="process-log-") + "/log"
+    full_refresh(log, path, [LOG_DAY])
+    kept = purge_log(spark.read.parquet(path), "2024-01-25 12:00:00")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(kept)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PartitionFilters: \[[^\]]*log_day", plan)
+    assert sorted(r[0] for r in kept.select("event_id").collect()) == [2, 3, 4]
