@@ -224,7 +224,10 @@ def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: Catal
         out["location_comp_link"] = store.replace("location_comp_link",
                                                   dl.dealer_locations(src["location_compid_link"]))
     if "process_log" in src:
-        out["process_log"] = store.replace("process_log", hk.purge_log(src["process_log"], as_of))
+        log = src["process_log"]
+        if hk.LOG_DAY not in log.columns:
+            log = hk.with_log_day(log)
+        out["process_log"] = store.replace("process_log", hk.purge_log(log, as_of), partition_by=[hk.LOG_DAY])
     users = store.replace("user_alt_system", dl.user_attributes(src["user_alt_system"], src["dealer_profile"], lk))
 
     findings = charge_findings(new_attrs, chg_actions, charges, as_of).unionByName(
