@@ -415,30 +415,85 @@ def nightly_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
     return nt.catalog_manifest(tables, DEFAULT_AS_OF)
 
 
-def _table_after_two_nights(name: str):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return two_nights(spark, folder)[2][name]
-    run.__name__ = f"{name}_after_two_nights"
-    run.__doc__ = f"The ``{name}`` table after two nightly runs."
-    return run
-
-
-import_rate_plans = _table_after_two_nights("rate_plan")
-plan_merge = _table_after_two_nights("plan_actions")
-plan_availability = _table_after_two_nights("rate_plan_availability")
-import_packages = _table_after_two_nights("package")
-package_merge = _table_after_two_nights("package_actions")
-import_charges = _table_after_two_nights("charge")
-charge_merge = _table_after_two_nights("charge_actions")
-conflict_invalidation = _table_after_two_nights("charge_relationships")
-import_rate_plan_packages = _table_after_two_nights("rate_plan_packages")
-plan_eligibility = _table_after_two_nights("plan_package_overrides")
-import_rate_plan_charges = _table_after_two_nights("rate_plan_charges")
-import_package_charges = _table_after_two_nights("package_charges")
-import_package_relationships = _table_after_two_nights("package_relationships")
-import_phone_numbers = _table_after_two_nights("npanxx")
-package_edge_expiry = _table_after_two_nights("package_relationships_expired")
-import_mobile_network_table = _table_after_two_nights("mobile_network")
+def import_rate_plans(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan table after two nights: extracted, expired, re-versioned or updated plans, with
+    availability-driven spending limits and monthly totals."""
+    return two_nights(spark, folder)[2]["rate_plan"]
+
+
+def plan_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Tonight's merge decision per plan and market: insert, expire_insert, version, update, keep
+    or expire."""
+    return two_nights(spark, folder)[2]["plan_actions"]
+
+
+def plan_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Availability rows after two nights: opened per account type for plans inserted tonight,
+    closed for plans replaced or expired tonight."""
+    return two_nights(spark, folder)[2]["rate_plan_availability"]
+
+
+def import_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """The package table after two nights: expired, re-versioned and new packages."""
+    return two_nights(spark, folder)[2]["package"]
+
+
+def package_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Tonight's merge decision per package code: insert, expire_insert, version, keep or expire."""
+    return two_nights(spark, folder)[2]["package_actions"]
+
+
+def import_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """The charge table after two nights."""
+    return two_nights(spark, folder)[2]["charge"]
+
+
+def charge_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Tonight's merge decision per charge code, with whether its conflict group changed."""
+    return two_nights(spark, folder)[2]["charge_actions"]
+
+
+def conflict_invalidation(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge conflict edges after two nights: edges of regrouped charges closed, new ones opened."""
+    return two_nights(spark, folder)[2]["charge_relationships"]
+
+
+def import_rate_plan_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan-to-package link history after two nights."""
+    return two_nights(spark, folder)[2]["rate_plan_packages"]
+
+
+def plan_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan-package override table after two nights: manual rows kept, batch-owned
+    eligibility rows rebuilt."""
+    return two_nights(spark, folder)[2]["plan_package_overrides"]
+
+
+def import_rate_plan_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan-to-charge link history after two nights."""
+    return two_nights(spark, folder)[2]["rate_plan_charges"]
+
+
+def import_package_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """The package-to-charge link history after two nights."""
+    return two_nights(spark, folder)[2]["package_charges"]
+
+
+def import_package_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """The package-to-package edge history after two nights."""
+    return two_nights(spark, folder)[2]["package_relationships"]
+
+
+def import_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The general-pool exchange table after two nights (counts refreshed, vanished exchanges
+    marked -1)."""
+    return two_nights(spark, folder)[2]["npanxx"]
+
+
+def package_edge_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """Package edges after tonight's expiry cascade: unexpired edges with an ended, expired
+    package at either end closed."""
+    return two_nights(spark, folder)[2]["package_relationships_expired"]
 
 
 def optional_packages(spark: SparkSession, folder: str) -> DataFrame:
