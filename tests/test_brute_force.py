@@ -108,3 +108,33 @@ def test_scd_merge_matches_row_rules(spark, shape, incoming):
         want.append((fresh, k, incoming[k], None))
         fresh += 1
     assert got == sorted(want)
+
+
+upsert_target_st = st.dictionaries(st.integers(1, 5), st.tuples(st.sampled_from([-1, 0, 3]), st.booleans()),
+                                   max_size=5)
+upsert_source_st = st.dictionaries(st.integers(1, 6), st.one_of(st.none(), st.integers(0, 4)), max_size=5)
+
+
+@SLOW
+@given(target=upsert_target_st, source=upsert_source_st)
+def test_upsert_with_tombstones_matches_row_rules(spark, target, source):
+    from catalog_sync.operators.reconcile import upsert_with_tombstones
+
+    old = dt.datetime(2026, 1, 1)
+    rows = [(k, n, "OLD", old if stamped else None) for k, (n, stamped) in target.items()]
+    t = spark.createDataFrame(rows, "k int, n long, last_mod_by string, last_mod_date timestamp_ntz")
+    s = spark.createDataFrame(sorted(source.items()), "k int, n long")
+    out = upsert_with_tombstones(t, s, ["k"], ["n"], "n", AS_OF, "NIGHT")
+    got = sorted(tuple(r) for r in out.select("k", "n", "last_mod_by", "last_mod_date").collect())
+
+    want = []
+    for k in sorted(set(target) | set(source)):
+        if k in source:
+            want.append((k, source[k], "NIGHT", T))
+        else:
+            n, stamped = target[k]
+            if n == -1:
+                want.append((k, -1, "OLD", old if stamped else None))
+            else:
+                want.append((k, -1, "NIGHT", T))
+    assert got == sorted(want)
