@@ -138,3 +138,44 @@ def test_upsert_with_tombstones_matches_row_rules(spark, target, source):
             else:
                 want.append((k, -1, "NIGHT", T))
     assert got == sorted(want)
+
+
+expire_target_st = st.lists(st.tuples(st.integers(1, 4), st.sampled_from(ENDS), st.booleans()), max_size=6)
+expire_source_st = st.lists(st.one_of(st.none(), st.integers(1, 4)), max_size=5)
+
+
+@SLOW
+@given(target=expire_target_st, source=expire_source_st)
+def test_expire_missing_matches_row_rules(spark, target, source):
+    from pyspark.sql import functions as F
+
+    from catalog_sync.operators.reconcile import expire_missing
+
+    t = spark.createDataFrame([(i, k, e, s) for i, (k, e, s) in enumerate(target)],
+                              "id int, k int, end_date timestamp_ntz, in_scope boolean")
+    src = spark.createDataFrame([(k,) for k in source], "k int")
+    out = expire_missing(t, src, ["k"], AS_OF, scope=F.col("in_scope"))
+    got = sorted((r["id"], r["end_date"] or dt.datetime.min) for r in out.collect())
+    keys = set(source)
+    want = sorted((i, (T if _is_open(e) and s and k not in keys else e) or dt.datetime.min)
+                  for i, (k, e, s) in enumerate(target))
+    assert got == want
+
+
+pick_st = st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(0, 3)), st.sampled_from("abc")),
+                   max_size=8)
+
+
+@SLOW
+@given(rows=pick_st)
+def test_pick_greatest_matches_sorting(spark, rows):
+    from catalog_sync.operators.ids import pick_greatest
+
+    df = spark.createDataFrame(rows, "k int, rate int, tag string")
+    got = sorted(tuple(r) for r in pick_greatest(df, ["k"], ["rate", "tag"]).collect())
+    want = {}
+    for k, rate, tag in rows:
+        rank = (rate is not None, rate if rate is not None else 0, tag)
+        if k not in want or rank > want[k][0]:
+            want[k] = (rank, (k, rate, tag))
+    assert got == sorted(v for _, v in want.values())
