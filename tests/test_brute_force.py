@@ -179,3 +179,39 @@ def test_pick_greatest_matches_sorting(spark, rows):
         if k not in want or rank > want[k][0]:
             want[k] = (rank, (k, rate, tag))
     assert got == sorted(v for _, v in want.values())
+
+
+edges_st = st.lists(st.tuples(st.integers(1, 4), st.integers(1, 4), st.sampled_from(ENDS)), max_size=7)
+closed_st = st.lists(st.integers(1, 4), max_size=3)
+
+
+@SLOW
+@given(edges=edges_st, closed=closed_st)
+def test_cascade_expiry_matches_row_rules(spark, edges, closed):
+    """An open edge closes when either end is a closed parent."""
+    from catalog_sync.operators.reconcile import cascade_expiry
+
+    child = spark.createDataFrame([(i, a, b, e) for i, (a, b, e) in enumerate(edges)],
+                                  "id int, a int, b int, end_date timestamp_ntz")
+    parents = spark.createDataFrame([(p,) for p in closed], "pid int")
+    out = cascade_expiry(child, parents, {"a": "pid", "b": "pid"}, AS_OF)
+    got = sorted((r["id"], r["end_date"] or dt.datetime.min) for r in out.collect())
+    dead = set(closed)
+    want = sorted((i, (T if _is_open(e) and (a in dead or b in dead) else e) or dt.datetime.min)
+                  for i, (a, b, e) in enumerate(edges))
+    assert got == want
+
+
+@SLOW
+@given(edges=edges_st, hits=st.lists(st.tuples(st.integers(1, 4), st.integers(1, 4)), max_size=3))
+def test_close_edge_pairs_matches_row_rules(spark, edges, hits):
+    """A hit closes its open edge and the open reverse edge."""
+    from catalog_sync.operators.reconcile import close_edge_pairs
+
+    df = spark.createDataFrame(edges, "a int, b int, end_date timestamp_ntz")
+    h = spark.createDataFrame(hits, "a int, b int")
+    got = sorted((r["a"], r["b"], r["end_date"] or dt.datetime.min)
+                 for r in close_edge_pairs(df, h, "a", "b", AS_OF).collect())
+    pairs = set(hits) | {(b, a) for a, b in hits}
+    want = sorted((a, b, (T if _is_open(e) and (a, b) in pairs else e) or dt.datetime.min) for a, b, e in edges)
+    assert got == want
