@@ -215,3 +215,37 @@ def test_close_edge_pairs_matches_row_rules(spark, edges, hits):
     pairs = set(hits) | {(b, a) for a, b in hits}
     want = sorted((a, b, (T if _is_open(e) and (a, b) in pairs else e) or dt.datetime.min) for a, b, e in edges)
     assert got == want
+
+
+owned_st = st.dictionaries(st.integers(1, 5), st.tuples(st.sampled_from(["E", "I"]),
+                                                         st.sampled_from(["EADB", "ADMIN", None])), max_size=5)
+rebuilt_st = st.dictionaries(st.integers(1, 6), st.sampled_from(["E", "W"]), max_size=5)
+
+
+@SLOW
+@given(target=owned_st, rebuilt=rebuilt_st)
+def test_replace_owned_matches_row_rules(spark, target, rebuilt):
+    """The owner's rows are rebuilt; other owners' rows stay and block their keys."""
+    from catalog_sync.operators.reconcile import replace_owned
+
+    t = spark.createDataFrame([(k, c, o) for k, (c, o) in target.items()], "k int, code string, owner string")
+    s = spark.createDataFrame([(k, c, "EADB") for k, c in rebuilt.items()], "k int, code string, owner string")
+    got = sorted(tuple(r) for r in replace_owned(t, s, ["k"], "owner", "EADB").collect())
+    others = {k: (c, o) for k, (c, o) in target.items() if o != "EADB"}
+    want = [(k, c, o) for k, (c, o) in others.items()]
+    want += [(k, c, "EADB") for k, c in rebuilt.items() if k not in others]
+    assert got == sorted(want)
+
+
+@SLOW
+@given(target=st.dictionaries(st.integers(1, 5), st.sampled_from(["MSISDN", "edited"]), max_size=5),
+       source=st.lists(st.integers(1, 6), max_size=6))
+def test_sync_membership_matches_row_rules(spark, target, source):
+    """Kept keys keep their edits, vanished keys go, new keys come in."""
+    from catalog_sync.operators.reconcile import sync_membership
+
+    t = spark.createDataFrame(sorted(target.items()), "k int, v string")
+    s = spark.createDataFrame([(k, "new") for k in sorted(set(source))], "k int, v string")
+    got = sorted(tuple(r) for r in sync_membership(t, s, ["k"]).collect())
+    want = [(k, v) for k, v in target.items() if k in set(source)] + [(k, "new") for k in set(source) - set(target)]
+    assert got == sorted(want)
