@@ -249,3 +249,19 @@ def test_sync_membership_matches_row_rules(spark, target, source):
     got = sorted(tuple(r) for r in sync_membership(t, s, ["k"]).collect())
     want = [(k, v) for k, v in target.items() if k in set(source)] + [(k, "new") for k in set(source) - set(target)]
     assert got == sorted(want)
+
+
+@SLOW
+@given(target=st.dictionaries(st.integers(1, 5), st.one_of(st.none(), st.integers(0, 3)), max_size=5),
+       source=st.dictionaries(st.integers(1, 6), st.one_of(st.none(), st.integers(5, 8)), max_size=5))
+def test_update_and_overrides_match_row_rules(spark, target, source):
+    """Matched rows take the source value, NULL included; others stay."""
+    from catalog_sync.operators.reconcile import apply_overrides, update_from
+
+    t = spark.createDataFrame(sorted(target.items()), "k int, v int")
+    s = spark.createDataFrame(sorted(source.items()), "k int, v int")
+    want = sorted((k, source[k] if k in source else v) for k, v in target.items())
+    got = sorted(tuple(r) for r in update_from(t, s.withColumnRenamed("v", "nv"), ["k"], {"v": "nv"}).collect())
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    got = sorted(tuple(r) for r in apply_overrides(t, s, ["k"], "v").select("k", "v").collect())
+    assert sorted(got, key=repr) == sorted(want, key=repr)
