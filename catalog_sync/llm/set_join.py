@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_sync.llm.components import components
+from catalog_sync.llm.slots import in_marked, marked_slots
 from catalog_sync.llm.storage import stored
 from catalog_sync.llm.words import hashed_words, mixed, shingle_hashes, text_blocks
 
@@ -165,15 +166,20 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     pairs = stored(pairs, "set-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
+    shared = marked_slots(wanted, F.xxhash64("id"))
+
     def run(batches):
         for batch in text_blocks(batches):
+            batch = batch.filter(pa.array(in_marked(shared.value, batch["hash"].to_numpy().view(np.uint64))))
             sets = list(_sets(batch["text"], size))
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["id", "set"])
 
     schema = T.StructType([docs.schema["id"], T.StructField("set", T.ArrayType(T.LongType()))])
-    sets = stored(docs.join(wanted, "id", "left_semi").mapInArrow(run, schema), "opened-sets")
+    # The slots let few texts through but the wanted ones, so the others need no shuffle.
+    sets = docs.where("id IS NOT NULL").select("*", F.xxhash64("id").alias("hash")).mapInArrow(run, schema)
+    sets = stored(sets.join(wanted, "id", "left_semi"), "opened-sets")
     left = sets.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("set").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
