@@ -1,19 +1,117 @@
 """Queries that apply the operators of this package to a folder of tables.
 
 Each takes ``(spark, sf_dir)`` and reads ``<sf_dir>/<table>.parquet``.
+Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from catalog_sync.llm.byte_pairs import byte_pair_codec
+from catalog_sync.llm.histogram_shards import balanced_shards, grouping_key
+from catalog_sync.llm.language import fit_languages, language_of
+from catalog_sync.llm.lattice import count_words, fit_lattice, read_lattice, text_likelihoods
+from catalog_sync.llm.repeated_passages import repeated_passages
 from catalog_sync.llm.set_join import similar_documents
+from catalog_sync.llm.string_tiling import leaked_items
+from catalog_sync.llm.url_filter import LABELLED_URLS, fit_urls, judged_urls
+from catalog_sync.llm.vector_search import nearest_vectors
+
+#: Verdicts for whole hosts and parts of them, ahead of the learnt one.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def _fold(folds: int) -> Column:
+    """A fixed random part of the documents, by id; 0 without one."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine of every fiftieth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_vectors(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, in whatever order."""
+    return leaked_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learnt from two thirds of the labelled documents."""
+    docs = _table(spark, sf_dir, "documents")
+    model = fit_languages(docs.where(_fold(3) != 1))
+    found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language_of(docs, model)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts and digests of each document's token ids and of the text they decode to."""
+    docs = _table(spark, sf_dir, "documents")
+    encode, decode = byte_pair_codec(docs, tokenizer_file())
+    ids = docs.select("doc_id", encode("text").alias("ids"))
+    both = ids.select("doc_id", "ids", decode("ids").alias("decoded"))
+    return both.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to let each page's url through, by rules or else by what its characters suggest."""
+    model = fit_urls(spark.createDataFrame(LABELLED_URLS, "host string, path string, blocked int"))
+    judged = judged_urls(_table(spark, sf_dir, "pages").select("page_id", "url"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_chance")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents in 24 shards of nearly equal bytes, equal texts side by side."""
+    docs = _table(spark, sf_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        grouping_key(F.col("text"), F.col("doc_id")).alias("key"),
+    )
+    return balanced_shards(docs, "key", "size", 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of fifty words and more that stand in the documents more than once."""
+    return repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probabilities of each document, learnt from nine tenths of them."""
+    docs = _table(spark, sf_dir, "documents")
+    counts = count_words(docs.where(_fold(10) != 0))
+    lattice = fit_lattice(read_lattice(tokenizer_file()), counts)
+    return text_likelihoods(docs, counts, lattice).select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
 def similar_document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by 80 % or more."""
     return similar_documents(_table(spark, sf_dir, "documents"))
