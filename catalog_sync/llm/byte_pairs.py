@@ -30,6 +30,7 @@ _BREAK = regex.compile(r"(?<=\P{White_Space}) (?=\p{L})")
 _SLICE = 1 << 18
 #: Pieces whose tokens a worker remembers.
 REMEMBERED = 1 << 19
+_NO_MERGE = 1 << 62
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -59,11 +60,11 @@ class Codec(dict):
             self.bytes_of[i] = token.encode()
         self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.byte_ids = [ids[c] for c, _ in sorted(byte_of.items(), key=lambda x: x[1])]
-        #: (left id, right id) -> (rank, merged id)
+        #: (left id, right id) -> rank, then merged id in the low 32 bits
         self.merges = {}
         for rank, pair in enumerate(model["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges.setdefault((ids[a], ids[b]), (rank, ids[a + b]))
+            self.merges.setdefault((ids[a], ids[b]), rank << 32 | ids[a + b])
         self.longest = max(map(len, self.bytes_of))
         self.lookahead = self._lookahead()
 
@@ -76,7 +77,8 @@ class Codec(dict):
         """
         forms: dict[int, int] = {}
         taken: dict[int, int] = {}
-        for (a, b), (_, merged) in sorted(self.merges.items(), key=lambda x: x[1][0]):
+        for (a, b), found in sorted(self.merges.items(), key=lambda x: x[1]):
+            merged = found & 0xFFFFFFFF
             needs = max(forms.get(b, 0), taken.get(b, 0))
             forms[merged] = max(forms.get(merged, 0), needs)
             taken[a] = max(taken.get(a, 0), len(self.bytes_of[b]) + needs)
@@ -85,25 +87,19 @@ class Codec(dict):
     def merged(self, data: bytes) -> list[int]:
         """The tokens of one piece, by applying the earliest merge first."""
         ids = [self.byte_ids[b] for b in data]
-        merges = self.merges
-        while len(ids) > 1:
-            best, into, at = len(merges), -1, -1
-            for i, pair in enumerate(zip(ids, ids[1:])):
-                found = merges.get(pair)
-                if found and found[0] < best:
-                    (best, into), at = found, i
-            if at < 0:
+        find = self.merges.get
+        found = [find(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
+        while found:
+            first = min(found)
+            if first == _NO_MERGE:
                 break
-            a, b = ids[at], ids[at + 1]
-            out, i = ids[:at], at
-            while i < len(ids):  # every place of this pair, from left to right
-                if ids[i] == a and i + 1 < len(ids) and ids[i + 1] == b:
-                    out.append(into)
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+            at = found.index(first)
+            ids[at : at + 2] = [first & 0xFFFFFFFF]
+            del found[at]
+            if at:
+                found[at - 1] = find((ids[at - 1], ids[at]), _NO_MERGE)
+            if at < len(found):
+                found[at] = find((ids[at], ids[at + 1]), _NO_MERGE)
         return ids
 
     def stream(self, data: bytes) -> Iterator[int]:
