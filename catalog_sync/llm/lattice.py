@@ -4,7 +4,7 @@ Every way to cut a word into pieces of the vocabulary is a path through a
 lattice; the word's probability is the sum over all paths of the product of the
 pieces' probabilities.  A forward recursion in log space gives it for many
 words at a time.  The pieces start with the weights of their ranks in the
-vocabulary and are re-estimated from the corpus (one turn of expectation
+vocabulary and are re-estimated from the corpus (a few turns of expectation
 maximisation over its word counts).
 """
 
@@ -169,9 +169,20 @@ def count_words(texts: DataFrame, text_col: str = "text") -> WordCounts:
     return WordCounts(table, sums.texts or 0, sums.tokens or 0, sums.distinct)
 
 
-def fit_lattice(lattice: Lattice, counts: WordCounts) -> Lattice:
-    """Re-estimate the pieces' probabilities from all counted words."""
-    shared = counts.table.sparkSession.sparkContext.broadcast(lattice)
+def fit_lattice(lattice: Lattice, counts: WordCounts, turns: int = 4) -> Lattice:
+    """Re-estimate the pieces' probabilities from all counted words, ``turns`` times."""
+    words = counts.table.where("word IS NOT NULL").select("word", "count")
+    for _ in range(turns):
+        found = words.mapInArrow(_expected(lattice, words), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        weights = np.full(len(lattice.logs) - 1, 0.1)  # ``found`` has at most a row for each piece
+        weights[found["piece"].to_numpy()] += found["n"].to_numpy()
+        weights[-1] += counts.texts
+        lattice = lattice._replace(logs=np.append(np.log(weights / weights.sum()), -np.inf))
+    return lattice
+
+
+def _expected(lattice: Lattice, words: DataFrame):
+    shared = words.sparkSession.sparkContext.broadcast(lattice)
 
     def run(batches):
         sums = np.zeros(len(shared.value.logs))
@@ -180,12 +191,7 @@ def fit_lattice(lattice: Lattice, counts: WordCounts) -> Lattice:
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], names=["piece", "n"])
 
-    rows = counts.table.where("word IS NOT NULL").select("word", "count").mapInArrow(run, "piece long, n double")
-    found = rows.groupBy("piece").agg(F.sum("n").alias("n")).toArrow()  # at most a row for each piece
-    weights = np.full(len(lattice.logs) - 1, 0.1)
-    weights[found["piece"].to_numpy()] += found["n"].to_numpy()
-    weights[-1] += counts.texts
-    return lattice._replace(logs=np.append(np.log(weights / weights.sum()), -np.inf))
+    return run
 
 
 def text_likelihoods(docs: DataFrame, counts: WordCounts, lattice: Lattice, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
