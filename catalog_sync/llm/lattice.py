@@ -28,7 +28,7 @@ LONGEST = 16
 #: Words that make up more than this share of all tokens go to every worker: at most 2 million.
 FREQUENT_SHARE = 1 / (1 << 21)
 
-_TABLE_BITS = 20
+_TABLE_BITS = 18
 _CELLS = 1 << 21  # characters of padded words handled at a time
 
 
@@ -172,8 +172,9 @@ def count_words(texts: DataFrame, text_col: str = "text") -> WordCounts:
 def fit_lattice(lattice: Lattice, counts: WordCounts, turns: int = 4) -> Lattice:
     """Re-estimate the pieces' probabilities from all counted words, ``turns`` times."""
     words = counts.table.where("word IS NOT NULL").select("word", "count")
+    shared = words.sparkSession.sparkContext.broadcast(lattice)  # the tables stay as they are
     for _ in range(turns):
-        found = words.mapInArrow(_expected(lattice, words), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        found = words.mapInArrow(_expected(shared, lattice.logs), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
         weights = np.full(len(lattice.logs) - 1, 0.1)  # ``found`` has at most a row for each piece
         weights[found["piece"].to_numpy()] += found["n"].to_numpy()
         weights[-1] += counts.texts
@@ -181,13 +182,12 @@ def fit_lattice(lattice: Lattice, counts: WordCounts, turns: int = 4) -> Lattice
     return lattice
 
 
-def _expected(lattice: Lattice, words: DataFrame):
-    shared = words.sparkSession.sparkContext.broadcast(lattice)
-
+def _expected(shared, logs: np.ndarray):
     def run(batches):
-        sums = np.zeros(len(shared.value.logs))
+        lattice = shared.value._replace(logs=logs)
+        sums = np.zeros(len(logs))
         for batch in batches:
-            sums += expected_pieces(shared.value, batch["word"].to_pylist(), batch["count"].to_numpy())
+            sums += expected_pieces(lattice, batch["word"].to_pylist(), batch["count"].to_numpy())
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], names=["piece", "n"])
 
