@@ -155,9 +155,9 @@ def plan_eligibility(overrides: DataFrame, plans: DataFrame, availability: DataF
     by other actors survive and win.
     """
     real = plans.where(
-        (F.col("rate_plan_id") > 0) & (F.col("start_date") < ts_lit(as_of)) & is_open("end_date", as_of)
+        (F.col("rate_plan_id") > 0) & (F.col("start_date") <= ts_lit(as_of)) & is_open("end_date", as_of)
     ).select("rate_plan_id", "rate_plan_code", "market_id", "activation_level_code")
-    avail = availability.where((F.col("start_date") < ts_lit(as_of)) & is_open("end_date", as_of)).select(
+    avail = availability.where((F.col("start_date") <= ts_lit(as_of)) & is_open("end_date", as_of)).select(
         "rate_plan_id", "rate_plan_type_code"
     ).distinct()
     tmpl = plans.where(F.col("rate_plan_id") < 0).select(

@@ -62,11 +62,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the result.
 
-    Reliable checkpoints survive the loss of executors.  Without a configured
-    checkpoint folder the plan is returned unchanged and keeps its lineage.
+    Reliable checkpoints survive the loss of executors.  A cluster must name
+    the folder in ``spark.checkpoint.dir``.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        raise RuntimeError("spark.checkpoint.dir is not set; checkpoints need a shared folder")
     return df.checkpoint(eager=True)
 
 
