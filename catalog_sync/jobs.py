@@ -16,19 +16,27 @@ from catalog_sync import DEFAULT_AS_OF, schemas
 from catalog_sync.functions.columns import rtrim_null, title_case, trim_null
 from catalog_sync.operators.filters import effective_rows
 from catalog_sync.operators.joins import join_versions
-from catalog_sync.operators.reconcile import scd_merge
+from catalog_sync.operators.reconcile import expire_missing, scd_merge
 from catalog_sync.plans import charges as ch
 from catalog_sync.plans import dealers as dl
 from catalog_sync.plans import inventory as inv
 from catalog_sync.plans import links as lnk
 from catalog_sync.plans import nightly as nt
 from catalog_sync.plans import packages as pkg
+from catalog_sync.plans import quarantine as qr
 from catalog_sync.plans import rate_plans as rp
 from catalog_sync.plans import relationships as rel
 from catalog_sync.plans.lookups import Lookups
 from catalog_sync.session import cut_lineage, ts_lit, work_dir
 from catalog_sync.sources.sinks import CatalogStore
-from catalog_sync.sources.tables import read_tables
+from catalog_sync.sources.tables import (
+    SOURCE_TABLES,
+    catalog_records,
+    files_digest,
+    read_source,
+    read_tables,
+    table_path,
+)
 
 LAST_NIGHT = "2026-01-01 00:00:00"
 
@@ -79,7 +87,8 @@ def offer_feature_rates(spark: SparkSession, folder: str) -> DataFrame:
 def offer_version_history(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Type-2 history of offers over two nights: each night's version in
     force per offer code; a changed version closes the old row and opens a
-    new one under a new ID; every past row is kept."""
+    new one under a new ID; an offer with no version in force is closed; every
+    past row is kept."""
     soc = _src(spark, folder)["soc"]
 
     def night(t) -> DataFrame:
@@ -98,7 +107,8 @@ def offer_version_history(spark: SparkSession, folder: str, last_night=LAST_NIGH
     compare = {"effective_date": "null_safe", "name": "null_safe", "status": "null_safe",
                "service_type": "null_safe", "external_id": "null_safe"}
     for t in (last_night, as_of):
-        rows = night(t).withColumn("start_date", ts_lit(t))
+        rows = cut_lineage(night(t).withColumn("start_date", ts_lit(t)))
+        history = expire_missing(history, rows, ["offer_code"], t)
         history, _ = scd_merge(history, rows, ["offer_code"], F.col("end_date").isNull(), compare, t,
                                "offer_id", ["offer_code"])
     return history
@@ -271,6 +281,24 @@ def package_edge_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
         _conflict_edges(spark, s, packages, as_of),
         rel.package_reduced_edges(packages, s["soc_relation"], as_of),
         rel.package_bogo_edges(packages, s["soc_relation"], as_of),
+    ).select(*rel.EDGE_KEYS, "relationship_code")
+
+
+def package_edge_invalidation(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Edges of the catalog's package-edge records that close tonight because a
+    package holds a charge whose conflict group differs between the feature
+    table and the next night's."""
+    s = read_tables(spark, folder, (*SOURCE_TABLES, "feature_next", "catalog_record"))
+    charges = _first_night_charges(spark, s)[2]
+    changed = _first_night_charges(spark, dict(s, feature=s["feature_next"]))[2]
+    regrouped = charges.alias("c").join(changed.alias("n"), "charge_code").where(
+        ~F.col("c.conflict_code").eqNullSafe(F.col("n.conflict_code"))
+    ).select("charge_code")
+    held = lnk.package_charge_staging(_packages(s, Lookups(s["ref_code"]), as_of), charges.select("charge_code"),
+                                      s["soc"], s["rated_feature"], as_of)
+    edges = catalog_records(s["catalog_record"], "package_edge")
+    return rel.edges_of_regrouped(edges, held, regrouped, as_of).select(
+        *rel.EDGE_KEYS, "default_relationship_code", "relationship_code", "start_date", "end_date", "expired"
     )
 
 
@@ -297,7 +325,7 @@ def number_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _exchanges(spark, folder, as_of):
     s = _src(spark, folder)
-    counts = inv.exchange_counts(s["ctn_inv"])
+    counts = cut_lineage(inv.exchange_counts(s["ctn_inv"]))
     locs = inv.number_locations(Lookups(s["ref_code"]))
     ranges = inv.open_ranges(s["npa_nxx_lr"], as_of)
     return counts, locs, ranges
@@ -338,13 +366,33 @@ def prefix_inventory_refresh(spark: SparkSession, folder: str, last_night=LAST_N
     lk = Lookups(s["ref_code"])
     locs = inv.number_locations(lk)
     ranges_1 = inv.open_ranges(s["npa_nxx_lr"], last_night)
-    counts = inv.exchange_counts(s["ctn_inv"])
+    counts = cut_lineage(inv.exchange_counts(s["ctn_inv"]))
     first = inv.refresh_exchanges(schemas.empty(spark, schemas.NPANXX),
                                   inv.prefix_inventory(counts, locs, ranges_1, last_night), last_night)
     tonight = inv.prefix_inventory(counts, locs, inv.open_ranges(s["npa_nxx_lr"], as_of), as_of)
     return inv.refresh_exchanges(first, tonight, as_of)
 
 
+def prefix_inventory_all_refresh(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The all-pool exchange table that the night before left (the catalog's
+    exchange records), upserted with tonight's exchanges and written.
+    Vanished exchanges are marked -1 and stamped once."""
+    counts, locs, ranges = _exchanges(spark, folder, as_of)
+    records = catalog_records(read_source(spark, table_path(folder, "catalog_record")), "exchange")
+    before = records.where(F.col("pool") == "ALL").select(*schemas.empty(spark, schemas.NPANXX).columns)
+    tonight = inv.prefix_inventory_all(counts, locs, ranges, as_of)
+    return _store(spark, "exchanges").replace("pag_npanxx", inv.refresh_exchanges(before, tonight, as_of))
+
+
+# ---- source checks --------------------------------------------------------
+
+def source_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows that a night can't resolve or would count twice: the rows
+    are written to a quarantine table, the result counts them per item and reason."""
+    rows = _store(spark, "quarantine").replace("quarantine", qr.quarantined_rows(_src(spark, folder)))
+    return rows.groupBy("source_table", "item", "reason").agg(F.count(F.lit(1)).alias("num_rows"))
+
+
 # ---- dealers --------------------------------------------------------------
 
 def dealer_deposit_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,8 +439,8 @@ def two_nights(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DE
     on the written state.  Returns (store, first night's tables, tonight's).
 
     The written catalog is reused by later calls in the same session with
-    the same folder and instants, so the jobs that read one table of it do
-    not rerun both nights.
+    the same unchanged extracts and instants, so the jobs that read one table
+    of it do not rerun both nights.
     """
     key = _night_key(spark, folder, last_night, as_of)
     if key not in _NIGHTS:
@@ -405,7 +453,7 @@ def two_nights(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DE
 
 
 def _night_key(spark: SparkSession, folder: str, last_night, as_of) -> tuple:
-    return (id(spark), spark.sparkContext.applicationId, folder, str(last_night), str(as_of))
+    return (id(spark), spark.sparkContext.applicationId, folder, files_digest(spark, folder), str(last_night), str(as_of))
 
 
 def nightly_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:

@@ -207,13 +207,11 @@ def sync_links(target: DataFrame, staged: DataFrame, keys: Sequence[str], code:
 
 def sync_links_revive(target: DataFrame, staged: DataFrame, keys: Sequence[str], code: str, as_of,
                       scope: Column | None = None, exclude: Sequence[str] = (),
-                      start_col: str = "start_date", end_col: str = "end_date",
-                      insert_only: Sequence[str] = ()) -> DataFrame:
+                      start_col: str = "start_date", end_col: str = "end_date") -> DataFrame:
     """Like :func:`sync_links`, but an open link that matches staging on keys +
-    code takes the staged end date, and a closed link with the same keys,
-    code and start is reopened instead of inserting a duplicate.
-
-    ``insert_only`` columns are copied from staging only for new links.
+    code takes the staged end date, and a closed link with the same keys and
+    start takes the staged code and end instead of a second row being
+    inserted.  Other columns are copied from staging only for new links.
     """
     kc = list(keys) + [code]
     st = staged.where(F.col(code).isNotNull())
@@ -231,21 +229,20 @@ def sync_links_revive(target: DataFrame, staged: DataFrame, keys: Sequence[str],
         .when(open_now & in_scope & ~matched, ts_lit(as_of))
         .otherwise(F.col(end_col)),
     ).drop("_staged_end", "_st_hit")
-    # Staged rows with no open link on keys: revive a closed twin, else insert.
+    # Staged rows with no open link on keys: revive the closed link of the same start, else insert.
     still_open = nxt.where(is_open(end_col, as_of)).select(*keys).distinct()
     cand = _one_per_key(st.join(still_open, list(keys), "left_anti").select(*target.columns), keys, code)
-    twin_keys = kc + [start_col]
-    revive = cand.select(*twin_keys, F.col(end_col).alias("_rev_end")).distinct()
-    revive = revive.groupBy(*twin_keys).agg(F.max(F.struct(F.col("_rev_end").isNull(), F.col("_rev_end"))).alias("_r"))
-    revive = revive.select(*twin_keys, F.col("_r._rev_end").alias("_rev_end")).withColumn("_rev", F.lit(True))
-    nxt2 = nxt.join(revive, twin_keys, "left").withColumn(
-        "_revived", F.col("_rev").isNotNull() & ~is_open(end_col, as_of)
+    twin_keys = [*keys, start_col]
+    twins = cand.select(
+        *twin_keys, F.col(code).alias("_rev_code"), F.col(end_col).alias("_rev_end"), F.lit(True).alias("_rev")
     )
-    nxt2 = nxt2.withColumn(end_col, F.when(F.col("_revived"), F.col("_rev_end")).otherwise(F.col(end_col)))
-    revived_keys = nxt2.where(F.col("_revived")).select(*twin_keys).distinct()
-    nxt2 = nxt2.drop("_rev_end", "_rev", "_revived")
-    inserts = cand.join(revived_keys, twin_keys, "left_anti")
-    return nxt2.select(*target.columns).unionByName(inserts.select(*target.columns))
+    revived = F.col("_rev").isNotNull()
+    nxt = nxt.join(twins, twin_keys, "left").withColumns({
+        code: F.when(revived, F.col("_rev_code")).otherwise(F.col(code)),
+        end_col: F.when(revived, F.col("_rev_end")).otherwise(F.col(end_col)),
+    })
+    inserts = cand.join(target.select(*twin_keys).distinct(), twin_keys, "left_anti")
+    return nxt.select(*target.columns).unionByName(inserts.select(*target.columns))
 
 
 def close_edge_pairs(edges: DataFrame, hits: DataFrame, src: str, dst: str, as_of,
@@ -333,7 +330,8 @@ def scd_merge(target: DataFrame, incoming: DataFrame, keys: Sequence[str], curre
               update_on: Mapping[str, str] | None = None, update_cols: Sequence[str] = (),
               carry: Mapping[str, object] | None = None, new_values: Mapping[str, object] | None = None,
               close_values: Mapping[str, object] | None = None, id_floor: Column | None = None,
-              end_col: str = "end_date") -> tuple[DataFrame, DataFrame]:
+              end_col: str = "end_date",
+              update_values: Mapping[str, object] | None = None) -> tuple[DataFrame, DataFrame]:
     """Type-2 merge of tonight's rows into a history table.
 
     * a key with no current row is inserted under a new ID;
@@ -341,7 +339,8 @@ def scd_merge(target: DataFrame, incoming: DataFrame, keys: Sequence[str], curre
       (``end_col`` = ``as_of`` plus ``close_values``) and a new version is
       inserted under a new ID, inheriting the ``carry`` columns;
     * otherwise ``update_cols`` are updated in place when an ``update_on``
-      column changed (the hybrid form), or the row is kept;
+      column changed (the hybrid form; ``update_values`` sets further
+      columns, such as the audit stamp), or the row is kept;
     * history rows (not ``current``) are kept as they are.
 
     ``carry`` maps each inherited column to its value for a brand-new key;
@@ -372,6 +371,8 @@ def scd_merge(target: DataFrame, incoming: DataFrame, keys: Sequence[str], curre
         v = tcol(c)
         if c in update_cols:
             v = F.when(a == "update", F.col(c)).otherwise(v)
+        elif update_values and c in update_values:
+            v = F.when(a == "update", _lit(update_values[c])).otherwise(v)
         if c == end_col:
             v = F.when(a == "version", ts_lit(as_of)).otherwise(v)
         elif close_values and c in close_values:

@@ -71,11 +71,17 @@ def exchange_counts(ctn_inv: DataFrame) -> DataFrame:
         F.substring("ctn", 1, 3).alias("npa"), F.substring("ctn", 4, 3).alias("nxx"),
         F.coalesce(general, F.lit(False)).alias("_gen"), F.coalesce(avail, F.lit(False)).alias("_avail"), "ngp",
     )
-    return inv.groupBy("npa", "nxx").agg(
-        F.count_if(F.col("_gen")).cast("long").alias("general_rows"),
-        F.count_if(F.col("_gen") & F.col("_avail")).cast("long").alias("general_available"),
-        F.min(F.when(F.col("_gen"), F.col("ngp"))).alias("general_ngp"),
-        F.count_if(F.col("_avail")).cast("long").alias("all_available"),
+    # Counts alone hash-aggregate; the least text would sort every row, so it is taken of the small result.
+    groups = inv.groupBy("npa", "nxx", "ngp").agg(
+        F.count_if(F.col("_gen")).alias("general_rows"),
+        F.count_if(F.col("_gen") & F.col("_avail")).alias("general_available"),
+        F.count_if(F.col("_avail")).alias("all_available"),
+    )
+    return groups.groupBy("npa", "nxx").agg(
+        F.sum("general_rows").alias("general_rows"),
+        F.sum("general_available").alias("general_available"),
+        F.min(F.when(F.col("general_rows") > 0, F.col("ngp"))).alias("general_ngp"),
+        F.sum("all_available").alias("all_available"),
         F.min("ngp").alias("all_ngp"),
     )
 

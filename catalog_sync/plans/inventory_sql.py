@@ -59,6 +59,35 @@ PREFIX_INVENTORY_SQL = f"WITH {GENERAL_EXCHANGES_CTES}\nSELECT {EXCHANGE_COLUMNS
 
 PREFIX_INVENTORY_ALL_SQL = f"WITH {NUMBER_LOCATIONS_CTE},{ALL_EXCHANGES_CTES}\nSELECT {EXCHANGE_COLUMNS} FROM every"
 
+PREFIX_INVENTORY_ALL_REFRESH_SQL = f"""WITH tonight AS ({PREFIX_INVENTORY_ALL_SQL}),
+before AS (SELECT unnest(exchange) FROM catalog_record WHERE exchange IS NOT NULL AND exchange.pool = 'ALL')
+SELECT npanxx, market_id, description, phone_number_location_code, num_available, start_date, end_date,
+       'NIGHTLY' AS last_mod_by, {TONIGHT} AS last_mod_date FROM tonight
+UNION ALL
+SELECT npanxx, market_id, description, phone_number_location_code, -1, start_date, end_date,
+       CASE WHEN num_available = -1 THEN last_mod_by ELSE 'NIGHTLY' END,
+       CASE WHEN num_available = -1 THEN last_mod_date ELSE {TONIGHT} END
+FROM before WHERE npanxx NOT IN (SELECT npanxx FROM tonight)"""
+
+SOURCE_QUARANTINE_SQL = """WITH code AS (SELECT code_set, rtrim(alt_code) AS alt, flag FROM ref_code),
+found AS (
+  SELECT 'soc' AS source_table, rtrim(s.soc) AS item, 'overlap' AS reason FROM soc s
+  WHERE EXISTS (SELECT 1 FROM soc o WHERE rtrim(o.soc) = rtrim(s.soc) AND o.effective_date < s.effective_date
+                AND (o.expiration_date IS NULL OR o.expiration_date > s.effective_date))
+  UNION ALL SELECT 'soc_sub_market', rtrim(sub_market), 'unknown_market' FROM soc_sub_market s
+  WHERE trim(sub_market) <> '' AND NOT EXISTS (SELECT 1 FROM code WHERE code_set = 'market' AND alt = rtrim(s.sub_market))
+  UNION ALL SELECT 'rated_feature', rtrim(feature_code), 'unknown_feature' FROM rated_feature r
+  WHERE NOT EXISTS (SELECT 1 FROM feature f WHERE rtrim(f.feature_code) = rtrim(r.feature_code))
+  UNION ALL SELECT 'feature', rtrim(feature_code), 'unmapped_group' FROM feature f
+  WHERE NOT EXISTS (SELECT 1 FROM code WHERE code_set = 'charge_type' AND flag = 'Y' AND alt = rtrim(f.feature_group))
+  UNION ALL SELECT 'ctn_inv', rtrim(substr(ctn, 1, 6)), 'unknown_location' FROM ctn_inv c
+  WHERE NOT EXISTS (SELECT 1 FROM code WHERE code_set = 'number_group' AND alt = rtrim(c.ngp))
+  UNION ALL SELECT 'user_alt_system', rtrim(user_name), 'unknown_dealer' FROM user_alt_system u
+  WHERE system_id = 400 AND NOT EXISTS (
+    SELECT 1 FROM dealer_profile d WHERE regexp_full_match(trim(u.identifier), '[0-9]+')
+    AND d.dealer = TRY_CAST(trim(u.identifier) AS BIGINT)))
+SELECT source_table, item, reason, count(*) AS num_rows FROM found GROUP BY ALL"""
+
 EXCHANGES_WITHOUT_RANGES_SQL = f"WITH {GENERAL_EXCHANGES_CTES}\nSELECT npa, nxx FROM gen WHERE NOT has_range"
 
 EXCHANGE_RANGE_ENVELOPE_SQL = f"""SELECT npa, nxx, min(effective_date) AS start_date, max(expiration_date) AS end_date

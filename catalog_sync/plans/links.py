@@ -190,20 +190,26 @@ def plan_eligibility(overrides: DataFrame, plans: DataFrame, availability: DataF
     return replace_owned(overrides, rebuilt, ["rate_plan_code", "package_code"], "last_mod_by", ELIGIBILITY_OWNER)
 
 
+def _live_plan_ids(plans: DataFrame, as_of) -> DataFrame:
+    """IDs of unexpired plans that have started and not ended, marked ``_live``."""
+    live = is_open("end_date", as_of) & (F.col("start_date") <= ts_lit(as_of)) & (F.col("expired") == "N")
+    return plans.where(live).select("rate_plan_id").distinct().withColumn("_live", F.lit(True))
+
+
 def plan_packages(links: DataFrame, staged: DataFrame, plans: DataFrame, as_of) -> DataFrame:
     """Fold staged plan-package links into the link history.
 
-    Under live plans, open links that left staging close, links still staged
-    take the staged end, and missing links are reopened (same start) or
-    inserted; staged ``E`` and NULL codes never become links.  Price and the
-    mandatory flag are set on insert only.  Then links of plans expired
-    tonight close.
+    Under live plans, started open links that left staging close, links still
+    staged take the staged end, and missing links are reopened (same start,
+    with the staged code) or inserted; staged ``E`` and NULL codes never
+    become links.  Price and the mandatory flag are set on insert only.  Then
+    links of plans expired tonight close.
     """
-    live_ids = plans.where(is_open("end_date", as_of) & (F.col("expired") == "N")).select("rate_plan_id").distinct()
-    scoped = links.join(live_ids.withColumn("_live", F.lit(True)), "rate_plan_id", "left")
+    scoped = links.join(_live_plan_ids(plans, as_of), "rate_plan_id", "left")
     st = staged.select(*links.columns).withColumn("_live", F.lit(True))
     nxt = sync_links_revive(scoped, st, ["rate_plan_id", "package_id"], "relationship_code", as_of,
-                            scope=F.col("_live").isNotNull(), exclude=("E",)).drop("_live")
+                            scope=F.col("_live").isNotNull() & (F.col("start_date") <= ts_lit(as_of)),
+                            exclude=("E",)).drop("_live")
     dead = plans.where((F.col("expired") == "Y") & (F.col("end_date") <= ts_lit(as_of))).select("rate_plan_id")
     return cascade_expiry(nxt, dead, {"rate_plan_id": "rate_plan_id"}, as_of)
 
@@ -314,10 +320,7 @@ def plan_charges(links: DataFrame, staged: DataFrame, plans: DataFrame, as_of) -
     """Fold staged plan-to-charge links into the link history: links under
     live plans that left staging close; staged links with no open row are
     inserted; ``X`` is never inserted."""
-    live = plans.where(is_open("end_date", as_of) & (F.col("expired") == "N")).select("rate_plan_id").withColumn(
-        "_live", F.lit(True)
-    )
-    scoped = links.join(live, "rate_plan_id", "left")
+    scoped = links.join(_live_plan_ids(plans, as_of), "rate_plan_id", "left")
     nxt = sync_links(scoped, staged.withColumn("_live", F.lit(True)).select(*scoped.columns),
                      ["rate_plan_id", "charge_id"], "relationship_code", as_of,
                      scope=F.col("_live").isNotNull(), exclude=("X",))

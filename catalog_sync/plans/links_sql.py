@@ -130,3 +130,18 @@ firsts AS (SELECT package_code, related_package_code, min(rank) AS rank FROM src
 SELECT s.package_code, s.related_package_code, max(s.relationship_code) AS relationship_code
 FROM src s JOIN firsts f USING (package_code, related_package_code, rank)
 GROUP BY ALL"""
+
+PACKAGE_EDGE_INVALIDATION_SQL = f"""WITH held AS ({PACKAGE_CHARGE_STAGING_SQL}),
+grouped AS (SELECT alt_code FROM ref_code WHERE code_set = 'charge_type' AND flag = 'Y'),
+old AS (SELECT rtrim(feature_code) AS charge_code, CASE WHEN dup_ftr_allow_ind = 'N' THEN nullif(rtrim(mps_feature_code), '') END AS conflict
+        FROM feature WHERE rtrim(feature_group) IN (FROM grouped)),
+new AS (SELECT rtrim(feature_code) AS charge_code, CASE WHEN dup_ftr_allow_ind = 'N' THEN nullif(rtrim(mps_feature_code), '') END AS conflict
+        FROM feature_next WHERE rtrim(feature_group) IN (FROM grouped)),
+regrouped AS (SELECT charge_code FROM old JOIN new USING (charge_code) WHERE old.conflict IS DISTINCT FROM new.conflict),
+edge AS (SELECT unnest(package_edge) FROM catalog_record WHERE package_edge IS NOT NULL),
+still AS (SELECT * FROM edge WHERE end_date IS NULL OR end_date > {TONIGHT}),
+hit AS (SELECT package_code AS a, related_package_code AS b FROM still WHERE default_relationship_code IS NOT NULL
+        AND package_code IN (SELECT package_code FROM held WHERE charge_code IN (FROM regrouped)))
+SELECT package_code, related_package_code, default_relationship_code, relationship_code, start_date,
+       {TONIGHT} AS end_date, 'Y' AS expired
+FROM still WHERE (package_code, related_package_code) IN (SELECT (a, b) FROM hit UNION SELECT (b, a) FROM hit)"""

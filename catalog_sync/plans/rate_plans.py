@@ -292,6 +292,7 @@ def plan_merge(plans: DataFrame, extract: DataFrame, soc: DataFrame, sub_market:
         new_values={"zone_code": "DEF", "expired": "N", "last_mod_by": actor, "last_mod_date": ts_lit(as_of),
                     "spending_limit": None, "total_recurring_charge": None},
         close_values={"expired": "Y", "last_mod_by": actor, "last_mod_date": ts_lit(as_of)},
+        update_values={"last_mod_by": actor, "last_mod_date": ts_lit(as_of)},
     )
     return next_plans, fold_expiry(actions, expired, ["rate_plan_code", "market_id"])
 

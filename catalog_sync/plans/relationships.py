@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from catalog_sync.functions.columns import rtrim_null
 from catalog_sync.operators.filters import is_effective, is_open
-from catalog_sync.operators.reconcile import close_where, lift_edges
+from catalog_sync.operators.reconcile import close_edge_pairs, close_where, lift_edges
 from catalog_sync.operators.sets import union_by_priority
 from catalog_sync.plans.lookups import Lookups
 from catalog_sync.plans.rate_plans import ACTOR
 from catalog_sync.session import ts_lit
 
 EDGE_KEYS = ["package_code", "related_package_code"]
+ALT_CODES = ["alt_package_code", "alt_related_package_code"]  # the relation's source and destination
 
 
 def live_packages(packages: DataFrame, as_of) -> DataFrame:
@@ -92,11 +93,32 @@ def package_bogo_edges(packages: DataFrame, soc_relation: DataFrame, as_of) -> D
     ).distinct()
 
 
+def edges_of_regrouped(edges: DataFrame, held: DataFrame, regrouped: DataFrame, as_of) -> DataFrame:
+    """The open edges that close because a package holds a charge whose
+    conflict group changed, as closed at ``as_of``.
+
+    A batch-made edge closes when its first package holds such a charge; the
+    open edge of the reversed pair closes with it, whoever made it.
+    ``held``: (package_code, charge_code); ``regrouped``: charge_code.
+    """
+    holders = held.join(regrouped, "charge_code", "left_semi").select("package_code").distinct()
+    still_open = edges.where(is_open("end_date", as_of))
+    hits = still_open.where(F.col("default_relationship_code").isNotNull()).join(holders, "package_code", "left_semi")
+    closed = close_edge_pairs(still_open, hits, *EDGE_KEYS, as_of, extra={"expired": "Y"})
+    return closed.where(F.col("end_date") == ts_lit(as_of))
+
+
 def package_edge_staging(rule: DataFrame, conflict: DataFrame, reduced: DataFrame, bogo: DataFrame) -> DataFrame:
     """One staged edge per ordered pair: the first source in the order
     rule, conflict, reduced, buy-one-get-one that has the pair gives its
-    code (the greatest, when that source has several)."""
-    return union_by_priority([rule, conflict, reduced, bogo], EDGE_KEYS, "relationship_code")
+    code (the greatest, when that source has several).  The ``alt_`` codes
+    are the pair's own, except where the source gives others."""
+    def coded(edges: DataFrame) -> DataFrame:
+        alt = {a: F.col(k) for a, k in zip(ALT_CODES, EDGE_KEYS, strict=True) if a not in edges.columns}
+        return edges.withColumns(alt).select(*EDGE_KEYS, F.struct("relationship_code", *ALT_CODES).alias("edge"))
+
+    staged = union_by_priority([coded(e) for e in (rule, conflict, reduced, bogo)], EDGE_KEYS, "edge")
+    return staged.select(*EDGE_KEYS, "edge.*")
 
 
 def package_relationships(edges: DataFrame, staged: DataFrame, packages: DataFrame, as_of,
@@ -106,29 +128,28 @@ def package_relationships(edges: DataFrame, staged: DataFrame, packages: DataFra
     * an open batch-made edge whose pair left staging closes only when its
       code was edited away from its default;
     * a staged pair with no open edge is inserted, its default code = code;
-    * an open edge whose code differs from staging is closed and a new
-      version opened with the staged code (skipped for hand-made edges with
-      ``protect_manual``).
-    ``staged`` holds (package_code, related_package_code, relationship_code);
-    IDs come from the current unexpired packages.
+    * an open edge whose code or ``alt_`` codes differ from staging is closed
+      and a new version opened with the staged ones (skipped for hand-made
+      edges with ``protect_manual``).
+    ``staged`` is the result of :func:`package_edge_staging`; IDs come from
+    the current unexpired packages.
     """
     ids = packages.where(F.col("expired") == "N").groupBy("package_code").agg(F.max("package_id").alias("package_id"))
     st = staged.join(ids, "package_code").join(
         ids.select(F.col("package_code").alias("related_package_code"), F.col("package_id").alias("related_package_id")),
         "related_package_code",
-    ).select("package_id", "related_package_id", *EDGE_KEYS, F.col("relationship_code").alias("_st_code"))
+    ).select("package_id", "related_package_id", *EDGE_KEYS, *ALT_CODES, F.col("relationship_code").alias("_st_code"))
     audit = {"last_mod_by": actor, "last_mod_date": ts_lit(as_of), "expired": "Y"}
     keys = ["package_id", "related_package_id"]
-    j = edges.join(st.select(*keys, "_st_code", F.col("package_code").alias("_st_pc"),
-                             F.col("related_package_code").alias("_st_rpc")), keys, "left")
+    j = edges.join(st.select(*keys, "_st_code", *[F.col(c).alias(f"_st_{c}") for c in ALT_CODES]), keys, "left")
     open_now = is_open("end_date", as_of)
     batch_made = F.col("default_relationship_code").isNotNull()
     left_staging = F.col("_st_code").isNull()
     edited = ~F.col("relationship_code").eqNullSafe(F.col("default_relationship_code"))
     differs = ~left_staging & (
         ~F.col("relationship_code").eqNullSafe(F.col("_st_code"))
-        | ~F.col("package_code").eqNullSafe(F.col("_st_pc"))
-        | ~F.col("related_package_code").eqNullSafe(F.col("_st_rpc"))
+        | ~F.col("alt_package_code").eqNullSafe(F.col("_st_alt_package_code"))
+        | ~F.col("alt_related_package_code").eqNullSafe(F.col("_st_alt_related_package_code"))
     )
     if protect_manual:
         differs = differs & batch_made
@@ -138,7 +159,7 @@ def package_relationships(edges: DataFrame, staged: DataFrame, packages: DataFra
     still_open = nxt.where(open_now).select(*keys)
     new = st.join(still_open, keys, "left_anti")
     new = new.select(
-        *keys, *EDGE_KEYS, F.col("_st_code").alias("default_relationship_code"),
+        *keys, *EDGE_KEYS, *ALT_CODES, F.col("_st_code").alias("default_relationship_code"),
         F.col("_st_code").alias("relationship_code"), ts_lit(as_of).alias("start_date"),
         F.lit(None).cast("timestamp_ntz").alias("end_date"), F.lit("N").alias("expired"),
         F.lit(actor).alias("last_mod_by"), ts_lit(as_of).alias("last_mod_date"),

@@ -62,6 +62,7 @@ CHARGE_RELATIONSHIPS = (
 
 PACKAGE_RELATIONSHIPS = (
     "package_id long, related_package_id long, package_code string, related_package_code string, "
+    "alt_package_code string, alt_related_package_code string, "
     "default_relationship_code string, relationship_code string, start_date timestamp_ntz, "
     "end_date timestamp_ntz, expired string, " + AUDIT
 )

@@ -55,17 +55,21 @@ class CatalogStore:
         self._pending: list[tuple] = []
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, before_run=None) -> CatalogStore:
+    def open(cls, spark: SparkSession, root: str, before_run=None, create: bool = False) -> CatalogStore:
         """The store at ``root`` as its manifest records it; with
-        ``before_run``, as it stood before any run at or after that instant."""
+        ``before_run``, as it stood before any run at or after that instant.
+        A root without a manifest is an error, unless ``create`` asks for a
+        new, empty store there."""
         store = cls(spark, root)
         try:
             m = spark.read.schema(MANIFEST).json(f"{store.root}/_manifest")
             if before_run is not None:
                 m = m.where(F.col("run").isNull() | (F.col("run") < _run_label(before_run)))
             latest = m.groupBy("table").agg(F.max_by("paths", "seq").alias("paths")).collect()
-        except AnalysisException:
-            return store
+        except AnalysisException as error:
+            if create and error.getCondition() == "PATH_NOT_FOUND":
+                return store
+            raise
         store._current = {r["table"]: list(r["paths"]) for r in latest}
         return store
 

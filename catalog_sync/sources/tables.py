@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SOURCE_TABLES = (
@@ -48,6 +49,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def catalog_records(records: DataFrame, kind: str) -> DataFrame:
+    """The records of one kind in a table that holds each kind in a struct column of its own."""
+    return records.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+
+
+def files_digest(spark: SparkSession, folder: str) -> int | None:
+    """A digest of the names, sizes and change times of the Parquet files
+    under ``folder``.  It changes with the tables; no file is opened for it."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.parquet").load(folder)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Lazily scan ``folder/<name>.parquet`` for each name."""
     return {n: read_source(spark, table_path(folder, n)) for n in names}

@@ -231,15 +231,16 @@ def test_lift_edges_keeps_greatest_code(spark):
 
 
 def test_scd_merge_actions(spark):
-    ddl = "id long, k string, v string, name string, start_date timestamp_ntz, end_date timestamp_ntz"
+    ddl = "id long, k string, v string, name string, start_date timestamp_ntz, end_date timestamp_ntz, by string"
     target = spark.createDataFrame(
-        [(1, "a", "1", "n", BEFORE, None), (2, "b", "1", "n", BEFORE, None), (3, "c", "1", "n", BEFORE, None),
-         (4, "d", "1", "n", dt.datetime(2025, 1, 1), BEFORE)], ddl)
+        [(1, "a", "1", "n", BEFORE, None, "old"), (2, "b", "1", "n", BEFORE, None, "old"),
+         (3, "c", "1", "n", BEFORE, None, "old"), (4, "d", "1", "n", dt.datetime(2025, 1, 1), BEFORE, "old")], ddl)
     incoming = spark.createDataFrame(
         [("a", "1", "n"), ("b", "2", "n"), ("c", "1", "renamed"), ("e", "1", "n")], "k string, v string, name string")
     nxt, acts = scd_merge(target, incoming, ["k"], F.col("end_date").isNull(), {"v": "null_safe"}, AS_OF,
                           "id", ["k"], update_on={"name": "plain"}, update_cols=["name"],
-                          new_values={"start_date": F.lit(T).cast("timestamp_ntz")})
+                          new_values={"start_date": F.lit(T).cast("timestamp_ntz")}, update_values={"by": "new"})
+    assert _rows(nxt.where("by = 'new'"), "id") == [(3,)]
     assert dict(_rows(acts)) == {"a": "keep", "b": "version", "c": "update", "e": "insert"}
     got = _rows(nxt, "id", "k", "v", "name", "end_date")
     assert got == [(1, "a", "1", "n", None), (2, "b", "1", "n", T), (3, "c", "1", "renamed", None),
@@ -296,13 +297,13 @@ def test_match_templates_by_level(spark):
 def test_package_relationships_sync(spark):
     """Made-up edge history and staging for five package pairs."""
     from catalog_sync import schemas
-    from catalog_sync.plans.relationships import package_relationships
+    from catalog_sync.plans.relationships import package_edge_staging, package_relationships
 
     edge_ddl = schemas.PACKAGE_RELATIONSHIPS
     old = dt.datetime(2026, 1, 1)
 
     def edge(a, b, default, code):
-        return (a, b, f"P{a}", f"P{b}", default, code, old, None, "N", "NIGHTLY", old)
+        return (a, b, f"P{a}", f"P{b}", f"P{a}", f"P{b}", default, code, old, None, "N", "NIGHTLY", old)
 
     edges = spark.createDataFrame([
         edge(1, 2, "X", "A"),   # edited batch edge, left staging: closes
@@ -312,13 +313,21 @@ def test_package_relationships_sync(spark):
     ], edge_ddl)
     packages = spark.createDataFrame([(i, f"P{i}", "N") for i in range(1, 7)],
                                      "package_id long, package_code string, expired string")
-    staged = spark.createDataFrame([("P1", "P5", "X"), ("P1", "P6", "R")],
-                                   "package_code string, related_package_code string, relationship_code string")
+    pair = "package_code string, related_package_code string, "
+    conflict = spark.createDataFrame([("P1", "P5", "X")], pair + "relationship_code string")
+    reduced = spark.createDataFrame([("P1", "P6", "P6", "P1", "R")],
+                                    pair + "alt_package_code string, alt_related_package_code string, relationship_code string")
+    staged = package_edge_staging(conflict.limit(0), conflict, reduced, conflict.limit(0))
     out = package_relationships(edges, staged, packages, AS_OF)
     got = _rows(out, "package_id", "related_package_id", "relationship_code", "default_relationship_code",
                 "end_date")
     assert got == [(1, 2, "A", "X", T), (1, 3, "X", "X", None), (1, 4, "N", None, None), (1, 5, "?", "?", T),
                    (1, 5, "X", "X", None), (1, 6, "R", "R", None)]
+    # A reduced edge runs from destination to source; its alt codes keep the relation's direction.
+    assert _rows(out.where("relationship_code = 'R'"), "package_code", "alt_package_code", "alt_related_package_code") == [
+        ("P1", "P6", "P1")]
+    again = package_relationships(out, staged, packages, AS_OF)
+    assert _rows(again) == _rows(out)
 
 
 def test_plan_packages_sync_and_cascade(spark):
@@ -332,16 +341,38 @@ def test_plan_packages_sync_and_cascade(spark):
         (1, 11, BEFORE, None, "A", Decimal("1.00"), "N"),   # left staging: closes
         (2, 10, BEFORE, None, "I", Decimal("1.00"), "Y"),   # plan expired tonight: closes
         (3, 10, BEFORE, None, "A", Decimal("1.00"), "N"),   # plan ended unflagged: left alone
+        (4, 10, BEFORE, None, "A", Decimal("1.00"), "N"),   # plan starts later: left alone
+        (1, 14, AFTER, None, "A", Decimal("1.00"), "N"),    # link starts later: left alone
+        (1, 15, BEFORE, None, "A", Decimal("1.00"), "N"),   # same start, other code: changed in place
     ], link_ddl)
     staged = spark.createDataFrame([
         (1, 10, T, None, "A", Decimal("5.00"), "N"),
         (1, 12, T, None, "I", Decimal("5.00"), "Y"),       # new: inserted
         (1, 13, T, None, "E", Decimal("5.00"), "N"),       # excluded: never a link
+        (1, 15, BEFORE, None, "W", Decimal("5.00"), "N"),
     ], link_ddl)
-    plans = spark.createDataFrame([(1, None, "N"), (2, T, "Y"), (3, BEFORE, "N")],
-                                  "rate_plan_id long, end_date timestamp_ntz, expired string")
+    plans = spark.createDataFrame(
+        [(1, BEFORE, None, "N"), (2, BEFORE, T, "Y"), (3, BEFORE, BEFORE, "N"), (4, AFTER, None, "N")],
+        "rate_plan_id long, start_date timestamp_ntz, end_date timestamp_ntz, expired string")
     out = plan_packages(links, staged, plans, AS_OF)
     got = _rows(out, "rate_plan_id", "package_id", "relationship_code", "start_date", "end_date", "price")
     assert got == [(1, 10, "A", BEFORE, None, Decimal("1.00")), (1, 11, "A", BEFORE, T, Decimal("1.00")),
-                   (1, 12, "I", T, None, Decimal("5.00")), (2, 10, "I", BEFORE, T, Decimal("1.00")),
-                   (3, 10, "A", BEFORE, None, Decimal("1.00"))]
+                   (1, 12, "I", T, None, Decimal("5.00")), (1, 14, "A", AFTER, None, Decimal("1.00")),
+                   (1, 15, "W", BEFORE, None, Decimal("1.00")), (2, 10, "I", BEFORE, T, Decimal("1.00")),
+                   (3, 10, "A", BEFORE, None, Decimal("1.00")), (4, 10, "A", BEFORE, None, Decimal("1.00"))]
+
+
+def test_edges_of_regrouped_charges_close_with_their_reverse(spark):
+    """Made-up edges: package P1 holds a charge that changed its conflict group."""
+    from catalog_sync.plans.relationships import edges_of_regrouped
+
+    edges = spark.createDataFrame([
+        ("P1", "P2", "?", None), ("P2", "P1", None, None), ("P3", "P1", "?", None), ("P1", "P4", None, None),
+        ("P1", "P5", "?", BEFORE),
+    ], "package_code string, related_package_code string, default_relationship_code string, end_date timestamp_ntz")
+    edges = edges.withColumn("expired", F.lit("N"))
+    held = spark.createDataFrame([("P1", "c1"), ("P3", "c2")], "package_code string, charge_code string")
+    regrouped = spark.createDataFrame([("c1",)], "charge_code string")
+    out = edges_of_regrouped(edges, held, regrouped, AS_OF)
+    assert _rows(out, "package_code", "related_package_code", "end_date", "expired") == [
+        ("P1", "P2", T, "Y"), ("P2", "P1", T, "Y")]

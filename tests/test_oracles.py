@@ -44,6 +44,10 @@ CASES = {
     "exchange_availability_counts": (jobs.exchange_availability_counts,
                                      inventory_sql.EXCHANGE_AVAILABILITY_COUNTS_SQL),
     "sync_findings": (jobs.sync_findings, inventory_sql.SYNC_FINDINGS_SQL),
+    "prefix_inventory_all_refresh": (jobs.prefix_inventory_all_refresh,
+                                     inventory_sql.PREFIX_INVENTORY_ALL_REFRESH_SQL),
+    "source_quarantine": (jobs.source_quarantine, inventory_sql.SOURCE_QUARANTINE_SQL),
+    "package_edge_invalidation": (jobs.package_edge_invalidation, links_sql.PACKAGE_EDGE_INVALIDATION_SQL),
     "market_number_availability": (jobs.market_number_availability,
                                    inventory_sql.MARKET_NUMBER_AVAILABILITY_SQL),
     "dealer_deposit_flag": (jobs.dealer_deposit_flag, inventory_sql.DEALER_DEPOSIT_FLAG_SQL),

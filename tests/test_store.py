@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from catalog_sync.sources.sinks import CatalogStore
 
 
@@ -35,6 +38,8 @@ def test_replace_append_and_reopen(spark):
     assert _vals(seeded.read("t")) == [1]
 
 
-def test_open_without_manifest_is_empty(spark):
-    store = CatalogStore.open(spark, tempfile.mkdtemp(prefix="catalog-store-"))
-    assert store.snapshot() == {}
+def test_open_without_manifest_needs_create(spark):
+    root = tempfile.mkdtemp(prefix="catalog-store-")
+    with pytest.raises(AnalysisException):
+        CatalogStore.open(spark, root)
+    assert CatalogStore.open(spark, root, create=True).snapshot() == {}
