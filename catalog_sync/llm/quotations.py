@@ -2,8 +2,8 @@
 
 Mail and forum messages repeat what they answer behind ``>`` marks, one for
 each level.  The quoted passages are hashed without their line breaks and
-joined to the messages that first wrote them.  These links order the messages,
-so the quotes themselves can go.
+linked to the messages that last wrote them before.  These links order the
+messages, so the quotes themselves can go.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_sync.llm.storage import stored
@@ -49,21 +49,61 @@ def parsed_quotes(text: str | None) -> tuple[str | None, list[tuple[int, str]]]:
     return "\n".join(own).strip(), [(level, " ".join(lines)) for level, lines in passages if lines]
 
 
+def _signs(passages: list[tuple[int, str]]) -> set[tuple[int, str]]:
+    """What a message can be known by: its passages, all those of a level, and these with the next level's.
+
+    The longer signs tell messages apart that share short passages ("Yes.").
+    """
+    levels: dict[int, list[str]] = {}
+    for level, passage in passages:
+        levels.setdefault(level, []).append(passage)
+    whole = {level: "\n".join(found) for level, found in levels.items()}
+    answering = {(level, f"{text}\n\n{whole[level + 1]}") for level, text in whole.items() if level + 1 in whole}
+    return {*passages, *whole.items(), *answering}
+
+
 def _parsed(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for own, passages in map(parsed_quotes, texts):
-        hashed = {(level, blake2b(p.lower().encode("utf-8", "replace"), digest_size=16).digest()) for level, p in passages}
+        hashed = {(level, blake2b(p.lower().encode("utf-8", "replace"), digest_size=16).digest()) for level, p in _signs(passages)}
         rows.append((own, [{"level": level, "hash": h} for level, h in sorted(hashed)]))
     return pd.DataFrame(rows, columns=["own", "passages"])
 
 
+def _last_writers(passages: DataFrame) -> DataFrame:
+    """``id, level, writers, latest`` for each quote that an earlier message wrote.
+
+    ``latest`` is the last such message's ``sent`` and ``id``, ``writers`` how
+    many there are.  All rows are sorted and cut into even parts, so a frequent
+    passage may span many; each part then takes over what the ones before it found.
+    """
+    key = ["within", "hash"]
+    order = ["sent", F.col("level") == 0, "id"]  # quotes come before what is written at the same time
+    parts = stored(passages.where("within IS NOT NULL").repartitionByRange(*key, *order).withColumn("part", F.spark_partition_id()), "passages")
+    written = F.when(F.col("level") == 0, F.struct("sent", "id"))
+    so_far = Window.partitionBy("part", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = parts.select("part", *key, "id", "level", F.last(written, True).over(so_far).alias("own"), F.count(written).over(so_far).alias("n")).where("level > 0")
+
+    # Only the last passage of a part can go on in the next.
+    spanning = parts.groupBy("part").agg(F.max(F.struct(*key)).alias("key")).select("key.*").distinct()
+    ends = parts.join(F.broadcast(spanning), key, "left_semi").groupBy("part", *key).agg(F.max(written).alias("last"), F.count(written).alias("n"))
+    before = Window.partitionBy(*key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("part", *key, F.max("last").over(before).alias("earlier"), F.sum("n").over(before).alias("more")).where("earlier IS NOT NULL")
+    return (
+        quotes.join(F.broadcast(carried), ["part", *key], "left")
+        .select("id", "level", (F.col("n") + F.coalesce("more", F.lit(0))).alias("writers"), F.coalesce("own", "earlier").alias("latest"))
+        .where("latest IS NOT NULL")
+    )
+
+
 def reply_ordered(
     messages: DataFrame, id_col: str = "message_id", order_col: str = "sent", text_col: str = "text", within_col: str | None = None
 ) -> DataFrame:
     """``messages`` with ``reply_to``, ``conversation``, ``depth`` and the text freed of quotes.
 
-    A message answers the one that first wrote a passage it quotes; the least
-    nested quotes decide, then the latest such message.  It must come earlier by
+    A message answers the last one before it that wrote a passage it quotes; the
+    least nested quotes decide, then those that the fewest messages wrote, then
+    the latest such message.  It must come earlier by
     ``order_col`` and, with ``within_col``, have the same value there (a mailing
     list, say).  ``conversation`` is the opening message's id and ``depth`` the
     number of replies since, so ``conversation, depth, order_col`` sorts every
@@ -87,9 +127,8 @@ def reply_ordered(
     )
     known = parsed.where("id IS NOT NULL AND sent IS NOT NULL")
     passages = known.select("id", "sent", "within", F.explode("parsed.passages").alias("p")).select("id", "sent", "within", "p.level", "p.hash")
-    written = passages.where("level = 0").groupBy("within", "hash").agg(F.min(F.struct("sent", "id")).alias("first"))
-    quoted = passages.where("level > 0").join(written, ["within", "hash"]).where("first.sent < sent")
-    answers = quoted.groupBy("id").agg(F.max(F.struct(-F.col("level"), "first.sent", "first.id")).getField("id").alias("reply_to"))
+    best = F.max(F.struct(-F.col("level"), -F.col("writers"), "latest.sent", "latest.id"))
+    answers = _last_writers(passages).groupBy("id").agg(best.getField("id").alias("reply_to"))
     links = stored(known.select("id").distinct().join(answers, "id", "left"), "replies")
 
     # Pointer doubling: in each turn every message looks twice as far back.
