@@ -64,13 +64,14 @@ def leaked_items(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    min_match: int = 5,
+    min_match: int = 4,
     min_coverage: float = 0.6,
 ) -> DataFrame:
     """``id_col, item_col, coverage, tiles`` for each text and each benchmark item it leaks.
 
     ``coverage`` is the share of the item's words under the tiles, each a struct
-    of ``text_word``, ``item_word`` and ``words``.  Null texts and texts or items
+    of ``text_word``, ``item_word`` and ``words``.  In a reordered item, a sentence
+    of fewer than ``min_match`` words counts only with its neighbours.  Null texts and texts or items
     of fewer than ``min_match`` words leak nothing.  Rows that repeat an id give
     a row each.
     """

@@ -62,6 +62,15 @@ def test_reordered_benchmark_items_leak(spark):
     assert leaked_items(docs.where("doc_id > 99"), items).collect() == []
 
 
+def test_short_sentences_leak_in_another_order(spark):
+    rng = random.Random(7)
+    sentences = [words(rng, 4) for _ in range(6)]
+    texts = [[w for i in order for w in sentences[i]] for order in (range(6), (3, 1, 5, 0, 4, 2))]
+    items = spark.createDataFrame([(1, " ".join(texts[0]))], "item_id int, text string")
+    docs = spark.createDataFrame([(5, " ".join(texts[1]))], "doc_id int, text string")
+    assert [(r.doc_id, r.item_id, r.coverage) for r in leaked_items(docs, items).collect()] == [(5, 1, 1.0)]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(" ".join(words(rng, 30, letters)), lang) for lang, letters in (("aa", "abcdeu"), ("bb", "uvwxyz")) for _ in range(60)]
