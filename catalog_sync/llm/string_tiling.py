@@ -85,7 +85,7 @@ def leaked_items(
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
     schema = T.StructType([items.schema["item"], T.StructField("n_words", T.LongType()), T.StructField("runs", T.ArrayType(T.LongType()))])
     items = stored(items.mapInArrow(item_runs, schema).where(F.col("n_words") >= min_match).withColumn("key", F.monotonically_increasing_id()), "benchmark-runs")
-    seeds = items.select("key", "n_words", F.explode(F.array_distinct("runs")).alias("run"))
+    seeds = items.select("key", "n_words", F.explode("runs").alias("run")).groupBy("key", "n_words", "run").agg(F.count("*").alias("places"))
     shared = marked_slots(seeds, F.col("run"))
 
     def text_runs(batches):
@@ -112,8 +112,8 @@ def leaked_items(
         texts.select("row", F.explode(F.array_distinct("hashes")).alias("run"))
         .join(seeds, "run")
         .groupBy("row", "key", "n_words")
-        .count()
-        .where(F.col("count") * min_match >= F.col("n_words") * min_coverage)  # a run covers so many words at most
+        .agg(F.sum("places").alias("places"))
+        .where(F.col("places") * min_match >= F.col("n_words") * min_coverage)  # a run covers so many words at most in each place
         .select("row", "key")
     )
 

@@ -71,6 +71,13 @@ def test_short_sentences_leak_in_another_order(spark):
     assert [(r.doc_id, r.item_id, r.coverage) for r in leaked_items(docs, items).collect()] == [(5, 1, 1.0)]
 
 
+def test_items_that_repeat_a_refrain_leak(spark):
+    refrain = " ".join(["row", "your", "boat"] * 12)
+    items = spark.createDataFrame([(1, refrain)], "item_id int, text string")
+    docs = spark.createDataFrame([(5, f"They sang: {refrain}"), (6, "row your boat row your boat")], "doc_id int, text string")
+    assert [(r.doc_id, r.item_id, r.coverage) for r in leaked_items(docs, items).collect()] == [(5, 1, 1.0)]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(" ".join(words(rng, 30, letters)), lang) for lang, letters in (("aa", "abcdeu"), ("bb", "uvwxyz")) for _ in range(60)]
