@@ -90,12 +90,13 @@ def fit_languages(
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
-    totals = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counted = rows.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    totals, different = ({r.lang: r[name] for r in counted} for name in ("n", "texts"))
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS), dtype=np.float32))
     steps = 1_000_000
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, steps * max_texts_per_language // totals[lang])))
+    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, steps * max_texts_per_language // different[lang])))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < share[F.col("lang")]).distinct()
 
     def run(batches):

@@ -91,6 +91,14 @@ def test_languages_of_held_out_texts(spark):
     assert df.select(language_of(df, none)("text")["language"]).distinct().collect() == [("und",)]
 
 
+def test_languages_of_many_copies_are_learnt(spark):
+    rng = random.Random(5)
+    texts = {lang: [" ".join(words(rng, 30, letters)) for _ in range(3)] for lang, letters in (("aa", "abcdeu"), ("bb", "uvwxyz"))}
+    rows = spark.createDataFrame([(text, lang) for lang, found in texts.items() for text in found], "text string, lang string")
+    once, copied = (fit_languages(df, max_texts_per_language=3) for df in (rows, rows.crossJoin(spark.range(3000))))
+    assert np.array_equal(once.weights, copied.weights) and np.ptp(copied.weights, axis=1).all()
+
+
 @pytest.mark.parametrize("copies", [0, 400])
 def test_shards_are_even_and_whole(spark, copies):
     rng = random.Random(1)
