@@ -23,7 +23,7 @@ from catalog_sync.llm.byte_pairs import _byte_of_character
 from catalog_sync.llm.storage import stored
 from catalog_sync.llm.words import hashed_words, mixed, text_blocks
 
-#: Pieces of more bytes than this are left out of the lattice.
+#: The few pieces of more bytes than this are looked for only where their first bytes stand.
 LONGEST = 16
 #: Words that make up more than this share of all tokens go to every worker: at most 2 million.
 FREQUENT_SHARE = 1 / (1 << 21)
@@ -38,6 +38,16 @@ class Lattice(NamedTuple):
     keys: np.ndarray  #: (tables, slots)
     ids: np.ndarray
     logs: np.ndarray  #: natural log-probability of each piece; the last two: the text's end, and no piece
+    long: dict[int, list[tuple[bytes, int]]]  #: pieces of more than ``LONGEST`` bytes and their places, by the hash of their first bytes
+
+
+class Jumps(NamedTuple):
+    """Where long pieces stand in the rows of a matrix of words."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
 
 
 def _piece_hashes(padded: np.ndarray) -> list[np.ndarray]:
@@ -60,14 +70,19 @@ def read_lattice(tokenizer_path: str) -> Lattice:
         vocabulary = json.load(file)["model"]["vocab"]
     byte_of = _byte_of_character()
     pieces = [bytes(byte_of[c] for c in token) for token in sorted(vocabulary, key=vocabulary.get)]
-    pieces = [p for p in pieces if len(p) <= LONGEST and p == p.lower() and len(p.split()) <= 1 and p[1:].find(b" ") < 0]
+    pieces = [p for p in pieces if p == p.lower() and len(p.split()) <= 1 and p[1:].find(b" ") < 0]
     hashes = np.zeros(len(pieces), dtype=np.uint64)
     for n in range(1, LONGEST + 1):
         of_length = [i for i, p in enumerate(pieces) if len(p) == n]
         if of_length:
             padded = np.frombuffer(b"".join(pieces[i] for i in of_length), dtype=np.uint8).reshape(-1, n)
             hashes[of_length] = _piece_hashes(padded)[-1][:, 0]
-    keys, ids, rest = [], [], np.arange(len(pieces))
+    long: dict[int, list[tuple[bytes, int]]] = {}
+    for i, piece in enumerate(pieces):
+        if len(piece) > LONGEST:
+            start = np.frombuffer(piece[:LONGEST], dtype=np.uint8).reshape(1, -1)
+            long.setdefault(int(_piece_hashes(start)[-1][0, 0]), []).append((piece, i))
+    keys, ids, rest = [], [], np.array([i for i, p in enumerate(pieces) if len(p) <= LONGEST])
     while len(rest):  # what finds its slot taken goes to the next table
         slots = (hashes[rest] >> np.uint64(64 - _TABLE_BITS)) if not keys else mixed(hashes[rest] + np.uint64(len(keys))) >> np.uint64(64 - _TABLE_BITS)
         slots = slots.astype(np.int64)
@@ -79,7 +94,7 @@ def read_lattice(tokenizer_path: str) -> Lattice:
         keys.append(table)
         ids.append(places)
     weights = 1 / np.arange(1, len(pieces) + 2)
-    return Lattice(np.array(keys), np.array(ids), np.append(np.log(weights / weights.sum()), -np.inf))
+    return Lattice(np.array(keys), np.array(ids), np.append(np.log(weights / weights.sum()), -np.inf), long)
 
 
 def _found(lattice: Lattice, hashes: np.ndarray) -> np.ndarray:
@@ -91,6 +106,21 @@ def _found(lattice: Lattice, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def _long_pieces(lattice: Lattice, padded: np.ndarray, hashes: list[np.ndarray]) -> Jumps:
+    """Every place of a long piece, by where it ends."""
+    found = []
+    if lattice.long and padded.shape[1] > LONGEST:
+        keys = np.sort(np.array(list(lattice.long), dtype=np.uint64))
+        starting = hashes[-1]
+        likely = keys[np.minimum(np.searchsorted(keys, starting), len(keys) - 1)] == starting
+        for row, at in zip(*np.nonzero(likely), strict=True):
+            for piece, place in lattice.long[int(starting[row, at])]:
+                if padded[row, at : at + len(piece)].tobytes() == piece:
+                    found.append((row, at, at + len(piece), place))
+    table = np.array(found, dtype=np.int64).reshape(-1, 4)
+    return Jumps(*table[np.argsort(table[:, 2], kind="stable")].T)
+
+
 def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of one length, each behind a blank, as the rows of a matrix; and their places."""
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
@@ -104,14 +134,22 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.frombuffer(b"".join(b" " + words[i].lower() for i in places), dtype=np.uint8).reshape(len(places), length + 1), places
 
 
-def _forward(logs: list[np.ndarray], size: int) -> np.ndarray:
-    """``out[:, i]``: log of the summed weight of all ways to cut the first ``i`` characters."""
+def _forward(logs: list[np.ndarray], size: int, jumps: Jumps | None = None, jump_logs: np.ndarray | None = None) -> np.ndarray:
+    """``out[:, i]``: log of the summed weight of all ways to cut the first ``i`` characters.
+
+    ``jumps`` are further pieces, by where they end, and ``jump_logs`` their weights.
+    """
+    ending = None if jumps is None or not len(jumps.ends) else np.searchsorted(jumps.ends, np.arange(size + 2))
     out = np.full((len(logs[0]), size + 1), -np.inf)
     out[:, 0] = 0
     for i in range(1, size + 1):
         into = np.stack([out[:, i - n] + logs[n - 1][:, i - n] for n in range(1, min(len(logs), i) + 1)])
         most = into.max(axis=0)
         out[:, i] = most + np.log(np.exp(into - most).sum(axis=0))
+        if ending is not None and ending[i] < ending[i + 1]:
+            here = slice(ending[i], ending[i + 1])
+            rows = jumps.rows[here]
+            np.logaddexp.at(out[:, i], rows, out[rows, jumps.starts[here]] + jump_logs[here])
     return out
 
 
@@ -119,8 +157,10 @@ def word_likelihoods(lattice: Lattice, words: list[bytes]) -> np.ndarray:
     """Natural log of each word's probability, summed over all its segmentations."""
     out = np.zeros(len(words))
     for padded, places in _by_length(words):
-        logs = [lattice.logs[_found(lattice, h)] for h in _piece_hashes(padded)]
-        out[places] = _forward(logs, padded.shape[1])[:, -1]
+        hashes = _piece_hashes(padded)
+        logs = [lattice.logs[_found(lattice, h)] for h in hashes]
+        jumps = _long_pieces(lattice, padded, hashes)
+        out[places] = _forward(logs, padded.shape[1], jumps, lattice.logs[jumps.pieces])[:, -1]
     return out
 
 
@@ -129,13 +169,20 @@ def expected_pieces(lattice: Lattice, words: list[bytes], counts: np.ndarray) ->
     out = np.zeros(len(lattice.logs))
     for padded, places in _by_length(words):
         size = padded.shape[1]
-        ids = [_found(lattice, h) for h in _piece_hashes(padded)]
+        hashes = _piece_hashes(padded)
+        ids = [_found(lattice, h) for h in hashes]
         logs = [lattice.logs[x] for x in ids]
-        ahead = _forward(logs, size)
-        behind = _forward([x[:, ::-1] for x in logs], size)[:, ::-1]
+        jumps = _long_pieces(lattice, padded, hashes)
+        jump_logs = lattice.logs[jumps.pieces]
+        back = np.argsort(-jumps.starts, kind="stable")
+        turned = Jumps(jumps.rows[back], size - jumps.ends[back], size - jumps.starts[back], jumps.pieces[back])
+        ahead = _forward(logs, size, jumps, jump_logs)
+        behind = _forward([x[:, ::-1] for x in logs], size, turned, jump_logs[back])[:, ::-1]
         for n, (piece, log) in enumerate(zip(ids, logs, strict=True), 1):
             share = np.exp(ahead[:, : size - n + 1] + log + behind[:, n:] - ahead[:, -1:])
             out += np.bincount(piece.ravel(), (share * counts[places][:, None]).ravel(), len(out))
+        share = np.exp(ahead[jumps.rows, jumps.starts] + jump_logs + behind[jumps.rows, jumps.ends] - ahead[jumps.rows, -1])
+        out += np.bincount(jumps.pieces, share * counts[places][jumps.rows], len(out))
     return out
 
 

@@ -1,5 +1,6 @@
 """Passages, leaks, languages, shards, likelihoods and urls on small invented rows."""
 
+import json
 import math
 import random
 
@@ -8,7 +9,7 @@ import pytest
 
 from catalog_sync.llm.histogram_shards import balanced_shards, grouping_key
 from catalog_sync.llm.language import fit_languages, language_of
-from catalog_sync.llm.lattice import _forward
+from catalog_sync.llm.lattice import _forward, expected_pieces, read_lattice, word_likelihoods
 from catalog_sync.llm.repeated_passages import cut_words, repeated_passages
 from catalog_sync.llm.string_tiling import leaked_items
 from catalog_sync.llm.url_filter import LABELLED_URLS, fit_urls, judged_urls
@@ -125,6 +126,26 @@ def test_forward_recursion_sums_all_segmentations():
     assert _forward(logs, size)[0, -1] == pytest.approx(math.log(ways(0)))
 
 
+def test_long_pieces_are_part_of_the_lattice(tmp_path):
+    pieces = ["Ġ", *"responsibilities-", "Ġresponsibilities", "-" * 17, "-" * 20, "Ġrespons"]
+    file = tmp_path / "tokenizer.json"
+    file.write_text(json.dumps({"model": {"vocab": {p: i for i, p in enumerate(dict.fromkeys(pieces))}}}), encoding="utf-8")
+    lattice = read_lattice(str(file))
+    known = {p.replace("Ġ", " "): math.exp(lattice.logs[i]) for i, p in enumerate(dict.fromkeys(pieces))}
+
+    def ways(text):
+        sums = [1.0]
+        for end in range(1, len(text) + 1):
+            sums.append(sum(sums[start] * known.get(text[start:end], 0) for start in range(end)))
+        return sums[-1]
+
+    words = ["responsibilities", "-" * 45, "is", "responsibilities-", "-" * 17]
+    assert word_likelihoods(lattice, [w.encode() for w in words]) == pytest.approx([math.log(ways(f" {w}")) for w in words])
+    expected = expected_pieces(lattice, [w.encode() for w in words], np.arange(1, 6))
+    lengths = np.array([len(p) for p in known])
+    assert (expected[: len(known)] * lengths).sum() == pytest.approx(sum(n * (len(w) + 1) for n, w in enumerate(words, 1)))
+
+
 def test_url_rules_come_before_the_learnt_verdict(spark):
     model = fit_urls(spark.createDataFrame(LABELLED_URLS, "host string, path string, blocked int"))
     urls = {  # invented
