@@ -15,8 +15,12 @@ from catalog_sync.llm.byte_pairs import byte_pair_codec
 from catalog_sync.llm.histogram_shards import balanced_shards, grouping_key
 from catalog_sync.llm.language import fit_languages, language_of
 from catalog_sync.llm.lattice import count_words, fit_lattice, read_lattice, text_likelihoods
+from catalog_sync.llm.phrases import best_phrases, collocations
+from catalog_sync.llm.quality_rules import MEASURES, learn_rules, measures, text_statistics
 from catalog_sync.llm.repeated_passages import repeated_passages
 from catalog_sync.llm.set_join import similar_documents
+from catalog_sync.llm.spelling import letter_runs, spelling_variants
+from catalog_sync.llm.storage import stored
 from catalog_sync.llm.string_tiling import leaked_items
 from catalog_sync.llm.url_filter import LABELLED_URLS, fit_urls, judged_urls
 from catalog_sync.llm.vector_search import nearest_vectors
@@ -115,3 +119,45 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by 80 % or more."""
     return similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    best = best_phrases(collocations(_table(spark, sf_dir, "documents")), 2000)
+    return best.select(F.col("group").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents to keep: none that are short or repeat themselves, nor any that the learnt rules reject."""
+    counts = stored(text_statistics(_table(spark, sf_dir, "documents"), "doc_id"), "quality-statistics")
+    labelled = counts.join(_table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
+    rules = learn_rules(labelled, F.col("quality") == 0, F.crc32(F.col("doc_id").cast("string")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counted = [c for c in counts.columns if c not in MEASURES]
+    judged = counts.select(*counted, failed.alias("base_failed"), *measures()).withColumn("rule", rules.rejected_by())
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"),
+        "rule",
+    )
+
+
+def document_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the spelling variants of the documents' words.
+
+    One in 199 occurrences, chosen by a hash of document and word, loses a
+    character first, so that every table has misspellings to find.
+    """
+    runs = _table(spark, sf_dir, "documents").select("doc_id", F.explode(letter_runs(F.col("text"))).alias("run"))
+    chance = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("run")))
+    at = (F.col("chance") % F.length("run")).cast("int")
+    shorter = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
+    words = runs.withColumn("chance", chance).select(F.when(F.col("chance") % 199 == 0, shorter).otherwise(F.col("run")).alias("word"))
+    counts = words.where(F.length("word") >= 6).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return spelling_variants(counts.where("n >= 5"))
