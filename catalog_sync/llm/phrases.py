@@ -9,7 +9,7 @@ with their parts, so nothing grows with the square of anything.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -129,14 +129,19 @@ def _frequent_phrases(chunks: DataFrame, known_words: DataFrame, total: int, max
     )
     sized = chunks.select("chunk", F.xxhash64("chunk").alias("source"), F.size("words").alias("distinct"), "length", "codes")
     filters = sized.join(ids, "chunk").mapInArrow(counted, _FILTER)
-    while step < depth:
-        done, step = step, min(step + _STEP, depth)
+    def narrowed(known: int, taken: int) -> Callable[[pa.Table], pa.Table]:
+        """Merge filters and split the result by ``taken`` more bits, ``known`` in all."""
 
-        def narrowed(rows: pa.Table, known=step, taken=step - done) -> pa.Table:
+        def narrow(rows: pa.Table) -> pa.Table:
             part = rows["part"][0].as_py() >> taken
             return pa.Table.from_batches([_as_rows(layout.split(entries_of(rows), known), part, known)])
 
-        filters = filters.groupBy("range", "part").applyInArrow(narrowed, _FILTER)
+        return narrow
+
+    while step < depth:
+        taken = min(_STEP, depth - step)
+        step += taken
+        filters = filters.groupBy("range", "part").applyInArrow(narrowed(step, taken), _FILTER)
 
     def frequent(rows: pa.Table) -> pa.Table:
         found = entries_of(rows)
