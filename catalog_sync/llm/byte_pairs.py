@@ -16,7 +16,9 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ PIECES = regex.compile(
 #: A blank before a letter and behind anything but white space always starts a piece.
 _BREAK = regex.compile(r"(?<=\P{White_Space}) (?=\p{L})")
 _SLICE = 1 << 18
+_ROWS = 64
 #: Pieces whose tokens a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 _NO_MERGE = 1 << 62
 
 
@@ -161,15 +164,39 @@ def codec_of(tokenizer_json: str) -> Codec:
     return Codec(tokenizer_json)
 
 
+def _shared(df: DataFrame, tokenizer_path: str) -> Broadcast:
+    """The tokenizer file (a few megabytes), read by the driver and sent to the workers."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        return df.sparkSession.sparkContext.broadcast(file.read())
+
+
+def byte_pair_round_trip(df: DataFrame, tokenizer_path: str) -> Callable[[Column], Column]:
+    """A column function that encodes texts and decodes the result in one pass.
+
+    It gives ``token_ids`` (packed) and ``decoded`` (text).  A null text is
+    encoded as an empty one.  Texts are worked on one by one and handed on in
+    small slices.
+    """
+    shared = _shared(df, tokenizer_path)
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: string>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_of(shared.value)
+        for batch in texts:
+            for at in range(0, len(batch), _ROWS):
+                ids = [codec.encode(text.as_py() or "") for text in batch.slice(at, _ROWS)]
+                decoded = [codec.decode(x) for x in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+
+    return both.asNondeterministic()
+
+
 def byte_pair_codec(df: DataFrame, tokenizer_path: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions that encode texts to packed ids, and packed ids to texts.
 
-    The driver reads the tokenizer file (a few megabytes) and sends it to the
-    workers.  A null text is encoded as an empty one, and null ids give an
-    empty text.
+    A null text is encoded as an empty one, and null ids give an empty text.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        shared = df.sparkSession.sparkContext.broadcast(file.read())
+    shared = _shared(df, tokenizer_path)
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_sync.llm.byte_pairs import byte_pair_codec
+from catalog_sync.llm.byte_pairs import byte_pair_round_trip
 from catalog_sync.llm.histogram_shards import balanced_shards, grouping_key
 from catalog_sync.llm.language import fit_languages, language_of
 from catalog_sync.llm.lattice import count_words, fit_lattice, read_lattice, text_likelihoods
@@ -70,14 +70,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of each document's token ids and of the text they decode to."""
     docs = _table(spark, sf_dir, "documents")
-    encode, decode = byte_pair_codec(docs, tokenizer_file())
-    ids = docs.select("doc_id", encode("text").alias("ids"))
-    both = ids.select("doc_id", "ids", decode("ids").alias("decoded"))
+    both = docs.select("doc_id", byte_pair_round_trip(docs, tokenizer_file())("text").alias("both"))
     return both.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("both.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.token_ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

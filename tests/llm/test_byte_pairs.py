@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from catalog_sync.llm.byte_pairs import Codec, byte_pair_codec
+from catalog_sync.llm.byte_pairs import Codec, byte_pair_codec, byte_pair_round_trip
 
 # Invented texts: long runs without a break, odd white space, marks and a special token.
 TEXTS = [
@@ -49,3 +49,13 @@ def test_columns(spark, path):
     rows = df.select("text", encode("text").alias("ids")).select("text", "ids", decode("ids").alias("back")).collect()
     assert all(r.back == (r.text or "") for r in rows)
     assert df.where("n < 0").select(encode("text")).collect() == []
+
+
+def test_round_trip_in_one_pass(spark, path):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([None, *TEXTS] * 20)], "n int, text string").repartition(2)
+    encode, _ = byte_pair_codec(df, path)
+    both = byte_pair_round_trip(df, path)
+    rows = df.select("text", both("text").alias("both"), encode("text").alias("ids")).collect()
+    assert len(rows) == 220
+    assert all(r.both.decoded == (r.text or "") and r.both.token_ids == r.ids for r in rows)
+    assert df.where("n < 0").select(both("text")).collect() == []
