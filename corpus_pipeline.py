@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_sync.llm.byte_pairs import byte_pair_codec
+from catalog_sync.llm.byte_pairs import byte_pair_round_trip
 from catalog_sync.llm.language import UNKNOWN, fit_languages, language_of
 from catalog_sync.llm.queries import tokenizer_file
 from catalog_sync.llm.repeated_passages import SPANS, cut_words, repeated_passages
@@ -67,15 +67,15 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text (packed, little-endian, 32 bits), and whether they decode to the same text."""
-    encode, decode = byte_pair_codec(docs, tokenizer_file())
-    tokens = docs.select("doc_id", "lang", "source", "text", encode("text").alias("token_ids"))
+    both = byte_pair_round_trip(docs, tokenizer_file())
+    tokens = docs.select("doc_id", "lang", "source", "text", both("text").alias("both"))
     return tokens.select(
         "doc_id",
         "lang",
         "source",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        (decode("token_ids") == F.coalesce("text", F.lit(""))).alias("decodes"),
+        (F.octet_length("both.token_ids") / 4).cast("long").alias("n_tokens"),
+        "both.token_ids",
+        (F.col("both.decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
     )
 
 
