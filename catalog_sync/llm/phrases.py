@@ -29,7 +29,7 @@ _CHUNK_BYTES = 1 << 23
 #: Entries that one task merges at a time, about.
 _MERGED_BITS = 20
 #: Quotient bits by which one exchange splits the filters.
-_STEP = 8
+_STEP = 12
 #: Of all words, the share from which a part counts as common; there are at most 1,000 for each number of words.
 _COMMON = 1000
 
