@@ -23,6 +23,7 @@ from catalog_sync.plans import inventory as inv
 from catalog_sync.plans import links as lnk
 from catalog_sync.plans import nightly as nt
 from catalog_sync.plans import packages as pkg
+from catalog_sync.plans import plan_history as ph
 from catalog_sync.plans import quarantine as qr
 from catalog_sync.plans import rate_plans as rp
 from catalog_sync.plans import relationships as rel
@@ -131,6 +132,12 @@ def plan_expire(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=D
     return rp.plan_expire(catalog, s["soc"], s["soc_sub_market"], lk, as_of)
 
 
+def plan_history_backfill(spark: SparkSession, folder: str, nights=ph.MONTHLY_NIGHTS) -> DataFrame:
+    """The plan history that monthly runs of the plan import would have built from today's dated sources."""
+    s = _src(spark, folder)
+    return ph.plan_history(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], Lookups(s["ref_code"]), nights)
+
+
 def plan_merge_actions(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
     s = _src(spark, folder)
     lk = Lookups(s["ref_code"])
@@ -199,6 +206,22 @@ def charge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return ch.charge_conflict_pairs(_first_night_charges(spark, _src(spark, folder))[2])
 
 
+def charge_merge_changed_source(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What a changed feature table does to charges: tonight's action for each charge code
+    (kind ``charge``), and all conflict edges with the nights on which they opened and closed
+    (kind ``edge``)."""
+    features = [read_source(spark, table_path(folder, name)) for name in ("feature", "feature_next")]
+    lookups = Lookups(read_source(spark, table_path(folder, "ref_code")))
+    charges, actions = ch.charge_nights(list(zip((last_night, as_of), features, strict=True)), lookups)
+    latest = charges.groupBy("charge_code").agg(F.max(F.struct("charge_id", "start_date", "end_date")).alias("v"))
+    rows = latest.join(actions, "charge_code").select(
+        F.lit("charge").alias("kind"), "v.charge_id", F.col("v.charge_id").alias("related_charge_id"), "charge_code",
+        F.col("charge_code").alias("related_charge_code"), F.col("action").alias("code"), "v.start_date", "v.end_date",
+    )
+    edges = ch.conflict_edge_history(charges).withColumn("kind", F.lit("edge")).withColumnRenamed("relationship_code", "code")
+    return rows.unionByName(edges.select(rows.columns))
+
+
 # ---- links and edges ------------------------------------------------------
 
 def optional_package_staging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

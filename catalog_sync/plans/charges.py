@@ -3,16 +3,19 @@ that need a feature attribute, and conflict edges between charges."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_sync import schemas
 from catalog_sync.functions.columns import classify, concat_key, rtrim_null, slice_text, title_case, trim_null
 from catalog_sync.operators.filters import is_open
 from catalog_sync.operators.joins import group_pairs, lookup_default
 from catalog_sync.operators.reconcile import close_edge_pairs, close_where, expire_missing, insert_missing, scd_merge
 from catalog_sync.plans.lookups import Lookups
 from catalog_sync.plans.rate_plans import ACTOR
-from catalog_sync.session import ts_lit
+from catalog_sync.session import cut_lineage, ts_lit
 
 NEEDS_ATTRIBUTE = "<NOT DETERMINED>"  # placeholder attribute for charges awaiting manual input
 PHONE_ATTRIBUTE = "MSISDN"  # attribute of charges tied to a phone number
@@ -202,6 +205,48 @@ def charge_conflicts(edges: DataFrame, charges_next: DataFrame, changed: DataFra
                        {"last_mod_by": actor, "last_mod_date": ts_lit(as_of)}).select(*edges.columns)
 
 
+def conflict_edge_history(charges: DataFrame) -> DataFrame:
+    """All conflict edges that a charge history implies, closed ones included.
+
+    ``charges`` has one row per charge version (``charge_id, charge_code,
+    conflict_code, start_date, end_date``).  Each is a stay in a conflict group.
+    Two stays in one group that overlap share an edge from the later start to
+    the earlier end, if a charge came into the group at that start: a version
+    that follows another in the same group opens no edges of its own.
+    """
+    before = Window.partitionBy("charge_code").orderBy("start_date")
+    follows = (F.lag("end_date").over(before) == F.col("start_date")) & F.lag("conflict_code").over(before).eqNullSafe(F.col("conflict_code"))
+    stays = charges.withColumn("joins", ~F.coalesce(follows, F.lit(False))).where(F.col("conflict_code").isNotNull())
+    a = stays.select("conflict_code", *[F.col(c) for c in ("charge_id", "charge_code", "start_date", "end_date", "joins")])
+    b = stays.select("conflict_code", *[F.col(c).alias(f"related_{c}") for c in ("charge_id", "charge_code", "start_date", "end_date", "joins")])
+    start, end = F.greatest("start_date", "related_start_date"), F.least("end_date", "related_end_date")
+    joined = (F.col("joins") & (F.col("start_date") == start)) | (F.col("related_joins") & (F.col("related_start_date") == start))
+    return a.join(b, "conflict_code").where((end.isNull() | (start < end)) & joined).select(
+        "charge_id", "related_charge_id", "charge_code", "related_charge_code", "conflict_code",
+        F.when(F.col("charge_id") == F.col("related_charge_id"), "X").otherwise("?").alias("relationship_code"),
+        start.alias("start_date"), end.alias("end_date"),
+    )
+
+
+def charge_nights(features: Sequence[tuple[object, DataFrame]], lookups: Lookups) -> tuple[DataFrame, DataFrame]:
+    """The charge history after the import of each night's feature table, from an empty one.
+
+    ``features`` lists (run instant, feature table).  Returns the charge table and the last
+    night's action per charge code: insert, version, expire or keep.  A code that was
+    closed on an earlier night has none.
+    """
+    spark = features[0][1].sparkSession
+    charges = schemas.empty(spark, schemas.CHARGE)
+    for as_of, feature in features:
+        attributes, _ = charge_attributes(schemas.empty(spark, schemas.CHARGE_ATTRIBUTES), feature)
+        extract = cut_lineage(charge_extract(feature, attributes, lookups))
+        charges, merged = charge_merge(charges, extract, feature, as_of)
+        charges = cut_lineage(charges)
+    closed = charges.where(F.col("end_date") == ts_lit(as_of)).select("charge_code").distinct().withColumn("_closed", F.lit(True))
+    actions = merged.select("charge_code", "action").join(closed, "charge_code", "full")
+    return charges, actions.select("charge_code", F.coalesce("action", F.lit("expire")).alias("action"))
+
+
 def conflict_invalidation(charge_edges: DataFrame, package_edges: DataFrame, package_charges: DataFrame,
                           charges_before: DataFrame, changed: DataFrame, as_of,
                           actor: str = ACTOR) -> tuple[DataFrame, DataFrame]:

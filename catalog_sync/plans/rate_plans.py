@@ -31,7 +31,8 @@ ACTOR = "NIGHTLY"
 
 
 def saleable_offers(soc: DataFrame, kind: str, as_of, package_types: DataFrame | None = None) -> DataFrame:
-    """Offer versions on sale at ``as_of``, with text trimmed.
+    """Offer versions on sale at ``as_of`` (whatever their dates if it is
+    None), with text trimmed.
 
     Every kind needs status ``A``, for-sale ``Y``, an effective version and a
     sale that has not ended.  ``plan``: service type P or M and appearance
@@ -40,12 +41,9 @@ def saleable_offers(soc: DataFrame, kind: str, as_of, package_types: DataFrame |
     ``regular``: service type R.
     """
     st = rtrim_null("service_type")
-    cond = (
-        trimmed_in("soc_status", "A")
-        & trimmed_in("for_sale_ind", "Y")
-        & is_effective("effective_date", "expiration_date", as_of)
-        & is_open("sale_exp_date", as_of)
-    )
+    cond = trimmed_in("soc_status", "A") & trimmed_in("for_sale_ind", "Y")
+    if as_of is not None:
+        cond = cond & is_effective("effective_date", "expiration_date", as_of) & is_open("sale_exp_date", as_of)
     if kind == "plan":
         app = rtrim_null("soc_appearance")
         cond = cond & trimmed_in("service_type", "P", "M") & (app.isNull() | app.isin("A", "C"))

@@ -4,6 +4,8 @@ Spark jobs with these statements."""
 
 from __future__ import annotations
 
+from catalog_sync.plans.plan_history import MONTHLY_NIGHTS
+
 TONIGHT = "TIMESTAMP '2026-06-01 00:00:00'"
 LAST_NIGHT = "TIMESTAMP '2026-01-01 00:00:00'"
 
@@ -140,3 +142,50 @@ n AS (
 SELECT rate_plan_code, market_id,
        (SELECT count(*) FROM c) + row_number() OVER (ORDER BY rate_plan_code, market_id) AS rate_plan_id
 FROM n"""
+
+
+def plan_history_sql(nights: list[str]) -> str:
+    """The plan table after the plan import of each of ``nights``, one night after the other."""
+    changed = """coalesce(l.rate_plan_type_code <> e.rate_plan_type_code, false)
+        OR coalesce(l.contract_id <> e.contract_id, false)
+        OR coalesce(l.price <> e.price, false)
+        OR l.service_type_code IS DISTINCT FROM e.service_type_code
+        OR l.activation_level_code IS DISTINCT FROM e.activation_level_code
+        OR coalesce(l.external_id, 0) <> coalesce(e.external_id, 0)"""
+    columns = """rate_plan_code, market_id, name, rate_plan_type_code, service_type_code, activation_level_code, contract_id,
+      price, start_date, end_date, expired, external_id, inserted_at"""
+    parts = []
+    for k, night in enumerate(nights):
+        at = f"TIMESTAMP '{night}'"
+        parts.append(plan_extract_ctes(at, f"e{k}"))
+        same = "l.rate_plan_code = e.rate_plan_code AND l.market_id = e.market_id"
+        before = f"h{k - 1}" if k else f"(SELECT *, 'N' AS expired, {at} AS inserted_at FROM e0 WHERE false)"
+        live = f"(l.expired = 'N' AND (l.end_date IS NULL OR l.end_date > {at}))"
+        parts.append(f"""
+f{k} AS MATERIALIZED (
+  SELECT l.*, {live} AS live,
+    EXISTS (SELECT 1 FROM e{k}_v v JOIN e{k}_v_m m ON m.code = v.code AND m.effective_date = v.effective_date
+            WHERE v.code = l.rate_plan_code AND m.market_id = l.market_id
+              AND v.external_id IS NOT DISTINCT FROM l.external_id) AS found
+  FROM {before} l),
+h{k} AS MATERIALIZED (
+  SELECT l.rate_plan_code, l.market_id, CASE WHEN u THEN e.name ELSE l.name END AS name,
+    l.rate_plan_type_code, l.service_type_code, l.activation_level_code, l.contract_id, l.price,
+    CASE WHEN u THEN e.start_date ELSE l.start_date END AS start_date,
+    CASE WHEN closes THEN {at} WHEN u THEN e.end_date ELSE l.end_date END AS end_date,
+    CASE WHEN closes THEN 'Y' ELSE l.expired END AS expired, l.external_id, l.inserted_at
+  FROM f{k} l LEFT JOIN e{k} e ON {same} AND l.live,
+    LATERAL (SELECT l.live AND (NOT l.found OR e.rate_plan_code IS NOT NULL AND ({changed})) AS closes) c,
+    LATERAL (SELECT l.live AND NOT closes AND e.rate_plan_code IS NOT NULL AND (coalesce(l.name <> e.name, false)
+             OR coalesce(l.start_date <> e.start_date, false) OR l.end_date IS DISTINCT FROM e.end_date) AS u) d
+  UNION ALL
+  SELECT e.rate_plan_code, e.market_id, e.name, e.rate_plan_type_code, e.service_type_code, e.activation_level_code,
+    e.contract_id, e.price, e.start_date, e.end_date, 'N', e.external_id, {at}
+  FROM e{k} e
+  WHERE NOT EXISTS (SELECT 1 FROM f{k} l WHERE {same} AND l.live AND l.found AND NOT ({changed})))""")
+    last = f"h{len(nights) - 1}"
+    return f"""WITH {','.join(parts)}
+SELECT row_number() OVER (ORDER BY inserted_at, rate_plan_code, market_id) AS rate_plan_id, {columns} FROM {last}"""
+
+
+PLAN_HISTORY_BACKFILL_SQL = plan_history_sql(MONTHLY_NIGHTS)

@@ -18,12 +18,14 @@ CASES = {
     "plan_expire": (jobs.plan_expire, rate_plans_sql.PLAN_EXPIRE_SQL),
     "plan_merge_actions": (jobs.plan_merge_actions, rate_plans_sql.PLAN_MERGE_ACTIONS_SQL),
     "plan_id_assignment": (jobs.plan_id_assignment, rate_plans_sql.PLAN_ID_ASSIGNMENT_SQL),
+    "plan_history_backfill": (jobs.plan_history_backfill, rate_plans_sql.PLAN_HISTORY_BACKFILL_SQL),
     "package_extract": (jobs.package_extract, packages_sql.PACKAGE_EXTRACT_SQL),
     "package_merge_actions": (jobs.package_merge_actions, packages_sql.PACKAGE_MERGE_ACTIONS_SQL),
     "package_id_assignment": (jobs.package_id_assignment, packages_sql.PACKAGE_ID_ASSIGNMENT_SQL),
     "charge_attributes": (jobs.charge_attributes, charges_sql.CHARGE_ATTRIBUTES_SQL),
     "charge_extract": (jobs.charge_extract, charges_sql.CHARGE_EXTRACT_SQL),
     "charge_conflicts": (jobs.charge_conflicts, charges_sql.CHARGE_CONFLICTS_SQL),
+    "charge_merge_changed_source": (jobs.charge_merge_changed_source, charges_sql.CHARGE_HISTORY_CHANGED_SOURCE_SQL),
     "feature_title_case": (jobs.feature_title_case, charges_sql.FEATURE_TITLE_CASE_SQL),
     "optional_package_staging": (jobs.optional_package_staging, links_sql.OPTIONAL_PACKAGE_STAGING_SQL),
     "plan_total_price_first_night": (jobs.plan_total_price_first_night, links_sql.PLAN_TOTAL_PRICE_FIRST_NIGHT_SQL),
