@@ -9,6 +9,8 @@ shared checkpoint folder, one new folder per run.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from catalog_sync import DEFAULT_AS_OF, schemas
 from catalog_sync.functions.columns import rtrim_null, title_case, trim_null
 from catalog_sync.operators.filters import effective_rows
 from catalog_sync.operators.joins import join_versions
-from catalog_sync.operators.reconcile import expire_missing, scd_merge
+from catalog_sync.operators.reconcile import expire_missing, scd_merge, update_from
 from catalog_sync.plans import charges as ch
 from catalog_sync.plans import dealers as dl
 from catalog_sync.plans import inventory as inv
@@ -135,7 +137,34 @@ def plan_expire(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=D
 def plan_history_backfill(spark: SparkSession, folder: str, nights=ph.MONTHLY_NIGHTS) -> DataFrame:
     """The plan history that monthly runs of the plan import would have built from today's dated sources."""
     s = _src(spark, folder)
-    return ph.plan_history(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"], Lookups(s["ref_code"]), nights)
+    return ph.plan_history([(nights, s)], Lookups(s["ref_code"]))
+
+
+def _changed_nights(spark: SparkSession, folder: str) -> list[tuple[str, dict[str, DataFrame]]]:
+    """Two nights and their sources: offers, rates and features have changed by the second one."""
+    s = _src(spark, folder)
+    s |= {kind: _kept_records(spark, folder, kind) for kind in ("soc_acc_type", "promotion_terms")}
+    changed = {name: read_source(spark, table_path(folder, f"{name}_next")) for name in ("soc", "pp_rc_rate", "feature")}
+    return [(LAST_NIGHT, s), (DEFAULT_AS_OF, s | changed)]
+
+
+def _two_night_plans(spark: SparkSession, folder: str) -> DataFrame:
+    nights = _changed_nights(spark, folder)
+    return cut_lineage(ph.plan_history([([at], s) for at, s in nights], Lookups(nights[0][1]["ref_code"])))
+
+
+def _kept_records(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    return catalog_records(read_source(spark, table_path(folder, "catalog_record")), kind)
+
+
+def plan_charge_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan-to-charge links after two nights, with the codes that people keep by hand: excluded
+    charges are left out and vanished or recoded links closed."""
+    s = _src(spark, folder)
+    charges = _first_night_charges(spark, s)[2]
+    by_hand = _kept_records(spark, folder, "plan_charge_override")
+    plans = _two_night_plans(spark, folder)
+    return ph.plan_charge_links(plans, charges, s["rated_feature"], by_hand, [LAST_NIGHT, DEFAULT_AS_OF])
 
 
 def plan_merge_actions(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -457,125 +486,141 @@ def sync_findings(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Data
 _NIGHTS: dict[tuple, tuple] = {}
 
 
-def two_nights(spark: SparkSession, folder: str, last_night=LAST_NIGHT, as_of=DEFAULT_AS_OF):
-    """Run a first night on an empty catalog at ``last_night``, then tonight
-    on the written state.  Returns (store, first night's tables, tonight's).
+def two_nights(spark: SparkSession, folder: str, more: Mapping[str, DataFrame] | None = None):
+    """Run a first night on an empty catalog and a second one, with changed sources, on the
+    written state.  ``more`` adds sources.  Returns (store, first night's tables, second night's)."""
+    store = _store(spark, "nightly")
+    first, second = [nt.nightly_sync(spark, s | dict(more or {}), store, at) for at, s in _changed_nights(spark, folder)]
+    return store, first, second
 
-    The written catalog is reused by later calls in the same session with
-    the same unchanged extracts and instants, so the jobs that read one table
-    of it do not rerun both nights.
+
+def nights_on_demand(spark: SparkSession, folder: str) -> tuple[nt.Night, nt.Night]:
+    """The same two nights, of which only the steps are run that a table needs when it is asked for.
+
+    Later calls in the same session with the same unchanged extracts go on with the same
+    nights, so jobs that share steps don't repeat them.
     """
-    key = _night_key(spark, folder, last_night, as_of)
+    key = (id(spark), spark.sparkContext.applicationId, folder, files_digest(spark, folder))
     if key not in _NIGHTS:
-        s = _src(spark, folder)
-        store = _store(spark, "nightly")
-        first = nt.nightly_sync(spark, s, store, last_night)
-        second = nt.nightly_sync(spark, s, store, as_of)
-        _NIGHTS[key] = (store, first, second)
+        (at, s), (next_at, changed) = _changed_nights(spark, folder)
+        first = nt.Night(spark, s, _store(spark, "first-night"), at)
+        _NIGHTS[key] = first, nt.Night(spark, changed, _store(spark, "second-night"), next_at, earlier=first)
     return _NIGHTS[key]
 
 
-def _night_key(spark: SparkSession, folder: str, last_night, as_of) -> tuple:
-    return (id(spark), spark.sparkContext.applicationId, folder, files_digest(spark, folder), str(last_night), str(as_of))
+def _tonight(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return nights_on_demand(spark, folder)[1][table]
 
 
-def nightly_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Two nights of the whole run; the result lists each catalog table with
-    its rows and open rows after the second night."""
-    _, _, tables = two_nights(spark, folder)
-    return nt.catalog_manifest(tables, DEFAULT_AS_OF)
+def nightly_catalog_sync(spark: SparkSession, folder: str, more: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Two nights of the whole run; the result lists each catalog table with its rows and open
+    rows after the second night.  ``more`` adds sources that the folder lacks."""
+    return nt.catalog_manifest(two_nights(spark, folder, more)[2], DEFAULT_AS_OF)
 
 
 def import_rate_plans(spark: SparkSession, folder: str) -> DataFrame:
     """The plan table after two nights: extracted, expired, re-versioned or updated plans, with
     availability-driven spending limits and monthly totals."""
-    return two_nights(spark, folder)[2]["rate_plan"]
+    return _tonight(spark, folder, "rate_plan")
 
 
 def plan_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Tonight's merge decision per plan and market: insert, expire_insert, version, update, keep
-    or expire."""
-    return two_nights(spark, folder)[2]["plan_actions"]
+    """The plan history after two nights between which offers and rates changed: closed, new and
+    updated rows.  New versions carry what people had set on the plan in the meantime."""
+    plans = schemas.empty(spark, schemas.RATE_PLAN)
+    settings = _kept_records(spark, folder, "plan_setting")
+    for at, s in _changed_nights(spark, folder):
+        lk = Lookups(s["ref_code"])
+        plans, _ = rp.plan_merge(plans, _plans(s, lk, at), s["soc"], s["soc_sub_market"], lk, at)
+        if at == LAST_NIGHT:
+            kept = [c for c in settings.columns if c not in ph.KEYS]
+            kept = {("min_services" if c == "min_num_services" else "max_services" if c == "max_num_services" else c): c for c in kept}
+            plans = update_from(plans, settings, ph.KEYS, kept)
+        plans = cut_lineage(plans)
+    return plans
 
 
 def plan_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Availability rows after two nights: opened per account type for plans inserted tonight,
     closed for plans replaced or expired tonight."""
-    return two_nights(spark, folder)[2]["rate_plan_availability"]
+    return _tonight(spark, folder, "rate_plan_availability")
 
 
 def import_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The package table after two nights: expired, re-versioned and new packages."""
-    return two_nights(spark, folder)[2]["package"]
+    return _tonight(spark, folder, "package")
 
 
 def package_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Tonight's merge decision per package code: insert, expire_insert, version, keep or expire."""
-    return two_nights(spark, folder)[2]["package_actions"]
+    """The package history after two nights, with the second night's decision on each package code:
+    insert, expire_insert, version, keep or expire."""
+    return _tonight(spark, folder, "package").join(_tonight(spark, folder, "package_actions"), "package_code", "left")
 
 
 def import_charges(spark: SparkSession, folder: str) -> DataFrame:
     """The charge table after two nights."""
-    return two_nights(spark, folder)[2]["charge"]
+    return _tonight(spark, folder, "charge")
 
 
 def charge_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Tonight's merge decision per charge code, with whether its conflict group changed."""
-    return two_nights(spark, folder)[2]["charge_actions"]
+    """The charge history after two nights, with the second night's decision on each charge code
+    and whether its conflict group changed."""
+    return _tonight(spark, folder, "charge").join(_tonight(spark, folder, "charge_actions"), "charge_code", "left")
 
 
 def conflict_invalidation(spark: SparkSession, folder: str) -> DataFrame:
     """Charge conflict edges after two nights: edges of regrouped charges closed, new ones opened."""
-    return two_nights(spark, folder)[2]["charge_relationships"]
+    return _tonight(spark, folder, "charge_relationships")
 
 
 def import_rate_plan_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The plan-to-package link history after two nights."""
-    return two_nights(spark, folder)[2]["rate_plan_packages"]
+    return _tonight(spark, folder, "rate_plan_packages")
 
 
 def plan_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """The plan-package override table after two nights: manual rows kept, batch-owned
     eligibility rows rebuilt."""
-    return two_nights(spark, folder)[2]["plan_package_overrides"]
+    return _tonight(spark, folder, "plan_package_overrides")
 
 
 def import_rate_plan_charges(spark: SparkSession, folder: str) -> DataFrame:
     """The plan-to-charge link history after two nights."""
-    return two_nights(spark, folder)[2]["rate_plan_charges"]
+    return _tonight(spark, folder, "rate_plan_charges")
 
 
 def import_package_charges(spark: SparkSession, folder: str) -> DataFrame:
     """The package-to-charge link history after two nights."""
-    return two_nights(spark, folder)[2]["package_charges"]
+    return _tonight(spark, folder, "package_charges")
 
 
 def import_package_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """The package-to-package edge history after two nights."""
-    return two_nights(spark, folder)[2]["package_relationships"]
+    return _tonight(spark, folder, "package_relationships")
 
 
 def import_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """The general-pool exchange table after two nights (counts refreshed, vanished exchanges
-    marked -1)."""
-    return two_nights(spark, folder)[2]["npanxx"]
+    """Both exchange tables after two nights, for the general pool (``GNRL``) and over all pools
+    (``ALL``): counts refreshed, vanished exchanges marked -1."""
+    pools = [_tonight(spark, folder, table).withColumn("pool", F.lit(pool)) for table, pool in (("npanxx", "GNRL"), ("pag_npanxx", "ALL"))]
+    return pools[0].unionByName(pools[1])
 
 
 def package_edge_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Package edges after tonight's expiry cascade: unexpired edges with an ended, expired
     package at either end closed."""
-    return two_nights(spark, folder)[2]["package_relationships_expired"]
+    return _tonight(spark, folder, "package_relationships_expired")
 
 
 def optional_packages(spark: SparkSession, folder: str) -> DataFrame:
     """Tonight's staged plan-package links (optional, included and template
     packages, overrides applied) after a first night."""
-    return two_nights(spark, folder)[2]["staged_plan_packages"]
+    return _tonight(spark, folder, "staged_plan_packages")
 
 
 def plan_packages(spark: SparkSession, folder: str) -> DataFrame:
     """Open plan-package links after two nights, with their plan and package codes."""
-    _, _, t = two_nights(spark, folder)
+    t = nights_on_demand(spark, folder)[1]
     links = t["rate_plan_packages"].where(F.col("end_date").isNull() | (F.col("end_date") > ts_lit(DEFAULT_AS_OF)))
     return links.join(t["rate_plan"].select("rate_plan_id", "rate_plan_code", "market_id"), "rate_plan_id").join(
         t["package"].select("package_id", "package_code"), "package_id"
@@ -585,27 +630,27 @@ def plan_packages(spark: SparkSession, folder: str) -> DataFrame:
 def plan_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Plans whose recurring price changed on the second night, with the
     closed and the new version."""
-    _, _, t = two_nights(spark, folder)
+    t = nights_on_demand(spark, folder)[1]
     return rp.plan_price_changes(t["rate_plan"], t["plan_actions"], DEFAULT_AS_OF)
 
 
 def plan_spending_limit(spark: SparkSession, folder: str) -> DataFrame:
-    """Plans with a spending limit after two nights."""
-    plans = two_nights(spark, folder)[2]["rate_plan"]
-    return plans.where(F.col("spending_limit").isNotNull()).select(
-        "rate_plan_id", "rate_plan_code", "market_id", "spending_limit"
-    )
+    """The credit limit of each plan sold to businesses or individuals, after two nights; a closed
+    plan keeps its limit, other plans have none."""
+    s = _src(spark, folder)
+    sold_to = nt.plan_account_types(s["soc"], _kept_records(spark, folder, "soc_acc_type"))
+    return ph.spending_limits(_two_night_plans(spark, folder), sold_to, Lookups(s["ref_code"]), rp.SPENDING_LIMIT_TYPES)
 
 
-def catalog_rerun(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def catalog_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Restart tonight's run on the written state and compare it with the
     completed run: rows that differ between the two, per table (expected:
     none).  The store is reopened from its manifest as it stood before
     tonight's run; the restart writes new versions of its own, so the
     completed run's tables stay as they are."""
-    store, _, done = two_nights(spark, folder, LAST_NIGHT, as_of)
-    restart = CatalogStore.open(spark, store.root, before_run=as_of)
-    again = nt.nightly_sync(spark, _src(spark, folder), restart, as_of)
+    store, _, done = two_nights(spark, folder)
+    at, sources = _changed_nights(spark, folder)[1]
+    again = nt.nightly_sync(spark, sources, CatalogStore.open(spark, store.root, before_run=at), at)
     parts = []
     for name in nt.CATALOG_OUTPUTS:
         x, y = done[name], again[name].select(*done[name].columns)

@@ -47,6 +47,11 @@ def date_envelope(df: DataFrame, keys: Sequence[str], start: str, end: str,
     return df.groupBy(*keys).agg(F.min(start).alias(start_out), F.max(end).alias(end_out))
 
 
+def latest_end(end: str) -> Column:
+    """The latest of a group's ends, NULL (no end) being latest."""
+    return F.when(F.count_if(F.col(end).isNull()) == 0, F.max(end))
+
+
 def max_id(df: DataFrame, id_col: str, where: Column | None = None) -> Column:
     """The greatest ID (0 when there is none) as a scalar subquery Column."""
     src = df if where is None else df.where(where)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_sync.functions.columns import earlier_of, later_of, recode, rtrim_null
-from catalog_sync.operators.aggregates import sum_by
+from catalog_sync.operators.aggregates import latest_end, sum_by
 from catalog_sync.operators.filters import is_effective, is_open
 from catalog_sync.operators.reconcile import (
     apply_overrides,
@@ -243,8 +243,8 @@ def plan_charge_staging(plans: DataFrame, charges: DataFrame, rated_feature: Dat
 
     ``STD`` gives ``$``, ``CPKG`` gives ``-``, else the override for (plan
     code, charge code) when one exists, else ``I``.  Price 0, from ``as_of``
-    to the feature's end; when several feature rows give one link, the link
-    is left open.  Plan and charge ID columns are carried when present.
+    to the feature's end; of several feature rows for one link the latest end
+    counts, a missing end being latest.  Plan and charge ID columns are carried when present.
     """
     plan_ids = ["rate_plan_id"] if "rate_plan_id" in plans.columns else []
     chg_ids = ["charge_id"] if "charge_id" in charges.columns else []
@@ -256,7 +256,7 @@ def plan_charge_staging(plans: DataFrame, charges: DataFrame, rated_feature: Dat
     # charges: the pricing feature sits on nearly every plan, so its key is
     # hot, and the partial aggregate runs map-side.
     per_link = rf.groupBy("rate_plan_code", "charge_code").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("expiration_date").alias("_end")
+        latest_end("expiration_date").alias("_end")
     ).join(charges.select(*chg_ids, "charge_code"), "charge_code")
     staged = per_link.join(plans.select(*plan_ids, "rate_plan_code", "market_id"), "rate_plan_code")
     code = F.when(F.col("charge_code") == PLAN_PRICE_FEATURE, "$").when(F.col("charge_code") == CUSTOM_CALL_FEATURE, "-")
@@ -269,7 +269,7 @@ def plan_charge_staging(plans: DataFrame, charges: DataFrame, rated_feature: Dat
     return staged.select(
         *plan_ids, *chg_ids, "rate_plan_code", "market_id", "charge_code", code.alias("relationship_code"),
         F.lit(0).cast("decimal(18,2)").alias("price"), ts_lit(as_of).alias("start_date"),
-        F.when(F.col("_n") == 1, F.col("_end")).cast("timestamp_ntz").alias("end_date"),
+        F.col("_end").cast("timestamp_ntz").alias("end_date"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from catalog_sync.plans.charges_sql import CHARGE_EXTRACT_CTE
 from catalog_sync.plans.packages_sql import live_package_ctes, open_package_ctes
-from catalog_sync.plans.rate_plans_sql import TONIGHT, _t, plan_extract_ctes
+from catalog_sync.plans.rate_plans_sql import LAST_NIGHT, TONIGHT, TWO_NIGHT_PLANS_CTES, _t, plan_extract_ctes
 
 OPTIONAL_PACKAGE_STAGING_CTES = f"""{plan_extract_ctes(TONIGHT, 'pl')},
 {open_package_ctes(TONIGHT, 'pk')},
@@ -45,7 +45,7 @@ rf AS (
   WHERE effective_date < {TONIGHT} AND (expiration_date IS NULL OR expiration_date > {TONIGHT})
     AND {_t('feature_code')} IN (SELECT charge_code FROM extract)),
 per AS (
-  SELECT code, charge_code, CASE WHEN count(*) > 1 THEN NULL ELSE max(expiration_date) END AS end_date
+  SELECT code, charge_code, CASE WHEN count(*) = count(expiration_date) THEN max(expiration_date) END AS end_date
   FROM rf GROUP BY ALL)
 SELECT p.rate_plan_code, p.market_id, r.charge_code,
        CASE r.charge_code WHEN 'STD' THEN '$' WHEN 'CPKG' THEN '-' ELSE 'I' END AS relationship_code,
@@ -145,3 +145,46 @@ hit AS (SELECT package_code AS a, related_package_code AS b FROM still WHERE def
 SELECT package_code, related_package_code, default_relationship_code, relationship_code, start_date,
        {TONIGHT} AS end_date, 'Y' AS expired
 FROM still WHERE (package_code, related_package_code) IN (SELECT (a, b) FROM hit UNION SELECT (b, a) FROM hit)"""
+
+
+def _charge_night(k: int, at: str) -> str:
+    """CTEs for one night of plan-to-charge links: ``s{k}`` staged, ``k{k}`` the links after it."""
+    staged = f"""
+s{k} AS MATERIALIZED (
+  SELECT p.rate_plan_id, f.charge_code, f.end_date,
+    CASE WHEN f.charge_code = 'STD' THEN '$' WHEN f.charge_code = 'CPKG' THEN '-'
+         WHEN o.last_mod_date < {at} THEN o.relationship_code ELSE 'I' END AS code
+  FROM plans p
+  JOIN (SELECT {_t('soc')} AS code, {_t('feature_code')} AS charge_code,
+               CASE WHEN count(*) = count(expiration_date) THEN max(expiration_date) END AS end_date
+        FROM rated_feature WHERE effective_date < {at} AND (expiration_date IS NULL OR expiration_date > {at})
+        GROUP BY ALL) f ON f.code = p.rate_plan_code
+  LEFT JOIN by_hand o ON o.plan = p.rate_plan_code AND o.charge = f.charge_code
+  WHERE f.charge_code IN (SELECT charge_code FROM extract) AND p.inserted_at <= {at}
+    AND (p.expired = 'N' OR p.end_date > {at}))"""
+    if k == 0:
+        return f"""{staged},
+k0 AS (SELECT rate_plan_id, charge_code, code, {at} AS start_date, end_date FROM s0 WHERE code <> 'X')"""
+    return f"""{staged},
+c{k} AS MATERIALIZED (
+  SELECT l.rate_plan_id, l.charge_code, l.code, l.start_date,
+    CASE WHEN (l.end_date IS NULL OR l.end_date > {at})
+           AND l.rate_plan_id IN (SELECT rate_plan_id FROM plans WHERE start_date <= {at} AND (end_date IS NULL OR end_date > {at}))
+           AND NOT EXISTS (SELECT 1 FROM s{k} s WHERE s.rate_plan_id = l.rate_plan_id AND s.charge_code = l.charge_code AND s.code = l.code)
+         THEN {at} ELSE l.end_date END AS end_date
+  FROM k{k - 1} l),
+k{k} AS (
+  SELECT * FROM c{k}
+  UNION ALL
+  SELECT rate_plan_id, charge_code, code, {at}, end_date FROM s{k} s
+  WHERE code <> 'X' AND NOT EXISTS (SELECT 1 FROM c{k} l WHERE l.rate_plan_id = s.rate_plan_id AND l.charge_code = s.charge_code
+                                    AND (l.end_date IS NULL OR l.end_date > {at})))"""
+
+
+PLAN_CHARGE_OVERRIDES_SQL = f"""WITH {TWO_NIGHT_PLANS_CTES},{CHARGE_EXTRACT_CTE},
+by_hand AS (
+  SELECT {_t('kept.rate_plan_code')} AS plan, {_t('kept.charge_code')} AS charge, kept.relationship_code, kept.last_mod_date
+  FROM (SELECT plan_charge_override AS kept FROM catalog_record WHERE plan_charge_override IS NOT NULL)),
+{_charge_night(0, LAST_NIGHT)},
+{_charge_night(1, TONIGHT)}
+SELECT rate_plan_id, charge_code, code AS relationship_code, start_date, end_date FROM k1"""

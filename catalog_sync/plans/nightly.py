@@ -1,15 +1,16 @@
 """The whole nightly run and its findings.
 
-``nightly_sync`` composes the fourteen steps of a night into the next
-catalog state.  Each step's tables are written to the catalog store before
-later steps read them, which cuts the lineage (later steps reuse the
-dimensions many times) and makes a failed night restartable from the
-written state.
+A night has fourteen steps.  Each names the tables that it writes and asks for
+those of other steps by name, so :class:`Night` runs whatever a wanted table
+needs and nothing else; ``nightly_sync`` asks for all.  A step's tables are
+written to the catalog store before other steps read them.  That cuts the
+lineage (later steps reuse the dimensions many times) and lets a stopped night
+go on after its last finished step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,147 +102,271 @@ def sync_findings(spark: SparkSession, src: Mapping[str, DataFrame], as_of) -> D
     return charge_findings(new_attrs, acts, chg, as_of).unionByName(exchange_findings(general, every))
 
 
-def _catalog(store: CatalogStore, spark: SparkSession, name: str) -> DataFrame:
-    return store.read(name, schemas.empty(spark, schemas.CATALOG_TABLES[name]))
+#: Each table that a night writes, and the step that writes it.
+STEPS: dict[str, Callable[[Night], dict[str, DataFrame]]] = {}
+#: Tables that only grow, and those written in folders by a column.
+APPENDED = {"mobile_network"}
+PARTITIONED = {"process_log": [hk.LOG_DAY]}
+
+
+def step(*tables: str):
+    """Register a function of the night as the step that writes ``tables``."""
+    def register(run: Callable[[Night], dict[str, DataFrame]]):
+        STEPS.update(dict.fromkeys(tables, run))
+        return run
+    return register
+
+
+class Night:
+    """One night's run against the catalog in ``store``.
+
+    ``night[table]`` gives a table of the next catalog state and first runs the
+    step that writes it, and the steps that this one asks for in turn, each
+    once.  ``before(table)`` is the table as the last night left it: as ``store``
+    has it, or as the night ``earlier`` gives it, which then runs what is asked
+    of it too.  With ``resume``, steps that a stopped attempt at the same instant
+    finished aren't run again.
+    """
+
+    def __init__(self, spark: SparkSession, src: Mapping[str, DataFrame], store: CatalogStore, as_of,
+                 actor: str = ACTOR, resume: bool = False, earlier: Night | None = None):
+        self.spark, self.src, self.store, self.as_of, self.actor = spark, src, store, as_of, actor
+        self.lookups = Lookups(src["ref_code"])
+        self._before = {n: store.read(n, schemas.empty(spark, ddl)) for n, ddl in schemas.CATALOG_TABLES.items()}
+        self._earlier = earlier
+        self._shared: dict[str, DataFrame] = {}
+        self._tables = store.begin_run(as_of, resume)
+
+    def before(self, table: str) -> DataFrame:
+        return self._earlier[table] if self._earlier is not None and table in STEPS else self._before[table]
+
+    def once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A frame that several steps read, worked out by the first of them."""
+        if name not in self._shared:
+            self._shared[name] = cut_lineage(make())
+        return self._shared[name]
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            written = {}
+            for name, rows in STEPS[table](self).items():
+                if name in APPENDED:
+                    written[name] = self.store.append(name, rows)
+                else:
+                    written[name] = self.store.replace(name, rows, PARTITIONED.get(name))
+            self.store.finish_step(written)
+            self._tables.update(written)
+        return self._tables[table]
+
+
+@step("rate_plan_merged", "plan_actions")
+def merge_plans(night: Night) -> dict[str, DataFrame]:
+    s, at = night.src, night.as_of
+    extract = cut_lineage(rp.plan_extract(s["soc"], s["soc_sub_market"], s["rated_feature"], s["pp_rc_rate"],
+                                          night.lookups, at))
+    plans, actions = rp.plan_merge(night.before("rate_plan"), extract, s["soc"], s["soc_sub_market"], night.lookups,
+                                   at, night.actor)
+    return {"rate_plan_merged": plans, "plan_actions": actions}
+
+
+@step("rate_plan_availability")
+def open_availability(night: Night) -> dict[str, DataFrame]:
+    plans = night["rate_plan_merged"]
+    closed = plans.where((F.col("expired") == "Y") & (F.col("end_date") == ts_lit(night.as_of))).select("rate_plan_id")
+    types = plan_account_types(night.src["soc"], night.src.get("soc_acc_type"))
+    return {"rate_plan_availability": rp.plan_availability(
+        night.before("rate_plan_availability"), plans, night["plan_actions"], closed, types, night.lookups, night.as_of)}
+
+
+@step("package", "package_actions")
+def merge_packages(night: Night) -> dict[str, DataFrame]:
+    s = night.src
+    extract = cut_lineage(pkg.package_extract(s["soc"], s["rated_feature"], s["pp_rc_rate"], night.lookups, night.as_of,
+                                              s.get("promotion_terms")))
+    packages, actions, _ = pkg.package_merge(night.before("package"), extract, s["soc"], night.as_of, night.actor)
+    return {"package": packages, "package_actions": actions}
+
+
+@step("package_relationships_expired")
+def expire_package_edges(night: Night) -> dict[str, DataFrame]:
+    return {"package_relationships_expired": pkg.package_edge_expiry(
+        night.before("package_relationships"), night["package"], night.as_of, night.actor)}
+
+
+@step("charge_attributes", "new_charge_attributes")
+def list_charge_attributes(night: Night) -> dict[str, DataFrame]:
+    listed, new = ch.charge_attributes(night.before("charge_attributes"), night.src["feature"])
+    return {"charge_attributes": listed, "new_charge_attributes": new}
+
+
+@step("charge", "charge_actions")
+def merge_charges(night: Night) -> dict[str, DataFrame]:
+    feature = night.src["feature"]
+    extract = cut_lineage(ch.charge_extract(feature, night["charge_attributes"], night.lookups))
+    charges, actions = ch.charge_merge(night.before("charge"), extract, feature, night.as_of, night.actor)
+    return {"charge": charges, "charge_actions": actions}
+
+
+def _invalidated(night: Night, package_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Charge and package edges once those of regrouped charges are closed."""
+    regrouped = night["charge_actions"].where(F.col("conflict_changed")).select("charge_code")
+    return ch.conflict_invalidation(night.before("charge_relationships"), package_edges, night.before("package_charges"),
+                                    night.before("charge"), regrouped, night.as_of, night.actor)
+
+
+@step("charge_relationships")
+def rebuild_charge_edges(night: Night) -> dict[str, DataFrame]:
+    edges, _ = _invalidated(night, night.before("package_relationships"))
+    fresh = F.col("action").isin("insert", "expire_insert") | F.col("conflict_changed")
+    seeds = night["charge_actions"].where(fresh).select("charge_code")
+    return {"charge_relationships": ch.charge_conflicts(edges, night["charge"], seeds, night.as_of, night.actor)}
+
+
+@step("offer_params")
+def copy_offer_params(night: Night) -> dict[str, DataFrame]:
+    return {"offer_params": hk.offer_params(night.src["csm_offer_param"])}
+
+
+def _current(df: DataFrame) -> DataFrame:
+    return df.where(F.col("expired") == "N")
+
+
+@step("staged_plan_packages")
+def stage_plan_packages(night: Night) -> dict[str, DataFrame]:
+    s, at = night.src, night.as_of
+    plans, packages = _current(night["rate_plan_merged"]), _current(night["package"])
+    staged = lnk.optional_package_staging(plans, packages, s["soc_relation"], night.lookups, at).unionByName(
+        lnk.template_packages(plans.where(F.col("rate_plan_id") < 0), packages, s["soc"], s["soc_sub_market"],
+                              account_types(s["soc"]), night.lookups, at)
+    )
+    return {"staged_plan_packages": lnk.plan_package_overrides(staged, night.before("plan_package_overrides"))}
 
 
-def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: CatalogStore, as_of,
-                 actor: str = ACTOR) -> dict[str, DataFrame]:
-    """Run one night against ``store`` (the previous catalog state) and write
-    the next state back to it.  Returns the written tables plus the night's
-    ``findings`` and merge ``actions``."""
-    store.begin_run(as_of)
-    lk = Lookups(src["ref_code"])
-    soc, sub_market = src["soc"], src["soc_sub_market"]
-    rf, rates = src["rated_feature"], src["pp_rc_rate"]
-    cat = {n: _catalog(store, spark, n) for n in schemas.CATALOG_TABLES}
-    out: dict[str, DataFrame] = {}
-
-    # 1. Rate plans, availability and spending limits.
-    plan_extract = cut_lineage(rp.plan_extract(soc, sub_market, rf, rates, lk, as_of))
-    plans_next, plan_actions = rp.plan_merge(cat["rate_plan"], plan_extract, soc, sub_market, lk, as_of, actor)
-    plans_next = store.replace("rate_plan_merged", plans_next)
-    plan_actions = store.replace("rate_plan_actions", plan_actions)
-    closed_plans = plans_next.where((F.col("expired") == "Y") & (F.col("end_date") == ts_lit(as_of))).select(
-        "rate_plan_id"
-    )
-    acc = plan_account_types(soc, src.get("soc_acc_type"))
-    avail = rp.plan_availability(cat["rate_plan_availability"], plans_next, plan_actions, closed_plans, acc, lk, as_of)
-    avail = store.replace("rate_plan_availability", avail)
-    plans = store.replace("rate_plan", rp.plan_spending_limit(plans_next, avail, lk))
-
-    # 2. Packages and edges of expired packages.
-    pkg_extract = cut_lineage(pkg.package_extract(soc, rf, rates, lk, as_of, src.get("promotion_terms")))
-    packages, pkg_actions, _ = pkg.package_merge(cat["package"], pkg_extract, soc, as_of, actor)
-    packages = store.replace("package", packages)
-    pkg_edges = pkg.package_edge_expiry(cat["package_relationships"], packages, as_of, actor)
-    pkg_edges = store.replace("package_relationships_expired", pkg_edges)
-    out["package_relationships_expired"] = pkg_edges
-
-    # 3. Charges, attribute list and conflict edges.
-    attrs, new_attrs = ch.charge_attributes(cat["charge_attributes"], src["feature"])
-    attrs = store.replace("charge_attributes", attrs)
-    chg_extract = cut_lineage(ch.charge_extract(src["feature"], attrs, lk))
-    charges_before = cat["charge"]
-    charges, chg_actions = ch.charge_merge(charges_before, chg_extract, src["feature"], as_of, actor)
-    charges = store.replace("charge", charges)
-    chg_actions = store.replace("charge_actions", chg_actions)
-    regrouped = chg_actions.where(F.col("conflict_changed")).select("charge_code")
-    ce, pkg_edges = ch.conflict_invalidation(cat["charge_relationships"], pkg_edges, cat["package_charges"],
-                                             charges_before, regrouped, as_of, actor)
-    seeds = chg_actions.where(F.col("action").isin("insert", "expire_insert") | F.col("conflict_changed")).select(
-        "charge_code"
-    )
-    charge_edges = store.replace("charge_relationships", ch.charge_conflicts(ce, charges, seeds, as_of, actor))
-    pkg_edges = store.replace("package_relationships_invalidated", pkg_edges)
-
-    # 4. Offer parameters (when the source is supplied).
-    if "csm_offer_param" in src:
-        out["offer_params"] = store.replace("offer_params", hk.offer_params(src["csm_offer_param"]))
-
-    # 5. Plan-package links, overrides and eligibility.
-    cur_plans = plans.where(F.col("expired") == "N")
-    cur_pkgs = packages.where(F.col("expired") == "N")
-    templates = cur_plans.where(F.col("rate_plan_id") < 0)
-    staged = lnk.optional_package_staging(cur_plans, cur_pkgs, src["soc_relation"], lk, as_of)
-    staged = staged.unionByName(
-        lnk.template_packages(templates, cur_pkgs, soc, sub_market, account_types(soc), lk, as_of)
-    )
-    staged = lnk.plan_package_overrides(staged, cat["plan_package_overrides"])
-    staged = store.replace("staged_plan_packages", staged)
-    out["staged_plan_packages"] = staged
-    overrides = lnk.plan_eligibility(cat["plan_package_overrides"], plans, avail, staged, src["soc_eligibility"],
-                                     lk, as_of)
-    store.replace("plan_package_overrides", overrides)
-    rpp = lnk.plan_packages(cat["rate_plan_packages"], staged, plans, as_of)
-    rpp = store.replace("rate_plan_packages", rpp)
-
-    # 6. Plan totals.
-    plans = store.replace("rate_plan", lnk.plan_total_price(plans, rpp, packages, as_of))
-
-    # 7. Plan-charge links.
-    open_charges = charges.where(is_open("end_date", as_of)).select("charge_id", "charge_code")
-    live_plans = plans.where(
-        (F.col("rate_plan_id") > 0) & (F.col("expired") == "N") & F.col("market_id").isNotNull()
-    )
-    rpc_staged = lnk.plan_charge_staging(live_plans, open_charges, rf, as_of, cat["plan_charge_overrides"])
-    rpc = store.replace("rate_plan_charges", lnk.plan_charges(cat["rate_plan_charges"], rpc_staged, plans, as_of))
+@step("plan_package_overrides")
+def rebuild_eligibility(night: Night) -> dict[str, DataFrame]:
+    return {"plan_package_overrides": lnk.plan_eligibility(
+        night.before("plan_package_overrides"), night["rate_plan_merged"], night["rate_plan_availability"],
+        night["staged_plan_packages"], night.src["soc_eligibility"], night.lookups, night.as_of)}
+
+
+@step("rate_plan_packages")
+def sync_plan_packages(night: Night) -> dict[str, DataFrame]:
+    return {"rate_plan_packages": lnk.plan_packages(
+        night.before("rate_plan_packages"), night["staged_plan_packages"], night["rate_plan_merged"], night.as_of)}
+
+
+@step("rate_plan")
+def price_plans(night: Night) -> dict[str, DataFrame]:
+    """Spending limits and monthly totals: the plan table's last touch."""
+    limited = rp.plan_spending_limit(night["rate_plan_merged"], night["rate_plan_availability"], night.lookups)
+    return {"rate_plan": lnk.plan_total_price(limited, night["rate_plan_packages"], night["package"], night.as_of)}
 
-    # 8. Package-charge links.
-    pc_staged = lnk.package_charge_staging(cur_pkgs, open_charges, soc, rf, as_of)
-    pc = store.replace("package_charges", lnk.package_charges(cat["package_charges"], pc_staged, as_of))
 
-    # 9. Package-package edges.
-    pc_codes = pc.join(cur_pkgs.select("package_id", "package_code"), "package_id").join(
-        charges.select("charge_id", "charge_code"), "charge_id"
+def _open_charges(night: Night) -> DataFrame:
+    return night["charge"].where(is_open("end_date", night.as_of)).select("charge_id", "charge_code")
+
+
+@step("rate_plan_charges")
+def sync_plan_charges(night: Night) -> dict[str, DataFrame]:
+    plans = night["rate_plan_merged"]
+    live = _current(plans).where((F.col("rate_plan_id") > 0) & F.col("market_id").isNotNull())
+    staged = lnk.plan_charge_staging(live, _open_charges(night), night.src["rated_feature"], night.as_of,
+                                     night.before("plan_charge_overrides"))
+    return {"rate_plan_charges": lnk.plan_charges(night.before("rate_plan_charges"), staged, plans, night.as_of)}
+
+
+@step("package_charges")
+def sync_package_charges(night: Night) -> dict[str, DataFrame]:
+    staged = lnk.package_charge_staging(_current(night["package"]), _open_charges(night), night.src["soc"],
+                                        night.src["rated_feature"], night.as_of)
+    return {"package_charges": lnk.package_charges(night.before("package_charges"), staged, night.as_of)}
+
+
+@step("package_relationships")
+def sync_package_edges(night: Night) -> dict[str, DataFrame]:
+    s, at, packages = night.src, night.as_of, _current(night["package"])
+    held = night["package_charges"].join(packages.select("package_id", "package_code"), "package_id").join(
+        night["charge"].select("charge_id", "charge_code"), "charge_id"
     ).select("package_code", "charge_code", "end_date")
-    ce_open = charge_edges.where(is_open("end_date", as_of))
-    staged_edges = rel.package_edge_staging(
-        rel.package_rule_edges(cur_pkgs, src["soc_eligibility"], lk, as_of),
-        rel.package_conflict_edges(ce_open, pc_codes, cur_pkgs, as_of),
-        rel.package_reduced_edges(cur_pkgs, src["soc_relation"], as_of),
-        rel.package_bogo_edges(cur_pkgs, src["soc_relation"], as_of),
+    staged = rel.package_edge_staging(
+        rel.package_rule_edges(packages, s["soc_eligibility"], night.lookups, at),
+        rel.package_conflict_edges(night["charge_relationships"].where(is_open("end_date", at)), held, packages, at),
+        rel.package_reduced_edges(packages, s["soc_relation"], at),
+        rel.package_bogo_edges(packages, s["soc_relation"], at),
     )
-    pr = store.replace("package_relationships",
-                       rel.package_relationships(pkg_edges, staged_edges, packages, as_of, actor))
+    _, edges = _invalidated(night, night["package_relationships_expired"])
+    return {"package_relationships": rel.package_relationships(cut_lineage(edges), staged, night["package"], at, night.actor)}
 
-    # 10. Mobile network codes.
-    mn = store.append("mobile_network", inv.network_codes(cat["mobile_network"], lk))
 
-    # 11. Phone numbers.
-    locs = store.replace("phone_number_location", inv.number_locations(lk))
-    # One scan of the inventory (the largest extract) feeds both exchange
-    # tables and their findings: one small row per exchange, kept.
-    counts = cut_lineage(inv.exchange_counts(src["ctn_inv"]))
-    ranges = inv.open_ranges(src["npa_nxx_lr"], as_of)
-    general = inv.prefix_inventory(counts, locs, ranges, as_of)
-    every = inv.prefix_inventory_all(counts, locs, ranges, as_of)
-    npanxx = store.replace("npanxx", inv.refresh_exchanges(cat["npanxx"], general, as_of, actor))
-    pag = store.replace("pag_npanxx", inv.refresh_exchanges(cat["pag_npanxx"], every, as_of, actor))
-
-    # 12-14. Dealer links, log retention, user flags.
-    if "location_compid_link" in src:
-        out["location_comp_link"] = store.replace("location_comp_link",
-                                                  dl.dealer_locations(src["location_compid_link"]))
-    if "process_log" in src:
-        log = src["process_log"]
-        if hk.LOG_DAY not in log.columns:
-            log = hk.with_log_day(log)
-        out["process_log"] = store.replace("process_log", hk.purge_log(log, as_of), partition_by=[hk.LOG_DAY])
-    users = store.replace("user_alt_system", dl.user_attributes(src["user_alt_system"], src["dealer_profile"], lk))
-
-    findings = charge_findings(new_attrs, chg_actions, charges, as_of).unionByName(
-        exchange_findings(general, every)
-    )
-    out.update(
-        rate_plan=plans, rate_plan_availability=avail, package=packages, charge=charges,
-        charge_attributes=attrs, charge_relationships=charge_edges, rate_plan_packages=rpp,
-        plan_package_overrides=store.read("plan_package_overrides"), rate_plan_charges=rpc,
-        package_charges=pc, package_relationships=pr, mobile_network=mn, phone_number_location=locs,
-        npanxx=npanxx, pag_npanxx=pag, user_alt_system=users,
-        findings=store.replace("findings", findings),
-        plan_actions=plan_actions, package_actions=pkg_actions, charge_actions=chg_actions,
-    )
+@step("mobile_network")
+def add_networks(night: Night) -> dict[str, DataFrame]:
+    return {"mobile_network": inv.network_codes(night.before("mobile_network"), night.lookups)}
+
+
+@step("phone_number_location")
+def rebuild_locations(night: Night) -> dict[str, DataFrame]:
+    return {"phone_number_location": inv.number_locations(night.lookups)}
+
+
+def _exchanges(night: Night, count: Callable) -> DataFrame:
+    """Tonight's exchanges by ``count``, from one scan of the inventory (the largest extract)."""
+    counts = night.once("exchange_counts", lambda: inv.exchange_counts(night.src["ctn_inv"]))
+    return count(counts, night["phone_number_location"], inv.open_ranges(night.src["npa_nxx_lr"], night.as_of), night.as_of)
+
+
+@step("npanxx")
+def refresh_general_pool(night: Night) -> dict[str, DataFrame]:
+    return {"npanxx": inv.refresh_exchanges(night.before("npanxx"), _exchanges(night, inv.prefix_inventory), night.as_of,
+                                            night.actor)}
+
+
+@step("pag_npanxx")
+def refresh_all_pools(night: Night) -> dict[str, DataFrame]:
+    return {"pag_npanxx": inv.refresh_exchanges(night.before("pag_npanxx"), _exchanges(night, inv.prefix_inventory_all),
+                                                night.as_of, night.actor)}
+
+
+@step("location_comp_link")
+def copy_dealer_locations(night: Night) -> dict[str, DataFrame]:
+    return {"location_comp_link": dl.dealer_locations(night.src["location_compid_link"])}
+
+
+@step("process_log")
+def purge_log(night: Night) -> dict[str, DataFrame]:
+    log = night.src["process_log"]
+    return {"process_log": hk.purge_log(log if hk.LOG_DAY in log.columns else hk.with_log_day(log), night.as_of)}
+
+
+@step("user_alt_system")
+def refresh_user_flags(night: Night) -> dict[str, DataFrame]:
+    return {"user_alt_system": dl.user_attributes(night.src["user_alt_system"], night.src["dealer_profile"], night.lookups)}
+
+
+@step("findings")
+def list_findings(night: Night) -> dict[str, DataFrame]:
+    charges = charge_findings(night["new_charge_attributes"], night["charge_actions"], night["charge"], night.as_of)
+    exchanges = exchange_findings(_exchanges(night, inv.prefix_inventory), _exchanges(night, inv.prefix_inventory_all))
+    return {"findings": charges.unionByName(exchanges)}
+
+
+#: Steps that copy a source which not every catalog has.
+OPTIONAL_SOURCES = {
+    "offer_params": "csm_offer_param", "location_comp_link": "location_compid_link", "process_log": "process_log",
+}
+
+
+def nightly_sync(spark: SparkSession, src: Mapping[str, DataFrame], store: CatalogStore, as_of,
+                 actor: str = ACTOR, tables: Iterable[str] | None = None, resume: bool = False) -> dict[str, DataFrame]:
+    """Run one night against ``store`` (the previous catalog state) and write
+    the next state back to it.
+
+    Returns the written tables, the night's ``findings`` and merge actions
+    among them.  With ``tables``, only the steps that these need are run; the
+    other tables stay as they were.  ``resume``: see :class:`Night`.
+    """
+    night = Night(spark, src, store, as_of, actor, resume)
+    wanted = [t for t in STEPS if OPTIONAL_SOURCES.get(t, "ref_code") in src] if tables is None else list(tables)
+    out = {table: night[table] for table in wanted}
     store.commit()
     return out
 
@@ -257,7 +382,7 @@ CATALOG_OUTPUTS = (
 def catalog_manifest(tables: Mapping[str, DataFrame], as_of) -> DataFrame:
     """(table, rows, open_rows) for each catalog table of a run."""
     parts = []
-    for name in CATALOG_OUTPUTS:
+    for name in (*CATALOG_OUTPUTS, *[t for t in OPTIONAL_SOURCES if t in tables]):
         df = tables[name]
         open_rows = is_open("end_date", as_of) if "end_date" in df.columns else F.lit(True)
         parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("rows"),

@@ -144,8 +144,9 @@ SELECT rate_plan_code, market_id,
 FROM n"""
 
 
-def plan_history_sql(nights: list[str]) -> str:
-    """The plan table after the plan import of each of ``nights``, one night after the other."""
+def plan_history_ctes(nights: list[str], changed_from: int | None = None) -> str:
+    """CTEs ending in ``plans``: the plan table after the plan import of each of ``nights``, one after
+    the other.  From night ``changed_from`` on, offers and rates are those of the ``_next`` tables."""
     changed = """coalesce(l.rate_plan_type_code <> e.rate_plan_type_code, false)
         OR coalesce(l.contract_id <> e.contract_id, false)
         OR coalesce(l.price <> e.price, false)
@@ -157,7 +158,10 @@ def plan_history_sql(nights: list[str]) -> str:
     parts = []
     for k, night in enumerate(nights):
         at = f"TIMESTAMP '{night}'"
-        parts.append(plan_extract_ctes(at, f"e{k}"))
+        extract = plan_extract_ctes(at, f"e{k}")
+        if changed_from is not None and k >= changed_from:
+            extract = extract.replace("FROM soc\n", "FROM soc_next\n").replace("FROM pp_rc_rate\n", "FROM pp_rc_rate_next\n")
+        parts.append(extract)
         same = "l.rate_plan_code = e.rate_plan_code AND l.market_id = e.market_id"
         before = f"h{k - 1}" if k else f"(SELECT *, 'N' AS expired, {at} AS inserted_at FROM e0 WHERE false)"
         live = f"(l.expired = 'N' AND (l.end_date IS NULL OR l.end_date > {at}))"
@@ -184,8 +188,22 @@ h{k} AS MATERIALIZED (
   FROM e{k} e
   WHERE NOT EXISTS (SELECT 1 FROM f{k} l WHERE {same} AND l.live AND l.found AND NOT ({changed})))""")
     last = f"h{len(nights) - 1}"
-    return f"""WITH {','.join(parts)}
-SELECT row_number() OVER (ORDER BY inserted_at, rate_plan_code, market_id) AS rate_plan_id, {columns} FROM {last}"""
+    return f"""{','.join(parts)},
+plans AS (SELECT row_number() OVER (ORDER BY inserted_at, rate_plan_code, market_id) AS rate_plan_id, {columns} FROM {last})"""
 
 
-PLAN_HISTORY_BACKFILL_SQL = plan_history_sql(MONTHLY_NIGHTS)
+PLAN_HISTORY_BACKFILL_SQL = f"WITH {plan_history_ctes(MONTHLY_NIGHTS)}\nSELECT * FROM plans"
+
+TWO_NIGHT_PLANS_CTES = plan_history_ctes(["2026-01-01 00:00:00", "2026-06-01 00:00:00"], changed_from=1)
+
+PLAN_SPENDING_LIMIT_SQL = f"""WITH {TWO_NIGHT_PLANS_CTES},
+limited AS (
+  SELECT DISTINCT {_t('a.kept.soc')} AS code
+  FROM (SELECT soc_acc_type AS kept FROM catalog_record WHERE soc_acc_type IS NOT NULL) a
+  JOIN ref_code r ON r.code_set = 'rate_plan_type'
+    AND r.alt_code = {_t("concat(coalesce(a.kept.acc_type, ''), coalesce(a.kept.acc_sub_type, ''))")}
+  WHERE (SELECT min(code) FROM ref_code WHERE code_set = 'rate_plan_type' AND alt_code = r.alt_code) IN ('BUS', 'IND'))
+SELECT p.rate_plan_id, p.rate_plan_code, p.market_id,
+       CASE WHEN p.rate_plan_code IN (SELECT code FROM limited) THEN
+         (SELECT max(amount) FROM ref_code WHERE code_set = 'market' AND TRY_CAST(code AS BIGINT) = p.market_id) END AS spending_limit
+FROM plans p"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ class CatalogStore:
         self.run: str | None = None
         self._current: dict[str, list[str]] = {}
         self._pending: list[tuple] = []
+        self._written = 0  # records of the run that finished steps have noted
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, before_run=None, create: bool = False) -> CatalogStore:
@@ -73,10 +75,35 @@ class CatalogStore:
         store._current = {r["table"]: list(r["paths"]) for r in latest}
         return store
 
-    def begin_run(self, as_of) -> None:
+    def begin_run(self, as_of, resume: bool = False) -> dict[str, DataFrame]:
         """Label the versions written from now on with the run instant and
-        hold their manifest records until :meth:`commit`."""
+        hold their manifest records until :meth:`commit`.
+
+        With ``resume``, takes over and returns the tables of the steps that an
+        attempt at the same instant finished before it stopped."""
         self.run = _run_label(as_of)
+        self._pending = self._finished_steps() if resume else []
+        self._written = len(self._pending)
+        self._current.update({name: list(paths) for _, _, name, paths in self._pending})
+        return {name: self.read(name) for _, _, name, _ in self._pending}
+
+    def finish_step(self, tables: Iterable[str]) -> None:
+        """Note that ``tables`` are whole, so that a stopped run can go on behind them."""
+        rows = [row for row in self._pending[self._written :] if row[2] in tables]
+        self._write_manifest(rows, "_steps")
+        self._written = len(self._pending)
+
+    def _finished_steps(self) -> list[tuple]:
+        """The noted tables of this run instant that no commit has taken in yet."""
+        try:
+            steps = self.spark.read.schema(MANIFEST).json(f"{self.root}/_steps").where(F.col("run") == self.run)
+            rows = steps.groupBy("table").agg(F.max_by(F.struct("*"), "seq").alias("s")).select("s.*").collect()
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        done = {tuple(paths) for paths in self._current.values()}
+        return sorted(tuple(r) for r in rows if tuple(r["paths"]) not in done)
 
     def commit(self) -> None:
         """Write the run's manifest records in one piece and end the run."""
@@ -84,10 +111,9 @@ class CatalogStore:
         self._pending = []
         self.run = None
 
-    def _write_manifest(self, rows: list[tuple]) -> None:
+    def _write_manifest(self, rows: list[tuple], name: str = "_manifest") -> None:
         if rows:
-            self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(
-                f"{self.root}/_manifest")
+            self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/{name}")
 
     def path(self, name: str) -> list[str] | None:
         return self._current.get(name)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from catalog_sync import jobs
 from catalog_sync.operators.filters import is_open
+from catalog_sync.plans import nightly
+from catalog_sync.session import work_dir
+from catalog_sync.sources.sinks import CatalogStore
 
 AS_OF = jobs.DEFAULT_AS_OF
 
@@ -54,10 +57,45 @@ def test_history_keeps_every_row(nights, table, id_col):
     assert lost.count() == 0
 
 
-def test_second_night_changes_something(nights):
+def test_second_night_changes_plans_and_charges(nights):
     _, _, t = nights
-    actions = {r["action"] for r in t["plan_actions"].select("action").distinct().collect()}
-    assert "insert" in actions or "version" in actions
+    plans = {r["action"] for r in t["plan_actions"].select("action").distinct().collect()}
+    charges = {r["action"] for r in t["charge_actions"].select("action").distinct().collect()}
+    assert {"insert", "version", "keep"} <= plans | {"keep"} and {"insert", "version", "keep"} <= charges
+
+
+def test_a_table_runs_only_the_steps_it_needs(spark, small_dir):
+    first, second = jobs.nights_on_demand(spark, small_dir)
+    assert second["charge_relationships"].count() > 0
+    for night in (first, second):
+        assert "charge" in night._tables and "rate_plan_merged" not in night._tables
+
+
+def test_on_demand_and_whole_nights_agree(spark, small_dir, nights):
+    tonight = jobs.nights_on_demand(spark, small_dir)[1]
+    for table in ("charge_relationships", "package_charges"):
+        assert tonight[table].exceptAll(nights[2][table]).count() == 0
+        assert tonight[table].count() == nights[2][table].count()
+
+
+def test_stopped_night_goes_on_behind_its_last_step(spark, small_dir, monkeypatch):
+    at, sources = jobs._changed_nights(spark, small_dir)[0]
+    store = CatalogStore(spark, work_dir(spark, "stopped"))
+    whole = nightly.STEPS["charge_relationships"]
+
+    def lost(night):
+        raise RuntimeError("executors lost")
+
+    monkeypatch.setitem(nightly.STEPS, "charge_relationships", lost)
+    with pytest.raises(RuntimeError, match="executors lost"):
+        nightly.nightly_sync(spark, sources, store, at, tables=["charge", "charge_relationships"])
+    monkeypatch.setitem(nightly.STEPS, "charge_relationships", whole)
+    monkeypatch.setitem(nightly.STEPS, "charge", lost)  # must not run again
+    again = CatalogStore.open(spark, store.root, create=True)
+    tables = nightly.nightly_sync(spark, sources, again, at, tables=["charge", "charge_relationships"], resume=True)
+    assert tables["charge"].count() > 0 and tables["charge_relationships"].count() > 0
+    reopened = CatalogStore.open(spark, store.root)
+    assert reopened.read("charge").count() == tables["charge"].count()
 
 
 def test_restart_gives_the_same_catalog(spark, small_dir):

@@ -19,6 +19,8 @@ CASES = {
     "plan_merge_actions": (jobs.plan_merge_actions, rate_plans_sql.PLAN_MERGE_ACTIONS_SQL),
     "plan_id_assignment": (jobs.plan_id_assignment, rate_plans_sql.PLAN_ID_ASSIGNMENT_SQL),
     "plan_history_backfill": (jobs.plan_history_backfill, rate_plans_sql.PLAN_HISTORY_BACKFILL_SQL),
+    "plan_spending_limit": (jobs.plan_spending_limit, rate_plans_sql.PLAN_SPENDING_LIMIT_SQL),
+    "plan_charge_overrides": (jobs.plan_charge_overrides, links_sql.PLAN_CHARGE_OVERRIDES_SQL),
     "package_extract": (jobs.package_extract, packages_sql.PACKAGE_EXTRACT_SQL),
     "package_merge_actions": (jobs.package_merge_actions, packages_sql.PACKAGE_MERGE_ACTIONS_SQL),
     "package_id_assignment": (jobs.package_id_assignment, packages_sql.PACKAGE_ID_ASSIGNMENT_SQL),
