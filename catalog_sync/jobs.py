@@ -222,8 +222,11 @@ def _first_night_charges(spark: SparkSession, s) -> tuple[DataFrame, DataFrame,
 
 
 def charge_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """The attribute list after a first night (empty list before)."""
-    return _first_night_charges(spark, _src(spark, folder))[0]
+    """The attribute list after a first night (empty list before), written with the findings on new codes."""
+    attributes, new = ch.charge_attributes(schemas.empty(spark, schemas.CHARGE_ATTRIBUTES), _src(spark, folder)["feature"])
+    store = _store(spark, "attributes")
+    store.replace("findings", nt.attribute_findings(new))
+    return store.replace("charge_attributes", attributes)
 
 
 def charge_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +375,8 @@ def unseen_codes_null_aware(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return inv.number_locations(Lookups(_src(spark, folder)["ref_code"]))
+    """The location table, replaced as a whole."""
+    return _store(spark, "locations").replace("phone_number_location", inv.number_locations(Lookups(_src(spark, folder)["ref_code"])))
 
 
 def _exchanges(spark, folder, as_of):
@@ -383,17 +387,23 @@ def _exchanges(spark, folder, as_of):
     return counts, locs, ranges
 
 
+def _first_night_exchanges(spark: SparkSession, table: str, exchanges: DataFrame, as_of) -> DataFrame:
+    """Write the exchange table after a first night (empty before), and the warnings on exchanges without a range."""
+    store, exchanges = _store(spark, "exchanges"), cut_lineage(exchanges)
+    store.replace("findings", nt.exchange_warnings(exchanges, *nt.EXCHANGE_LABELS[table]))
+    return store.replace(table, inv.refresh_exchanges(schemas.empty(spark, schemas.NPANXX), exchanges, as_of)).select(
+        *inv.EXCHANGE_COLUMNS
+    )
+
+
 def prefix_inventory(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The general-pool exchange table after a first night (empty before)."""
-    counts, locs, ranges = _exchanges(spark, folder, as_of)
-    ex = inv.prefix_inventory(counts, locs, ranges, as_of)
-    return inv.refresh_exchanges(schemas.empty(spark, schemas.NPANXX), ex, as_of).select(*inv.EXCHANGE_COLUMNS)
+    """The general-pool exchange table after a first night."""
+    return _first_night_exchanges(spark, "npanxx", inv.prefix_inventory(*_exchanges(spark, folder, as_of), as_of), as_of)
 
 
 def prefix_inventory_all(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    counts, locs, ranges = _exchanges(spark, folder, as_of)
-    ex = inv.prefix_inventory_all(counts, locs, ranges, as_of)
-    return inv.refresh_exchanges(schemas.empty(spark, schemas.NPANXX), ex, as_of).select(*inv.EXCHANGE_COLUMNS)
+    """The exchange table over all pools after a first night."""
+    return _first_night_exchanges(spark, "pag_npanxx", inv.prefix_inventory_all(*_exchanges(spark, folder, as_of), as_of), as_of)
 
 
 def exchanges_without_ranges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

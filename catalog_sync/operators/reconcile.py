@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_sync.operators.filters import any_differs, is_open
@@ -92,15 +92,28 @@ def sync_membership(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
     return kept.unionByName(new.select(*target.columns))
 
 
+def without_repeats(df: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+    """The same rows; a key that occurs twice stops the job instead of multiplying rows in the join that follows.
+
+    Rows are counted in the partitions that the join needs anyway.  A key with a NULL in it matches
+    nothing, so it may repeat.
+    """
+    repeated = (F.col("_n") > 1) & F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    shown = F.concat(F.lit(f"repeated key in {side}: "), F.to_json(F.struct(*keys)))
+    counted = df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return counted.where(F.when(repeated, F.raise_error(shown)).otherwise(F.lit(True))).drop("_n")
+
+
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str],
                 assignments: Mapping[str, str | Column]) -> DataFrame:
     """Correlated update: matched rows take ``assignments`` (target column ->
     source column or expression over source columns); unmatched rows stay.
 
-    ``source`` must be unique on ``keys``.
+    A key that ``source`` has twice is an error.
     """
     src_cols = {f"_u_{k}": (F.col(v) if isinstance(v, str) else v) for k, v in assignments.items()}
-    src = source.select(*keys, *[c.alias(n) for n, c in src_cols.items()]).withColumn("_u_hit", F.lit(True))
+    src = source.select(*keys, *[c.alias(n) for n, c in src_cols.items()])
+    src = without_repeats(src, keys, "the update's source").withColumn("_u_hit", F.lit(True))
     joined = target.join(src, list(keys), "left")
     hit = F.col("_u_hit").isNotNull()
     updated = joined.withColumns(
@@ -280,13 +293,16 @@ def merge_actions(current: DataFrame, incoming: DataFrame, keys: Sequence[str],
                   expired: DataFrame | None = None) -> DataFrame:
     """The merge decision per key between live target rows and tonight's rows.
 
-    ``current`` holds the live target rows (one per key); ``expired`` the keys
+    ``current`` holds the live target rows.  A key that it or ``incoming`` has
+    twice is an error. ``expired`` the keys
     expired tonight.  Returns ``keys + _action`` and both sides' columns
     (target ones prefixed ``_t_``): ``insert`` (``expire_insert`` when the key
     was just expired), ``version``, ``update``, ``keep`` or, for target-only
     keys, ``keep``/``expire``.
     """
     keys = list(keys)
+    current = without_repeats(current, keys, "the current rows")
+    incoming = without_repeats(incoming, keys, "tonight's rows")
     tcols = [c for c in current.columns if c not in keys]
     t = current.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in tcols]).withColumn("_in_t", F.lit(True))
     s = incoming.withColumn("_in_s", F.lit(True))

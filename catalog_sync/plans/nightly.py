@@ -54,14 +54,18 @@ def plan_account_types(soc: DataFrame, acc: DataFrame | None = None) -> DataFram
     return a.distinct()
 
 
+def attribute_findings(new_attributes: DataFrame) -> DataFrame:
+    """Notices for charges that need an attribute."""
+    return new_attributes.select(
+        F.lit("attribute").alias("kind"), F.col("charge_code").alias("item"),
+        F.format_string("WARNING:  Charge %s requires additional information.", "charge_code").alias("message"),
+    )
+
+
 def charge_findings(new_attributes: DataFrame, charge_actions: DataFrame, charges_next: DataFrame,
                     as_of) -> DataFrame:
     """Notices for charges: ones that need an attribute, and ones created
     tonight (with their ID and type)."""
-    attr = new_attributes.select(
-        F.lit("attribute").alias("kind"), F.col("charge_code").alias("item"),
-        F.format_string("WARNING:  Charge %s requires additional information.", "charge_code").alias("message"),
-    )
     created = charges_next.where(F.col("start_date") == ts_lit(as_of)).join(
         charge_actions.where(F.col("action").isin("insert", "expire_insert")).select("charge_code"), "charge_code",
         "left_semi",
@@ -71,17 +75,25 @@ def charge_findings(new_attributes: DataFrame, charge_actions: DataFrame, charge
         F.format_string("New Charge #%d (%s) created of type %s", "charge_id", "charge_code",
                         "charge_type_code").alias("message"),
     )
-    return attr.unionByName(new)
+    return attribute_findings(new_attributes).unionByName(new)
 
 
-def exchange_findings(general: DataFrame, all_pools: DataFrame) -> DataFrame:
+#: Kind and label of the warnings on each exchange table.
+EXCHANGE_LABELS = {"npanxx": ("exchange", "NPA/NXX"), "pag_npanxx": ("exchange_all", "pagNPA/NXX")}
+
+
+def exchange_warnings(exchanges: DataFrame, kind: str, label: str) -> DataFrame:
     """Warnings for exchanges with no open number range."""
-    def warn(df: DataFrame, kind: str, label: str) -> DataFrame:
-        return inv.exchanges_without_ranges(df).select(
-            F.lit(kind).alias("kind"), F.concat("npa", "nxx").alias("item"),
-            F.format_string(f"WARNING:  {label} %s/%s not found in npa_nxx_lr table.", "npa", "nxx").alias("message"),
-        )
-    return warn(general, "exchange", "NPA/NXX").unionByName(warn(all_pools, "exchange_all", "pagNPA/NXX"))
+    return inv.exchanges_without_ranges(exchanges).select(
+        F.lit(kind).alias("kind"), F.concat("npa", "nxx").alias("item"),
+        F.format_string(f"WARNING:  {label} %s/%s not found in npa_nxx_lr table.", "npa", "nxx").alias("message"),
+    )
+
+
+def exchange_findings(general: DataFrame, all_pools: DataFrame) -> DataFrame:
+    """The warnings on both exchange tables."""
+    return exchange_warnings(general, *EXCHANGE_LABELS["npanxx"]).unionByName(
+        exchange_warnings(all_pools, *EXCHANGE_LABELS["pag_npanxx"]))
 
 
 def sync_findings(spark: SparkSession, src: Mapping[str, DataFrame], as_of) -> DataFrame:

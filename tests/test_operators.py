@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalog_sync.functions.columns import (
@@ -29,11 +30,13 @@ from catalog_sync.operators.reconcile import (
     expire_missing,
     insert_missing,
     lift_edges,
+    merge_actions,
     replace_owned,
     scd_merge,
     sync_links,
     sync_links_revive,
     sync_membership,
+    update_from,
     upsert,
     upsert_with_tombstones,
 )
@@ -376,3 +379,15 @@ def test_edges_of_regrouped_charges_close_with_their_reverse(spark):
     out = edges_of_regrouped(edges, held, regrouped, AS_OF)
     assert _rows(out, "package_code", "related_package_code", "end_date", "expired") == [
         ("P1", "P2", T, "Y"), ("P2", "P1", T, "Y")]
+
+
+def test_repeated_keys_stop_updates_and_merges(spark):
+    target = spark.createDataFrame([(1, 5), (2, 6)], "k int, v int")
+    twice = spark.createDataFrame([(1, 7), (1, 8)], "k int, v int")
+    odd = spark.createDataFrame([(None, 7), (None, 8), (2, 9)], "k int, v int")
+    with pytest.raises(Exception, match="repeated key in the update's source"):
+        update_from(target, twice, ["k"], {"v": "v"}).collect()
+    assert sorted(map(tuple, update_from(target, odd, ["k"], {"v": "v"}).collect())) == [(1, 5), (2, 9)]
+    for current, incoming in ((target, twice), (twice, target)):
+        with pytest.raises(Exception, match="repeated key"):
+            merge_actions(current, incoming, ["k"], {"v": "plain"}).select("k", "_action").collect()

@@ -64,3 +64,21 @@ def test_purge_prunes_day_partitions(spark):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert re.search(r"PartitionFilters: \[[^\]]*log_day", plan)
     assert sorted(r[0] for r in kept.select("event_id").collect()) == [2, 3, 4]
+
+
+def test_first_night_tables_are_written_with_their_findings(spark, small_dir, monkeypatch):
+    from catalog_sync import jobs
+
+    stores = []
+    make = jobs._store
+    monkeypatch.setattr(jobs, "_store", lambda *args: stores.append(make(*args)) or stores[-1])
+    for job, table, kind in (
+        (jobs.charge_attributes, "charge_attributes", "attribute"),
+        (jobs.prefix_inventory, "npanxx", "exchange"),
+        (jobs.prefix_inventory_all, "pag_npanxx", "exchange_all"),
+        (jobs.number_locations, "phone_number_location", None),
+    ):
+        rows = job(spark, small_dir)
+        assert stores[-1].read(table).count() == rows.count() > 0
+        if kind:
+            assert {r["kind"] for r in stores[-1].read("findings").collect()} == {kind}
