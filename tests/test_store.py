@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+from catalog_sync.session import work_dir
 from catalog_sync.sources.sinks import CatalogStore
 
 
@@ -43,3 +44,10 @@ def test_open_without_manifest_needs_create(spark):
     with pytest.raises(AnalysisException):
         CatalogStore.open(spark, root)
     assert CatalogStore.open(spark, root, create=True).snapshot() == {}
+
+
+def test_partitioned_table_without_rows_keeps_its_columns(spark):
+    store = CatalogStore(spark, work_dir(spark, "empty"))
+    rows = spark.createDataFrame([(1, "a")], "v int, day string")
+    assert store.replace("t", rows.where("v > 1"), ["day"]).schema.names == ["v", "day"]
+    assert store.replace("t", rows, ["day"]).count() == 1
