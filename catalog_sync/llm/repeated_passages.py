@@ -1,16 +1,20 @@
-"""Passages that several texts share, by a sparse suffix array.
+"""Passages that several texts share, by sparse suffixes.
 
 A full suffix array would hold a suffix for every word.  Here only those at
 minimisers stay: of each stretch of words, the place whose next words have the
 smallest hash.  Equal stretches pick the same place, so any two passages of
 ``min_words`` equal words share a suffix.
 
-1. Suffixes are sorted by their first words; one whose neighbour starts alike
-   marks a possible repeat.
-2. There the match is extended: every passage of ``min_words`` words around the
-   shared place, from the furthest to the left to the furthest to the right, is
-   compared with those around its neighbours.
+1. Suffixes that start alike, by a hash of their first words, mark possible
+   repeats.
+2. There the match is extended: the passages of ``min_words`` words around the
+   shared place, from the furthest to the left to the furthest to the right, are
+   compared with those around all others.  The neighbour in sorted order would
+   not do: it has the longest match to the right, while another suffix may share
+   more to the left.
 3. Passages found twice join to spans of any length.
+
+Suffixes with equal surroundings, as copies have them, are compared as one.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,42 +101,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pa.RecordBatch.from_arrays([pa.array(_Suffixes(batch["text"], min_words).key.view(np.int64))], names=["key"])
 
     alike = texts.select("text").mapInArrow(suffixes, "key long").groupBy("key").count().where("count > 1")
-    shared = marked_slots(alike, F.col("key"))
-
-    def around(batches):
-        for batch in text_blocks(batches):
-            found = _Suffixes(batch["text"], min_words)
-            if not len(found.key):
-                continue
-            kept = np.flatnonzero(in_marked(shared.value, found.key))
-            n = found.n[kept]
-            ends = np.append(0, np.cumsum(n))
-            flat = found.passages[np.repeat(found.first[kept] - ends[:-1], n) + np.arange(n.sum())]
-            sums = np.append(np.uint64(0), np.cumsum(mixed(flat + np.repeat(found.key[kept], n))))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["id"].take(pa.array(found.text[kept])),
-                    pa.array(found.start[kept].astype(np.int32)),
-                    pa.array(found.key[kept].view(np.int64)),
-                    pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.view(np.int64))),
-                ],
-                names=["id", "start", "key", "block", "passages"],
-            )
+    hashed = texts.select("*", F.xxhash64("id").alias("id_hash"))
+    places = stored(_places(hashed, marked_slots(alike, F.col("key")), min_words), "passage-places")
 
-    longs = T.ArrayType(T.LongType())
-    schema = T.StructType(
-        [texts.schema["id"], T.StructField("start", T.IntegerType()), *(T.StructField(c, T.LongType()) for c in ("key", "block")), T.StructField("passages", longs)]
-    )
-    places = stored(texts.mapInArrow(around, schema), "passages")
-
-    # Equal surroundings are one block; only blocks of one suffix that differ are compared passage by passage.
-    blocks = places.groupBy("key", "block").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
-    blocks = stored(blocks, "passage-blocks")
+    # Equal surroundings are one block, known by its first place.
+    first = F.min(F.struct("id", "start", "place")).alias("first")
+    blocks = stored(places.groupBy("key", "block").agg(F.count("*").alias("n"), first), "passage-blocks")
     several = blocks.groupBy("key").agg(F.count("*").alias("blocks"), F.sum("n").alias("places")).where("places > 1")
-    blocks = blocks.join(several, "key")
+    blocks = stored(blocks.join(several.drop("places"), "key"), "repeated-blocks")
+
+    # Only blocks of one suffix that differ are compared passage by passage.
+    differing = blocks.where("blocks > 1").select("key", "block", "n", "first")
     opened = (
-        places.join(blocks.where("blocks > 1").select("key", "block", "n", "first"), ["key", "block"])
+        _passages(hashed, marked_slots(differing, F.col("first.place")), min_words)
+        .join(differing, ["key", "block"])
         .where("id = first.id AND start = first.start")
         .dropDuplicates(["key", "block"])
         .select("key", "block", "n", "id", "start", F.posexplode("passages").alias("offset", "passage"))
@@ -142,32 +125,99 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     offsets = (
         opened.join(twice, "passage")
         .groupBy("key", "block")
-        .agg(F.collect_list("offset").alias("offsets"), F.collect_list(F.when(place == F.col("earliest"), F.col("offset"))).alias("earliest"))
+        .agg(F.collect_list("offset").alias("repeated"), F.collect_list(F.when(place == F.col("earliest"), F.col("offset"))).alias("kept"))
     )
-    whole = blocks.where("blocks = 1").select("key", "block", "first", F.lit(None).cast("array<int>").alias("offsets"), F.lit(None).cast("array<int>").alias("earliest"))
-    parts = blocks.where("blocks > 1").join(offsets, ["key", "block"]).select("key", "block", "first", "offsets", "earliest")
+    none = F.lit(None).cast("array<int>")
+    whole = blocks.where("blocks = 1").select("key", "block", "first", none.alias("repeated"), none.alias("kept"))
+    parts = differing.join(offsets, ["key", "block"]).select("key", "block", "first", "repeated", "kept")
     own = (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start"))
-    every = F.sequence(F.lit(0), F.size("passages") - 1)
     found = places.join(whole.union(parts), ["key", "block"]).select(
-        "id",
-        "start",
-        F.coalesce("offsets", every).alias("repeated"),
-        F.when(own, F.coalesce("earliest", every)).otherwise(F.array().cast("array<int>")).alias("kept"),
+        "id", F.struct("start", "passages", "repeated", F.when(own, F.col("kept")).otherwise(F.array().cast("array<int>")).alias("kept")).alias("block")
     )
 
     @F.pandas_udf(f"repeated {SPANS}, surplus {SPANS}")
     def joined(blocks: pd.Series) -> pd.DataFrame:
         rows = []
         for found in blocks:
-            repeated = {b["start"] + i for b in found for i in b["repeated"]}
-            kept = {b["start"] + i for b in found for i in b["kept"]}
+            repeated = {at for b in found for at in _starts(b, "repeated")}
+            kept = {at for b in found for at in _starts(b, "kept")}
             rows.append((_spans(repeated, min_words), _without(_spans(repeated - kept, min_words), _spans(kept, min_words))))
         return pd.DataFrame(rows, columns=["repeated", "surplus"])
 
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "repeated", "kept")).alias("blocks")).select("id", joined("blocks").alias("spans"))
+    spans = found.groupBy("id").agg(F.collect_list("block").alias("blocks")).select("id", joined("blocks").alias("spans"))
     return spans.select(F.col("id").alias(id_col), "spans.repeated", "spans.surplus")
 
 
+def _starts(block, which: str):
+    """Where the passages of a block start; without a list, all of them count."""
+    offsets = block[which]
+    return (block["start"] + i for i in (range(block["passages"]) if offsets is None else offsets))
+
+
+def _place_marks(id_hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return mixed(id_hashes + mixed(starts.astype(np.uint64) + np.uint64(1)))
+
+
+def _places(texts: DataFrame, shared: Broadcast, min_words: int) -> DataFrame:
+    """A narrow row for each suffix with a marked key: its place, and one hash for all passages around it."""
+
+    def run(batches):
+        for batch in text_blocks(batches):
+            found = _Suffixes(batch["text"], min_words)
+            if not len(found.key):
+                continue
+            kept = np.flatnonzero(in_marked(shared.value, found.key))
+            text, start = found.text[kept], found.start[kept]
+            sums = np.add.reduceat(mixed(found.passages + np.repeat(found.key, found.n)), found.first)[kept]
+            marks = _place_marks(batch["id_hash"].to_numpy().view(np.uint64)[text], start)
+            longs = [pa.array(x.view(np.int64)) for x in (found.key[kept], sums, marks)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(found.n[kept].astype(np.int32)), *longs],
+                names=["id", "start", "passages", "key", "block", "place"],
+            )
+
+    ints = [T.StructField(c, T.IntegerType()) for c in ("start", "passages")]
+    longs = [T.StructField(c, T.LongType()) for c in ("key", "block", "place")]
+    return texts.mapInArrow(run, T.StructType([texts.schema["id"], *ints, *longs]))
+
+
+def _passages(texts: DataFrame, wanted: Broadcast, min_words: int) -> DataFrame:
+    """The hashes of all passages around each suffix whose place is marked."""
+
+    def run(batches):
+        for batch in text_blocks(batches):
+            found = _Suffixes(batch["text"], min_words)
+            if not len(found.key):
+                continue
+            marks = _place_marks(batch["id_hash"].to_numpy().view(np.uint64)[found.text], found.start)
+            kept = np.flatnonzero(in_marked(wanted.value, marks))
+            n = found.n[kept]
+            ends = np.append(0, np.cumsum(n))
+            flat = found.passages[np.repeat(found.first[kept] - ends[:-1], n) + np.arange(n.sum())]
+            sums = np.add.reduceat(mixed(found.passages + np.repeat(found.key, found.n)), found.first)[kept]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["id"].take(pa.array(found.text[kept])),
+                    pa.array(found.start[kept].astype(np.int32)),
+                    pa.array(found.key[kept].view(np.int64)),
+                    pa.array(sums.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.view(np.int64))),
+                ],
+                names=["id", "start", "key", "block", "passages"],
+            )
+
+    longs = [T.StructField(c, T.LongType()) for c in ("key", "block")]
+    schema = T.StructType(
+        [
+            T.StructField("id", texts.schema["id"].dataType),
+            T.StructField("start", T.IntegerType()),
+            *longs,
+            T.StructField("passages", T.ArrayType(T.LongType())),
+        ]
+    )
+    return texts.mapInArrow(run, schema)
+
+
 def _spans(starts: set[int], width: int) -> list[dict[str, int]]:
     out: list[dict[str, int]] = []
     for at in sorted(starts):
