@@ -118,47 +118,63 @@ def _shingle_counts(described: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def _probes(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Each set's rarest shingles, as many as make sure that a partner shares one of them."""
+def _rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """A set's rarest shingles, rarest first, as many as make sure that a partner shares one of them."""
+    n = len(shingles)
+    often = counts[_slots(shingles)]
+    take = n - -(-percent * n // 100) + 1 if n else 0
+    if not 0 < take < n:
+        return shingles[np.argsort(often, kind="stable")[:take]]
+    edge = np.partition(often, take - 1)[take - 1]  # ``shingles`` are sorted, so equal counts keep the order of the hashes
+    near = np.flatnonzero(often <= edge)
+    return shingles[near[np.argsort(often[near], kind="stable")][:take]]
+
+
+def _probes(docs: DataFrame, first: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
+    """The rarest shingles of each set in ``first`` that another set has among its rarest too.
+
+    Most of them stand in one set only.  A first pass ships the bare hashes to
+    find the others, so that only those take a whole row along.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
+    chosen = marked_slots(first, F.xxhash64("first_id"))
+    hashed = docs.where("id IS NOT NULL").select("*", F.xxhash64("id").alias("hash"))
+
+    def own(batch):
+        return batch.filter(pa.array(in_marked(chosen.value, batch["hash"].to_numpy().view(np.uint64))))
+
+    def bare(batches):
+        for batch in text_blocks(batches):
+            found = [_rarest(x, shared.value, percent) for x in _sets(own(batch)["text"], size)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], names=["token"])
+
+    several = hashed.select("text", "hash").mapInArrow(bare, "token long").groupBy("token").count().where("count > 1")
+    common = marked_slots(several, F.col("token"))
 
     def run(batches):
-        counts = shared.value
         for batch in text_blocks(batches):
-            sizes, tokens = [], []
+            batch = own(batch)
+            sizes, tokens, places = [], [], []
             for shingles in _sets(batch["text"], size):
-                n = len(shingles)
-                often = counts[_slots(shingles)]
-                take = n - -(-percent * n // 100) + 1 if n else 0
-                if 0 < take < n:  # ``shingles`` are sorted, so equal counts keep the order of the hashes
-                    edge = np.partition(often, take - 1)[take - 1]
-                    near = np.flatnonzero(often <= edge)
-                    near = near[np.argsort(often[near], kind="stable")][:take]
-                else:
-                    near = np.argsort(often, kind="stable")[:take]
-                sizes.append(n)
-                tokens.append(shingles[near])
-            ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+                found = _rarest(shingles, shared.value, percent)
+                at = np.flatnonzero(in_marked(common.value, found))
+                sizes.append(len(shingles))
+                tokens.append(found[at])
+                places.append(at)
+            ends = pa.array(np.cumsum([0, *map(len, tokens)]).astype(np.int32))
             flat = np.concatenate([np.zeros(0, np.uint64), *tokens])
+            at = np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int32)
+            lists = [pa.array(flat.view(np.int64)), pa.array(at), pa.array(shared.value[_slots(flat)] > _HOT)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["id"],
-                    pa.array(sizes, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(counts[_slots(flat)] > _HOT)),
-                ],
-                names=["id", "n", "tokens", "hot"],
+                [batch["id"], pa.array(sizes, pa.int32()), *[pa.ListArray.from_arrays(ends, x) for x in lists]],
+                names=["id", "n", "tokens", "places", "hot"],
             )
 
+    lists = {"tokens": T.LongType(), "places": T.IntegerType(), "hot": T.BooleanType()}
     schema = T.StructType(
-        [
-            docs.schema["id"],
-            T.StructField("n", T.LongType()),
-            T.StructField("tokens", T.ArrayType(T.LongType())),
-            T.StructField("hot", T.ArrayType(T.BooleanType())),
-        ]
+        [docs.schema["id"], T.StructField("n", T.IntegerType()), *(T.StructField(c, T.ArrayType(kind)) for c, kind in lists.items())]
     )
-    return docs.mapInArrow(run, schema)
+    return hashed.mapInArrow(run, schema).where("size(tokens) > 0")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -211,18 +227,15 @@ def similar_documents(
     first = rows.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*marks).agg(F.min("id").alias("first_id"))
     first = stored(first, "set-classes")
 
-    sets = _probes(named, shingle_words, percent, counts)
+    sets = _probes(named, first, shingle_words, percent, counts)
     sets = sets.join(first.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
-    posted = (
-        sets.select("id", "n", F.posexplode(F.arrays_zip("tokens", "hot")))
-        .select(
-            F.col("col.tokens").alias("token"),
-            F.when(F.col("col.hot"), F.pmod(F.xxhash64("id"), F.lit(_SALTS))).otherwise(0).cast("int").alias("salt"),
-            "id",
-            F.col("n").cast("int").alias("n"),
-            (F.col("n") - F.col("pos")).cast("int").alias("left"),
-            F.col("col.hot").alias("hot"),
-        )
+    posted = sets.select("id", "n", F.explode(F.arrays_zip("tokens", "places", "hot"))).select(
+        F.col("col.tokens").alias("token"),
+        F.when(F.col("col.hot"), F.pmod(F.xxhash64("id"), F.lit(_SALTS))).otherwise(0).cast("int").alias("salt"),
+        "id",
+        "n",
+        (F.col("n") - F.col("col.places")).alias("left"),
+        F.col("col.hot").alias("hot"),
     )
     # The most central set of a shingle: few rarer shingles stand before it.
     place = Window.partitionBy("token", "salt").orderBy(F.col("n") - F.col("left"), "id")
