@@ -5,13 +5,15 @@ it kept.  ``run`` applies them to ``<sf_dir>/documents.parquet`` and writes each
 stage's result to the shared checkpoint folder before the next one starts.
 
 A document is known by its id and text together, so rows that repeat an id with
-another text are judged each by its own.
+another text are judged each by its own.  Rows that repeat both are one document to
+every stage; the one for near duplicates keeps a single row of it.  Columns
+beside those of documents are kept as they are, whatever their names.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_sync.llm.byte_pairs import byte_pair_round_trip
@@ -23,50 +25,57 @@ from catalog_sync.llm.storage import stored
 from catalog_sync.llm.string_tiling import leaked_items
 
 
-def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(_key().alias("key"), "text")
+    """``key, text, row``: each document whole in ``row``, out of reach of the columns that a stage adds."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.select(key.alias("key"), "text", F.struct("*").alias("row"))
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language (null texts, texts without letters) and fill in missing languages."""
     found = language_of(docs, fit_languages(docs))("text")["language"]
-    kept = docs.withColumn("_found", found).where(F.col("_found") != UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    kept = _keyed(docs).select("row", found.alias("found")).where(F.col("found") != UNKNOWN)
+    return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "found")).alias("row")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by similar word shingles, keep the one with the smallest id."""
-    groups = similar_documents(_keyed(docs), "key")
-    others = groups.where("key <> component_id").select("key")
-    return docs.withColumn("key", _key()).join(others, "key", "left_anti").dropDuplicates(["key"]).select(docs.columns)
+    """Of documents that are linked by similar word shingles, keep the one with the smallest id.
+
+    Documents without words are linked with none and stay, one row for each id.
+    """
+    rows = _keyed(docs)
+    others = similar_documents(rows.select("key", "text"), "key").where("key <> component_id").select("key")
+    return rows.join(others, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has already; documents with nothing else go."""
-    spans = repeated_passages(_keyed(docs), "key").where(F.size("surplus") > 0).select("key", "surplus")
+    """Cut passages that an earlier document has already; documents with nothing else go.
+
+    Documents without such a passage stay as they are, null and empty texts too.
+    """
+    rows = _keyed(docs)
+    spans = repeated_passages(rows.select("key", "text"), "key").where(F.size("surplus") > 0).select("key", "surplus")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, surplus: pd.Series) -> pd.Series:
         return pd.Series([cut_words(text, found) for text, found in zip(texts, surplus, strict=True)], dtype=object)
 
-    joined = docs.withColumn("key", _key()).join(spans, "key", "left")
-    text = cut("text", F.coalesce("surplus", F.array().cast(SPANS)))
-    left = joined.withColumn("text", text).where("surplus IS NULL OR trim(text) <> ''")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    joined = rows.join(spans, "key", "left")
+    left = joined.select("row", "surplus", cut("text", F.coalesce("surplus", F.array().cast(SPANS))).alias("left"))
+    left = left.where("surplus IS NULL OR trim(left) <> ''")
+    n_chars = F.length("left").cast(docs.schema["n_chars"].dataType)
+    return left.select(F.col("row").withField("text", F.col("left")).withField("n_chars", n_chars).alias("row")).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
-    leaks = leaked_items(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "key")
-    return docs.withColumn("key", _key()).join(leaks.select("key").distinct(), "key", "left_anti").select(docs.columns)
+    """Drop documents that hold most of a benchmark item; null and empty texts hold none."""
+    rows = _keyed(docs)
+    leaks = leaked_items(rows.select("key", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "key")
+    return rows.join(leaks.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text (packed, little-endian, 32 bits), and whether they decode to the same text."""
+    """Token ids of each text (packed, little-endian, 32 bits), and whether they decode to the same text; a null text has none."""
     both = byte_pair_round_trip(docs, tokenizer_file())
     tokens = docs.select("doc_id", "lang", "source", "text", both("text").alias("both"))
     return tokens.select(
