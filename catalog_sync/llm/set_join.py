@@ -193,9 +193,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
             yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["id", "set"])
 
     schema = T.StructType([docs.schema["id"], T.StructField("set", T.ArrayType(T.LongType()))])
-    # The slots let few texts through but the wanted ones, so the others need no shuffle.
+    # The slots let few texts through but the wanted ones; the joins below leave those few out.
     sets = docs.where("id IS NOT NULL").select("*", F.xxhash64("id").alias("hash")).mapInArrow(run, schema)
-    sets = stored(sets.join(wanted, "id", "left_semi"), "opened-sets")
+    sets = stored(sets, "opened-sets")
     left = sets.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("id").alias("b"), F.col("set").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))

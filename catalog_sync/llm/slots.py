@@ -2,7 +2,7 @@
 
 A hash falls into one of ``2 ** SLOT_BITS`` slots.  A marked slot may also let
 other hashes through, never hold a wanted one back, so an exact join follows.
-The table has 4 MB whatever the data's size; the fuller it is, the more rows
+The table has 16 MB whatever the data's size; the fuller it is, the more rows
 pass to the join.
 """
 
@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOT_BITS = 25
+SLOT_BITS = 27
 
 
 def slot_of(hashed: Column) -> Column:
