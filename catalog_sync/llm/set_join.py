@@ -180,27 +180,31 @@ def _probes(docs: DataFrame, first: DataFrame, size: int, percent: int, counts:
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose whole sets are similar enough."""
     pairs = stored(pairs, "set-pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-
-    shared = marked_slots(wanted, F.xxhash64("id"))
+    ends_a, ends_b = (marked_slots(pairs, F.xxhash64(end)) for end in ("a", "b"))
 
     def run(batches):
         for batch in text_blocks(batches):
-            batch = batch.filter(pa.array(in_marked(shared.value, batch["hash"].to_numpy().view(np.uint64))))
+            hashes = batch["hash"].to_numpy().view(np.uint64)
+            is_a, is_b = in_marked(ends_a.value, hashes), in_marked(ends_b.value, hashes)
+            batch = batch.filter(pa.array(is_a | is_b))
             sets = list(_sets(batch["text"], size))
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["id", "set"])
+            roles = [pa.array(x[is_a | is_b]) for x in (is_a, is_b)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), *roles], names=["id", "set", "is_a", "is_b"]
+            )
 
-    schema = T.StructType([docs.schema["id"], T.StructField("set", T.ArrayType(T.LongType()))])
+    schema = T.StructType([docs.schema["id"], T.StructField("set", T.ArrayType(T.LongType())), *(T.StructField(c, T.BooleanType()) for c in ("is_a", "is_b"))])
     # The slots let few texts through but the wanted ones; the joins below leave those few out.
     sets = docs.where("id IS NOT NULL").select("*", F.xxhash64("id").alias("hash")).mapInArrow(run, schema)
     sets = stored(sets, "opened-sets")
-    left = sets.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("set").alias("set_b"))
+    # Few sets lead a group, so each side takes only the sets that stand on it.
+    left = sets.where("is_a").select(F.col("id").alias("a"), F.col("set").alias("set_a"))
+    right = sets.where("is_b").select(F.col("id").alias("b"), F.col("set").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
-    return stored(pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b"), "links")
+    return stored(pairs.join(right, "b").join(left, "a").where(100 * both >= percent * union).select("a", "b"), "links")
 
 
 def _reach(left: str, other_left: str, n: str, other_n: str, percent: int):
