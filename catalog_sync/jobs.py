@@ -317,9 +317,8 @@ def package_bogo_edges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 def _conflict_edges(spark, s, packages, as_of):
     charges = _first_night_charges(spark, s)[2]
-    edges = ch.charge_conflict_pairs(charges)
     links = lnk.package_charge_staging(packages, charges.select("charge_code"), s["soc"], s["rated_feature"], as_of)
-    return rel.package_conflict_edges(edges, links, packages, as_of)
+    return rel.package_group_edges(charges, links, packages, as_of)
 
 
 def package_conflict_edges(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -64,6 +64,30 @@ def package_conflict_edges(charge_edges: DataFrame, package_charges: DataFrame,
     )
 
 
+def package_group_edges(charges: DataFrame, package_charges: DataFrame, packages: DataFrame, as_of) -> DataFrame:
+    """What :func:`package_conflict_edges` gives for charges as they are grouped now.
+
+    Open packages with charges of one conflict group share a ``?`` edge, those
+    with the same charge of a group an ``X`` edge.  Each package meets the group
+    once, so the pairs of charges, which grow with the square of a group, are
+    never built.  A charge without a conflict group gives no edge.
+    """
+    open_codes = packages.where(is_open("end_date", as_of)).select("package_code")
+    held = (
+        package_charges.where(is_open("end_date", as_of)).select("package_code", "charge_code")
+        .join(open_codes, "package_code", "left_semi")
+        .join(charges.where(F.col("conflict_code").isNotNull()).select("charge_code", "conflict_code"), "charge_code")
+    )
+
+    def sharing(column: str, code: str) -> DataFrame:
+        a = held.select(column, "package_code").distinct()
+        b = a.withColumnRenamed("package_code", "related_package_code")
+        return a.join(b, column).select(*EDGE_KEYS, F.lit(code).alias("relationship_code"))
+
+    edges = sharing("conflict_code", "?").unionByName(sharing("charge_code", "X"))
+    return edges.groupBy(*EDGE_KEYS).agg(F.max("relationship_code").alias("relationship_code"))
+
+
 def package_reduced_edges(packages: DataFrame, soc_relation: DataFrame, as_of) -> DataFrame:
     """``R`` edges for effective type-``F`` relations from a live ``RED``
     package to a live package.  The edge runs destination -> source, while

@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 
 from catalog_sync.operators.reconcile import sync_links
 from catalog_sync.operators.sets import union_by_priority
+from catalog_sync.plans.charges import charge_conflict_pairs
+from catalog_sync.plans.relationships import package_conflict_edges, package_group_edges
 
 AS_OF = "2026-06-01 00:00:00"
 T = dt.datetime(2026, 6, 1)
@@ -265,3 +267,26 @@ def test_update_and_overrides_match_row_rules(spark, target, source):
     assert sorted(got, key=repr) == sorted(want, key=repr)
     got = sorted(tuple(r) for r in apply_overrides(t, s, ["k"], "v").select("k", "v").collect())
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+held_st = st.lists(st.tuples(st.sampled_from("PQRS"), st.sampled_from("abcd"), st.sampled_from(ENDS)), max_size=9)
+groups_st = st.lists(st.sampled_from(["g", "h", None]), min_size=4, max_size=4)
+
+
+@SLOW
+@given(held=held_st, groups=groups_st)
+def test_package_edges_through_conflict_groups(spark, held, groups):
+    """Packages P to R are open, S has ended; charge pairs, lifted one by one, give the same edges."""
+    group = dict(zip("abcd", groups, strict=True))
+    expected = {}
+    for p, a, p_end in held:
+        for q, b, q_end in held:
+            if "S" not in (p, q) and _is_open(p_end) and _is_open(q_end) and group[a] and group[a] == group[b]:
+                expected[p, q] = max(expected.get((p, q), "?"), "X" if a == b else "?")
+    charges = spark.createDataFrame(list(group.items()), "charge_code string, conflict_code string")
+    links = spark.createDataFrame(held, "package_code string, charge_code string, end_date timestamp_ntz")
+    packages = spark.createDataFrame([(p, T if p == "S" else None) for p in "PQRS"], "package_code string, end_date timestamp_ntz")
+    rows = sorted((*pair, code) for pair, code in expected.items())
+    assert sorted(map(tuple, package_group_edges(charges, links, packages, AS_OF).collect())) == rows
+    lifted = package_conflict_edges(charge_conflict_pairs(charges), links, packages, AS_OF)
+    assert sorted(map(tuple, lifted.collect())) == rows
