@@ -13,50 +13,116 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 LENGTHS = (3, 4, 5)
 
-#: Invented URLs that a filter for web text should let through (0) or block (1).
+#: Invented URLs that a filter for web text should let through (0) or block (1): host, path, label.
 LABELLED_URLS = [
-    ("www.city-library.example.com", "/en/opening-hours", 0),
-    ("blog.gardening.example.net", "/en/2021/roses.html", 0),
-    ("news.harbour-post.example.com", "/en/local/482", 0),
-    ("m.recipes.example.org", "/fr/soupe/12", 0),
-    ("university.example.edu", "/research/papers/77", 0),
-    ("docs.software.example.org", "/en/manual/index.html", 0),
-    ("www.museum.example.net", "/de/ausstellung/5", 0),
-    ("travel.mountain-huts.example.com", "/es/rutas/31", 0),
-    ("weather.example.org", "/en/forecast", 0),
-    ("forum.woodwork.example.net", "/en/thread/9081", 0),
-    ("www.theatre.example.com", "/en/programme/", 0),
-    ("history.example.org", "/en/article/640", 0),
-    ("m.railway-times.example.com", "/de/fahrplan/8", 0),
-    ("school.example.net", "/en/lessons/maths", 0),
-    ("blog.ornithology.example.org", "/en/373", 0),
-    ("www.thornton-hospital.example.com", "/en/wards/4.html", 0),
-    ("shop.books.example.net", "/en/novels/210", 0),
-    ("other.example.com", "/en/671", 0),
-    ("there.example.net", "/fr/825", 0),
-    ("www.another.example.org", "/es/797", 0),
-    ("blog.nation.example.com", "/en/960", 0),
-    ("m.then.example.net", "/de/612", 0),
-    ("casino-royal.example.com", "/en/slots", 1),
-    ("www.online-casino.example.net", "/play/roulette", 1),
-    ("win-big-jackpot.example.com", "/bonus", 1),
-    ("poker-win.example.org", "/en/tables", 1),
-    ("free-bets-now.example.net", "/odds", 1),
-    ("sports-bets.example.com", "/en/free-bets", 1),
-    ("cheap-meds.example.com", "/en/buy-pills", 1),
-    ("m.discount-pills.example.net", "/order/cheap", 1),
-    ("pills-without-prescription.example.org", "/en/1", 1),
-    ("adult-videos.example.com", "/en/xxx", 1),
-    ("www.adult-chat.example.net", "/adult/9", 1),
-    ("xxx-cams.example.org", "/de/live", 1),
-    ("ads-server.example.com", "/click", 1),
-    ("track-clicks.example.net", "/ads/track", 1),
-    ("m.ad-tracker.example.com", "/pixel", 1),
-    ("link-farm.example.org", "/en/spam", 1),
-    ("spam-links.example.net", "/farm/44", 1),
-    ("www.seo-spam.example.com", "/en/728", 1),
-    ("free-money-fast.example.com", "/loan", 1),
-    ("replica-watches-cheap.example.net", "/en/sale", 1),
+    (host, f"/{path}", label)
+    for label, urls in enumerate(
+        (
+            """
+            www.city-library.example.com/visit/opening-hours
+            gardening-notes.example.net/2021/05/pruning-roses.html
+            harbour-post.example.com/local/council-meets-on-bridge
+            recipes.example.org/soupe-a-l-oignon
+            physics.university.example.edu/research/papers/neutron-stars.pdf
+            docs.imaging-toolkit.example.org/manual/install.html
+            museum.example.net/ausstellungen/keramik
+            mountain-huts.example.com/rutas/valle-norte
+            weather-service.example.org/forecast/coast
+            forum.woodwork.example.net/viewtopic.php
+            theatre.example.com/programme/autumn
+            encyclopedia.example.org/wiki/Bronze_Age
+            railway-times.example.com/fahrplan/regional
+            primary-school.example.net/lessons/fractions
+            birdwatchers.example.org/species/curlew
+            hospital.example.com/patients/visiting.html
+            bookshop.example.net/fiction/new-arrivals
+            parliament.example.org/debates/2019/transport-bill
+            code-review-tips.example.com/posts/naming-things
+            chess-club.example.org/results/round-four
+            astronomy.example.net/guide/telescopes
+            lawfirm.example.com/articles/tenancy-agreements
+            villagehall.example.org/events/
+            cycling-magazine.example.com/reviews/touring-bikes
+            translation.example.net/glossaire/marine
+            farmers-union.example.org/news/harvest-report
+            music-school.example.com/courses/cello
+            bank.example.com/help/savings-accounts
+            en.travel-diary.example.net/iceland/day-3
+            blog.example.org/about
+            news.valley-times.example.com/en/politics/budget-vote
+            news.island-post.example.net/sport/rowing-final
+            www.gardening-school.example.org/courses/roses
+            www.art-museum.example.com/en/visit/tickets
+            library.university.example.edu/catalogue/search
+            www.history-museum.example.net/exhibitions/bronze-age
+            blog.mountain-guides.example.com/2018/11/winter-routes
+            docs.database.example.org/en/latest/install.html
+            forum.cycling.example.net/thread/wheel-repair
+            wiki.astronomy.example.org/wiki/Neutron_star
+            recipes.grandmother.example.com/desserts/apple-cake
+            www.city-hospital.example.org/en/departments/surgery
+            www.regional-weather.example.net/forecast/mountains
+            www.orchestra.example.com/programme/spring
+            school-library.example.org/reading-list/history
+            www.town-council.example.net/meetings/2020/minutes.html
+            blog.woodwork.example.com/posts/oak-table
+            travel-notes.example.org/fr/normandie/plages
+            journal.physics.example.edu/articles/2017/optics.pdf
+            """,
+            """
+            royal-casino-slots.example.com/spin/free-spins
+            play-roulette-online.example.net/register/bonus
+            jackpot-winner.example.com/claim-prize
+            poker-cash.example.org/deposit-bonus
+            bet-today.example.net/live-betting/odds
+            cheap-viagra.example.com/order-now
+            pharmacy-no-prescription.example.net/buy/pills
+            diet-pills-discount.example.org/buy-cheap
+            xxx-videos.example.com/free-porn
+            adult-webcams.example.net/sexy/live-girls
+            hot-singles-dating.example.org/adult/meet-now
+            ads.clickserver.example.com/banner/click
+            adtracker.example.net/pixel.gif
+            track.affiliate-links.example.com/redirect
+            seo-backlinks.example.org/buy-links
+            link-exchange-farm.example.net/directory/links
+            spam-comments.example.com/post-spam
+            payday-loans-fast.example.com/apply-now
+            get-rich-quick.example.net/earn-money-online
+            free-bitcoin-doubler.example.org/deposit
+            replica-watches.example.com/cheap-rolex
+            free-giftcards.example.net/survey/claim
+            cracked-software.example.org/keygen/download
+            torrent-warez.example.com/full-download
+            miracle-cure.example.net/buy-now/discount
+            account-verify-login.example.com/secure/update-password
+            winbigslots.example.org/casino
+            sexshop.example.net/xxx/toys
+            cheapmeds.example.com/pills/no-rx
+            popunder-ads.example.org/serve/popup
+            online-casino-bonus.example.net/slots/free-spins
+            mega-slots-casino.example.org/play/jackpot
+            poker-casino-online.example.com/register/bonus
+            free-bet-bonus.example.org/betting/odds
+            buy-cheap-pills.example.com/order/viagra
+            online-pharmacy-pills.example.org/cheap/no-prescription
+            free-porn-xxx.example.net/videos/adult
+            live-adult-webcams.example.com/xxx/girls
+            adult-dating-now.example.net/meet/singles
+            click-ads-server.example.net/banner/redirect
+            ads-tracker.example.org/click/pixel
+            buy-backlinks-seo.example.com/links/cheap
+            spam-links-directory.example.org/seo/links
+            fast-cash-loans.example.net/apply/payday
+            earn-free-money.example.com/online/cash-now
+            free-bitcoin-bonus.example.net/claim/deposit
+            cheap-replica-bags.example.org/buy-now
+            free-download-crack.example.com/keygen/warez
+            win-free-prize.example.org/claim/giftcard
+            """,
+        )
+    )
+    for host, _, path in (url.partition("/") for url in urls.split())
 ]
 
 

@@ -162,3 +162,16 @@ def test_url_rules_come_before_the_learnt_verdict(spark):
         host, path, rule, verdict = urls[row.url]
         assert (row.host, row.path, row.rule) == (host, path, rule)
         assert row.verdict == verdict or verdict is None and row.verdict in ("allow", "block")
+
+
+def test_url_verdicts_on_labels_held_out(spark):
+    """Each labelled url is judged by a model that did not learn from it."""
+    right = 0
+    for fold in range(5):
+        learnt = [u for i, u in enumerate(LABELLED_URLS) if i % 5 != fold]
+        model = fit_urls(spark.createDataFrame(learnt, "host string, path string, blocked int"))
+        held_out = [(f"https://{host}{path}", blocked) for host, path, blocked in LABELLED_URLS[fold::5]]
+        judged = judged_urls(spark.createDataFrame(held_out, "url string, blocked int"), model)
+        right += judged.where("(verdict = 'block') = (blocked = 1)").count()
+    print(f"{right} of {len(LABELLED_URLS)} held-out urls judged right")
+    assert right >= 0.7 * len(LABELLED_URLS)
