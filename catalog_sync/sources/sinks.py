@@ -19,10 +19,12 @@ from catalog_sync.session import as_timestamp
 
 def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace every row of the table at ``path`` with ``df``; with
-    ``partition_by``, one folder per value and one file per folder.  Without
-    rows there is one empty file, which keeps the columns."""
+    ``partition_by``, one folder per value.  A value's rows are gathered in one
+    file, or in several written side by side where they, or the values
+    shuffled with them, are many.  Without rows there is one empty file, which
+    keeps the columns."""
     if partition_by:
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         if df.sparkSession.read.schema(df.schema).parquet(path).isEmpty():
             df.limit(0).write.mode("overwrite").parquet(path)
     else:

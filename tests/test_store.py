@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from catalog_sync.session import work_dir
-from catalog_sync.sources.sinks import CatalogStore
+from catalog_sync.sources.sinks import CatalogStore, full_refresh
 
 
 def _vals(df):
@@ -51,3 +51,18 @@ def test_partitioned_table_without_rows_keeps_its_columns(spark):
     rows = spark.createDataFrame([(1, "a")], "v int, day string")
     assert store.replace("t", rows.where("v > 1"), ["day"]).schema.names == ["v", "day"]
     assert store.replace("t", rows, ["day"]).count() == 1
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    log = spark.range(200_000, numPartitions=8).selectExpr("id", "xxhash64(id) AS body", "if(id % 1000 = 0, 'quiet', 'busy') AS day")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        full_refresh(log, str(tmp_path / "log"), ["day"])
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "log" / "day=busy").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "log")).exceptAll(log).isEmpty()
+    full_refresh(log.where("id < 5000"), str(tmp_path / "short"), ["day"])
+    assert len(list((tmp_path / "short").glob("day=*/*.parquet"))) == 2
