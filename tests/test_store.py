@@ -66,3 +66,25 @@ def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "log")).exceptAll(log).isEmpty()
     full_refresh(log.where("id < 5000"), str(tmp_path / "short"), ["day"])
     assert len(list((tmp_path / "short").glob("day=*/*.parquet"))) == 2
+
+
+def test_steps_broadcast_lookups_only(spark, monkeypatch):
+    """A table of some megabytes is joined by a shuffle while a night's step is written, and the session's limits return."""
+    from catalog_sync.plans import nightly
+
+    big = spark.range(200_000).selectExpr("id", "uuid() AS text")
+    stored = CatalogStore(spark, work_dir(spark, "broadcasts")).replace("big", big)
+    plans = []
+
+    def joined(night):
+        rows = spark.range(10_000_000).join(stored, "id")
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return {"joined": rows.limit(1)}
+
+    monkeypatch.setitem(nightly.STEPS, "joined", joined)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    codes = spark.createDataFrame([], "code_set string")
+    night = nightly.Night(spark, {"ref_code": codes}, CatalogStore(spark, work_dir(spark, "broadcasts")), "2026-06-01 00:00:00")
+    assert night["joined"].count() == 1
+    assert "BroadcastHashJoin" not in plans[0]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
