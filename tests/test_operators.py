@@ -391,3 +391,14 @@ def test_repeated_keys_stop_updates_and_merges(spark):
     for current, incoming in ((target, twice), (twice, target)):
         with pytest.raises(Exception, match="repeated key"):
             merge_actions(current, incoming, ["k"], {"v": "plain"}).select("k", "_action").collect()
+
+
+def test_rows_on_one_side_counts_repeats(spark):
+    from catalog_sync.operators.sets import rows_on_one_side
+
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (1, "x"), (2, None), (3, "z")], "k int, v string")
+    b = spark.createDataFrame([("x", 1), (None, 2), (None, 2), ("y", 3)], "v string, k int")
+    found = sorted(map(tuple, rows_on_one_side(a, b).collect()), key=str)
+    assert found == sorted([("a", 1, "x"), ("a", 1, "x"), ("a", 3, "z"), ("b", 2, None), ("b", 3, "y")], key=str)
+    plan = rows_on_one_side(a, b)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
