@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from catalog_sync.llm import set_join
@@ -71,3 +72,27 @@ def test_odd_rows(spark):
     rows = [(None, "a b c d e f", None), (4, "a b c d e f", "x"), (4, "a b c d e f", "x"), (3, "A b c d e f", None)]
     got = similar_documents(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, got), key=str) == [(3, 2, 3), (4, 2, 3), (4, 2, 3), (None, 2, None)]
+
+
+def test_sixteen_bits_settle_clear_pairs_only():
+    rng = np.random.default_rng(3)
+    for kept, verdict in ((990, True), (500, False), (890, None)):  # 889 of 1000 shingles in common make a link
+        a = rng.integers(0, 1 << 63, 1000, dtype=np.uint64)
+        b = np.concatenate([a[:kept], rng.integers(0, 1 << 63, 1000 - kept, dtype=np.uint64)])
+        assert set_join._brief_verdict(a.astype(np.uint16), b.astype(np.uint16), 80) is verdict
+
+
+def test_long_near_copies_match_all_pairs(spark):
+    """Invented texts of 600 words whose copies differ in up to 30: clear links, close calls and none."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(4):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(600)]
+        for changes in (0, 2, 10, 12, 13, 14, 15, 30):
+            copy = list(base)
+            for at in rng.sample(range(600), changes):
+                copy[at] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted(map(tuple, similar_documents(docs).collect())) == brute_force(rows)
