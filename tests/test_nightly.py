@@ -109,3 +109,14 @@ def test_price_changes_pair_closed_and_new_versions(spark, small_dir, nights):
         assert r["old_price"] != r["new_price"]
     keys = [(r["rate_plan_code"], r["market_id"]) for r in changes]
     assert len(keys) == len(set(keys))
+
+
+def test_plan_charges_do_not_wait_for_prices(spark, small_dir, nights, monkeypatch):
+    monkeypatch.setattr(jobs, "_NIGHTS", {})
+    first, second = jobs.nights_on_demand(spark, small_dir)
+    assert second["rate_plan_charges"].exceptAll(nights[2]["rate_plan_charges"]).count() == 0
+    assert second["rate_plan_charges"].count() == nights[2]["rate_plan_charges"].count()
+    assert not {"rate_plan", "package", "staged_plan_packages"} & {*first._tables, *second._tables}
+    # Asked for later, limits and totals are those of whole nights, for plans that stay too.
+    assert second["rate_plan"].exceptAll(nights[2]["rate_plan"]).count() == 0
+    assert second["rate_plan"].count() == nights[2]["rate_plan"].count()
