@@ -187,6 +187,7 @@ def byte_pair_round_trip(df: DataFrame, tokenizer_path: str) -> Callable[[Column
                 ids = [codec.encode(text.as_py() or "") for text in batch.slice(at, _ROWS)]
                 decoded = [codec.decode(x) for x in ids]
                 yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+        codec.clear()  # the worker lives on, and other tasks need the memory
 
     return both.asNondeterministic()
 

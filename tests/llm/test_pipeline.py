@@ -1,7 +1,9 @@
 """Each stage of the corpus pipeline on made-up documents with odd rows and clashing columns."""
 
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline as pipeline
@@ -69,3 +71,21 @@ def test_tokens_decode_to_each_text(spark, folder):
     got = pipeline.as_tokens(spark, documents(spark), folder).collect()
     assert len(got) == len(TEXTS) and all(r.decodes for r in got)
     assert {r.doc_id for r in got if r.n_tokens == 0} == {6, 7}
+
+
+@pytest.mark.parametrize("name", dict(pipeline.STAGES))
+def test_a_stage_ends_with_one_python_worker_for_each_task(spark, folder, name):
+    plan = dict(pipeline.STAGES)[name](spark, documents(spark), folder)._jdf.queryExecution().executedPlan().toString()
+    initial = plan.split("== Initial Plan ==")[-1]
+    assert len(re.findall(r"ArrowEvalPython|MapInArrow|MapInPandas", initial)) <= 1
+
+
+def test_python_gets_texts_in_small_batches(spark, folder):
+    docs = documents(spark, [(i, "ab " * 100_000) for i in range(60)]).coalesce(1)  # 18 MB
+    pipeline.with_language(spark, docs, folder)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    assert max(r.size for r in docs.select("text").mapInArrow(sizes, "size long").collect()) < 5 << 20
