@@ -3,13 +3,15 @@ a second on the written state) and of a restart at the same instant."""
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
 from catalog_sync import jobs
 from catalog_sync.operators.filters import is_open
 from catalog_sync.plans import nightly
-from catalog_sync.session import work_dir
+from catalog_sync.session import BROADCAST_LIMITS, work_dir
 from catalog_sync.sources.sinks import CatalogStore
 
 AS_OF = jobs.DEFAULT_AS_OF
@@ -98,6 +100,19 @@ def test_stopped_night_goes_on_behind_its_last_step(spark, small_dir, monkeypatc
     assert reopened.read("charge").count() == tables["charge"].count()
 
 
+def test_steps_run_side_by_side(spark, small_dir, monkeypatch):
+    at, sources = jobs._changed_nights(spark, small_dir)[0]
+    both_run = Barrier(2, timeout=60)
+    wanted = ["mobile_network", "phone_number_location"]
+    for table in wanted:
+        monkeypatch.setitem(nightly.STEPS, table, lambda night, run=nightly.STEPS[table]: both_run.wait() >= 0 and run(night))
+    store, limits = CatalogStore(spark, work_dir(spark, "side-by-side")), [spark.conf.get(x, None) for x in BROADCAST_LIMITS]
+    tables = nightly.nightly_sync(spark, sources, store, at, tables=wanted)
+    assert list(tables) == wanted and all(t.count() > 0 for t in tables.values())
+    assert [spark.conf.get(x, None) for x in BROADCAST_LIMITS] == limits
+    assert set(CatalogStore.open(spark, store.root).snapshot()) == set(wanted)
+
+
 def test_restart_gives_the_same_catalog(spark, small_dir):
     assert jobs.catalog_rerun(spark, small_dir).count() == 0
 
